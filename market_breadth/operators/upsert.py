@@ -11,6 +11,7 @@ KEY = ("exchange", "stock_symbol", "date")
 # Precedence of a row: latest arrival, then greatest file name, then greatest line number.
 PRECEDENCE = ("arrived_at", "file_name", "line_no")
 VALUES = NUMERIC_FIELDS
+ORIGIN = ("file_name", "line_no", "arrived_at")
 
 
 def latest_price_rows(rows: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def latest_price_rows(rows: DataFrame) -> DataFrame:
     """
     winner = F.max(F.struct(*PRECEDENCE, *VALUES)).alias("w")
     merged = rows.groupBy(*KEY).agg(winner)
-    return merged.select(
-        *KEY, *[F.col("w." + c).alias(c) for c in VALUES], *[F.col("w." + c).alias(c) for c in PRECEDENCE]
-    )
+    return merged.select(*KEY, *[F.col("w." + c).alias(c) for c in (*VALUES, *ORIGIN)])
 
 
 def merge_price_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -35,5 +34,5 @@ def merge_price_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
     Associative and idempotent: merging the same file twice, or files one at
     a time in arrival order, gives the same table as merging all at once.
     """
-    cols = [*KEY, *VALUES, *PRECEDENCE]
+    cols = [*KEY, *VALUES, *ORIGIN]
     return latest_price_rows(current.select(*cols).unionByName(incoming.select(*cols)))

@@ -1,0 +1,439 @@
+"""Reference SQL for the batch jobs, written for DuckDB over the same tables.
+
+Each constant states, independently of the DataFrame code, what one job
+returns. The tests run it on DuckDB with the input tables registered as views
+under their names (``price_lines``, ``daily_quotes``, ``symbol_count_lines``,
+``daily_count_lines``, ``month_count_lines``) and compare the multisets of
+rows. Jobs whose result is an estimate or an error have no constant.
+"""
+
+# Lines of price files, split and typed. Hidden files have a path component
+# starting with '.' or '_'; a header has 'stock_symbol' as its second field or
+# 'date' as its third; dates must be real yyyy-MM-dd days; prices must be
+# decimal numbers or NaN, with white space around them allowed.
+PARSED_PRICE_LINES_CTE = r"""
+WITH split_lines AS (
+  SELECT file_name, line_no, line, arrived_at,
+         regexp_matches(file_name, '(^|/)[._]') AS hidden,
+         regexp_full_match(line, '\s*') AS blank,
+         string_split(line, ',') AS p
+  FROM price_lines
+), fields AS (
+  SELECT *,
+         nullif(p[1], '') AS f_exchange, nullif(p[2], '') AS f_symbol, nullif(p[3], '') AS f_date,
+         nullif(p[4], '') AS f_open, nullif(p[5], '') AS f_high, nullif(p[6], '') AS f_low,
+         nullif(p[7], '') AS f_close, nullif(p[8], '') AS f_volume, nullif(p[9], '') AS f_adj
+  FROM split_lines
+), parsed AS (
+  SELECT *,
+         coalesce(f_symbol = 'stock_symbol', false) OR coalesce(f_date = 'date', false) AS header,
+         CAST(try_strptime(nullif(regexp_extract(f_date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS d,
+         CASE WHEN regexp_full_match(f_open, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_open) AS DOUBLE) END AS v_open,
+         CASE WHEN regexp_full_match(f_high, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_high) AS DOUBLE) END AS v_high,
+         CASE WHEN regexp_full_match(f_low, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_low) AS DOUBLE) END AS v_low,
+         CASE WHEN regexp_full_match(f_close, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_close) AS DOUBLE) END AS v_close,
+         CASE WHEN regexp_full_match(f_volume, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_volume) AS DOUBLE) END AS v_volume,
+         CASE WHEN regexp_full_match(f_adj, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_adj) AS DOUBLE) END AS v_adj
+  FROM fields
+), price_rows AS (
+  SELECT file_name, line_no, arrived_at,
+         f_exchange AS exchange, f_symbol AS stock_symbol, d AS date,
+         v_open AS stock_price_open, v_high AS stock_price_high, v_low AS stock_price_low,
+         v_close AS stock_price_close, v_volume AS stock_volume,
+         v_adj AS stock_price_adj_close
+  FROM parsed
+  WHERE NOT hidden AND NOT header AND d IS NOT NULL
+), flagged AS (
+  SELECT *,
+         stock_price_close - stock_price_open AS price_change,
+         CASE WHEN stock_price_open IS NULL OR stock_price_close IS NULL THEN NULL
+              WHEN isnan(stock_price_close - stock_price_open) THEN 0
+              WHEN stock_price_close - stock_price_open > 0 THEN 1 ELSE 0 END AS is_up
+  FROM price_rows
+)
+"""
+
+# Rows of the typed quote load with a real date, header rows removed.
+QUOTE_ROWS_CTE = r"""
+WITH quote_rows AS (
+  SELECT exchange, stock_symbol,
+         CAST(try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS date,
+         stock_price_open, stock_price_high, stock_price_low, stock_price_close, stock_volume, stock_price_adj_close
+  FROM daily_quotes
+  WHERE NOT (coalesce(stock_symbol = 'stock_symbol', false) OR coalesce(date = 'date', false))
+), quote_flagged AS (
+  SELECT *,
+         CASE WHEN stock_price_open IS NULL OR stock_price_close IS NULL THEN NULL
+              WHEN isnan(stock_price_close - stock_price_open) THEN 0
+              WHEN stock_price_close - stock_price_open > 0 THEN 1 ELSE 0 END AS is_up
+  FROM quote_rows WHERE date IS NOT NULL
+)
+"""
+
+SYMBOL_CLASS = "CASE WHEN up IS NULL THEN NULL WHEN up * 100 > 67 * total THEN 'A' WHEN up * 100 > 40 * total THEN 'B' ELSE 'C' END"
+DAY_CLASS = (
+    "CASE WHEN up IS NULL THEN NULL WHEN up * 100 > 75 * total THEN 'A' WHEN up * 100 > 50 * total THEN 'B' "
+    "WHEN up * 100 > 25 * total THEN 'C' ELSE 'D' END"
+)
+PCT = "CAST(up AS DOUBLE) / CAST(total AS DOUBLE) * 100"
+
+SCANNED_PRICE_FIELDS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT file_name, line_no, f_exchange AS exchange, f_symbol AS stock_symbol, f_date AS date,
+       f_open AS stock_price_open, f_high AS stock_price_high, f_low AS stock_price_low,
+       f_close AS stock_price_close, f_volume AS stock_volume, f_adj AS stock_price_adj_close
+FROM parsed WHERE NOT hidden AND line <> ''
+"""
+
+INGESTED_PRICE_ROWS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT file_name, line_no, exchange, stock_symbol, date, stock_price_open, stock_price_high,
+       stock_price_low, stock_price_close, stock_volume, stock_price_adj_close
+FROM price_rows
+"""
+
+PRICE_LINE_REJECTS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT file_name, line_no, line,
+       CASE WHEN d IS NULL THEN 'bad_date' ELSE 'bad_price' END AS reason
+FROM parsed
+WHERE NOT hidden AND NOT header AND NOT blank
+  AND (d IS NULL OR v_open IS NULL OR v_close IS NULL)
+"""
+
+INGESTED_QUOTE_ROWS_SQL = QUOTE_ROWS_CTE + """
+SELECT * FROM quote_rows WHERE date IS NOT NULL
+"""
+
+DAILY_QUOTE_REJECTS_SQL = r"""
+SELECT exchange, stock_symbol, date, stock_price_open, stock_price_high, stock_price_low,
+       stock_price_close, stock_volume, stock_price_adj_close,
+       CASE WHEN try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') IS NULL
+            THEN 'bad_date' ELSE 'bad_price' END AS reason
+FROM daily_quotes
+WHERE NOT (coalesce(stock_symbol = 'stock_symbol', false) OR coalesce(date = 'date', false))
+  AND (try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') IS NULL
+       OR stock_price_open IS NULL OR stock_price_close IS NULL)
+"""
+
+LATEST_PRICE_ROWS_SQL = PARSED_PRICE_LINES_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange, stock_symbol, date
+                               ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM price_rows
+)
+SELECT exchange, stock_symbol, date, stock_price_open, stock_price_high, stock_price_low,
+       stock_price_close, stock_volume, stock_price_adj_close, file_name, line_no, arrived_at
+FROM ranked WHERE rn = 1
+"""
+
+PRICE_FILE_AUDIT_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT file_name,
+       bool_or(hidden) AS hidden,
+       max(arrived_at) AS arrived_at,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE header) AS header_count,
+       count(*) FILTER (WHERE blank) AS blank_count,
+       count(*) FILTER (WHERE NOT hidden AND NOT header AND d IS NOT NULL) AS row_count,
+       count(*) FILTER (WHERE NOT hidden AND NOT header AND NOT blank
+                          AND (d IS NULL OR v_open IS NULL OR v_close IS NULL)) AS reject_count,
+       min(d) FILTER (WHERE NOT hidden AND NOT header) AS first_date,
+       max(d) FILTER (WHERE NOT hidden AND NOT header) AS last_date
+FROM parsed GROUP BY file_name
+"""
+
+PRICE_UP_FLAGS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT file_name, line_no, stock_symbol, date, price_change, CAST(is_up AS INTEGER) AS is_up
+FROM flagged WHERE year(date) = 2009
+"""
+
+SYMBOL_UP_COUNTS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up_count, count(*) AS total_count
+FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+"""
+
+SYMBOL_CLASSES_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+)
+SELECT stock_symbol, up AS up_count, total AS total_count, {PCT} AS up_pct, {SYMBOL_CLASS} AS class_label
+FROM counts
+"""
+
+SYMBOL_CLASS_TOTALS_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+)
+SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1
+"""
+
+CLASS_TOTALS_TEXT_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+), totals AS (
+  SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1
+)
+SELECT coalesce(class_label, '') || chr(9) || CAST(symbol_count AS VARCHAR) AS line FROM totals
+"""
+
+DAILY_UP_COUNTS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT date, CAST(sum(is_up) AS BIGINT) AS up_count, count(*) AS total_count
+FROM flagged WHERE year(date) = 2009 GROUP BY date
+"""
+
+DAILY_CLASSES_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY date
+)
+SELECT date, strftime(date, '%Y-%m') AS year_month, up AS up_count, total AS total_count,
+       {PCT} AS up_pct, {DAY_CLASS} AS class_label
+FROM counts
+"""
+
+DAILY_CLASS_FLAGS_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY date
+), classes AS (SELECT date, {DAY_CLASS} AS c FROM counts)
+SELECT date, strftime(date, '%Y-%m') AS year_month,
+       CAST(coalesce(c = 'A', false) AS INTEGER) AS is_a, CAST(coalesce(c = 'B', false) AS INTEGER) AS is_b,
+       CAST(coalesce(c = 'C', false) AS INTEGER) AS is_c, CAST(coalesce(c = 'D', false) AS INTEGER) AS is_d,
+       1 AS one
+FROM classes
+"""
+
+
+def _month_counts(rows_filter: str, source: str = "flagged") -> str:
+    return f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM {source} WHERE {rows_filter} GROUP BY date
+), classes AS (SELECT strftime(date, '%Y-%m') AS year_month, {DAY_CLASS} AS c FROM counts)
+, month_counts AS (
+  SELECT year_month,
+         count(*) FILTER (WHERE c = 'A') AS n_a, count(*) FILTER (WHERE c = 'B') AS n_b,
+         count(*) FILTER (WHERE c = 'C') AS n_c, count(*) FILTER (WHERE c = 'D') AS n_d,
+         count(*) AS day_count
+  FROM classes GROUP BY year_month
+)
+"""
+
+
+MIX = """
+SELECT year_month,
+       CAST(n_a AS DOUBLE) / day_count * 100 AS pct_a, CAST(n_b AS DOUBLE) / day_count * 100 AS pct_b,
+       CAST(n_c AS DOUBLE) / day_count * 100 AS pct_c, CAST(n_d AS DOUBLE) / day_count * 100 AS pct_d,
+       day_count
+FROM month_counts
+"""
+
+MONTHLY_CLASS_COUNTS_SQL = PARSED_PRICE_LINES_CTE + _month_counts("year(date) = 2009") + "SELECT * FROM month_counts\n"
+
+MONTHLY_CLASS_MIX_SQL = PARSED_PRICE_LINES_CTE + _month_counts("year(date) = 2009") + MIX
+
+MONTHLY_CLASS_MIX_ALL_YEARS_SQL = PARSED_PRICE_LINES_CTE + _month_counts("true") + MIX
+
+MONTHLY_CLASS_MIX_TYPED_SQL = QUOTE_ROWS_CTE + _month_counts("year(date) = 2009", "quote_flagged") + MIX
+
+MONTH_MIX_TUPLE_TEXT_SQL = PARSED_PRICE_LINES_CTE + _month_counts("year(date) = 2009") + """
+SELECT '(' || year_month || ',' || CAST(CAST(n_a AS DOUBLE) / day_count * 100 AS VARCHAR)
+       || ',' || CAST(CAST(n_b AS DOUBLE) / day_count * 100 AS VARCHAR)
+       || ',' || CAST(CAST(n_c AS DOUBLE) / day_count * 100 AS VARCHAR)
+       || ',' || CAST(CAST(n_d AS DOUBLE) / day_count * 100 AS VARCHAR)
+       || ',' || CAST(day_count AS VARCHAR) || ')' AS line
+FROM month_counts
+"""
+
+SAVED_SYMBOL_COUNT_LINES_SQL = PARSED_PRICE_LINES_CTE + """
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+)
+SELECT coalesce(stock_symbol, '') || chr(9) || coalesce(CAST(up AS VARCHAR), '') || chr(9) || CAST(total AS VARCHAR) AS line
+FROM counts
+"""
+
+SAVED_DAILY_COUNT_LINES_SQL = PARSED_PRICE_LINES_CTE + """
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY date
+)
+SELECT strftime(date, '%Y-%m-%d') || chr(9) || coalesce(CAST(up AS VARCHAR), '') || chr(9) || CAST(total AS VARCHAR) AS line
+FROM counts
+"""
+
+SAVED_MONTH_COUNT_LINES_SQL = PARSED_PRICE_LINES_CTE + _month_counts("year(date) = 2009") + """
+SELECT concat_ws(chr(9), year_month, CAST(n_a AS VARCHAR), CAST(n_b AS VARCHAR), CAST(n_c AS VARCHAR),
+                 CAST(n_d AS VARCHAR), CAST(day_count AS VARCHAR)) AS line
+FROM month_counts
+"""
+
+SYMBOL_CLASSES_TYPED_SQL = QUOTE_ROWS_CTE + f"""
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM quote_flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+)
+SELECT stock_symbol, up AS up_count, total AS total_count, {PCT} AS up_pct, {SYMBOL_CLASS} AS class_label
+FROM counts
+"""
+
+SYMBOL_CLASS_TOTALS_TYPED_SQL = QUOTE_ROWS_CTE + f"""
+, counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM quote_flagged WHERE year(date) = 2009 GROUP BY stock_symbol
+)
+SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1
+"""
+
+DAILY_CLASSES_TYPED_SQL = QUOTE_ROWS_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM quote_flagged WHERE year(date) = 2009 GROUP BY date
+)
+SELECT date, strftime(date, '%Y-%m') AS year_month, up AS up_count, total AS total_count,
+       {PCT} AS up_pct, {DAY_CLASS} AS class_label
+FROM counts
+"""
+
+SYMBOL_CLASS_TOTALS_ALL_SOURCES_SQL = (
+    PARSED_PRICE_LINES_CTE
+    + QUOTE_ROWS_CTE.replace("WITH quote_rows", ", quote_rows", 1)
+    + f"""
+, both_sources AS (
+  SELECT stock_symbol, is_up FROM flagged WHERE year(date) = 2009
+  UNION ALL
+  SELECT stock_symbol, is_up FROM quote_flagged WHERE year(date) = 2009
+), counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total FROM both_sources GROUP BY stock_symbol
+)
+SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1
+"""
+)
+
+SYMBOL_CLASSES_BY_YEAR_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged GROUP BY 1, 2
+)
+SELECT year, stock_symbol, up AS up_count, total AS total_count, {PCT} AS up_pct, {SYMBOL_CLASS} AS class_label
+FROM counts
+"""
+
+SYMBOL_CLASS_TOTALS_BY_YEAR_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged GROUP BY 1, 2
+)
+SELECT year, {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1, 2
+"""
+
+EXCHANGE_SYMBOL_CLASS_TOTALS_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT exchange, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY 1, 2
+)
+SELECT exchange, {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1, 2
+"""
+
+MONTHLY_SYMBOL_CLASS_TOTALS_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT strftime(date, '%Y-%m') AS year_month, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY 1, 2
+)
+SELECT year_month, {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1, 2
+"""
+
+CLASS_TRANSITION_COUNTS_SQL = PARSED_PRICE_LINES_CTE + """
+, counts AS (
+  SELECT year(date) AS year, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) IN (2008, 2009) GROUP BY 1, 2
+), classes AS (
+  SELECT year, stock_symbol,
+         CASE WHEN up IS NULL THEN NULL WHEN up * 100 > 67 * total THEN 'A'
+              WHEN up * 100 > 40 * total THEN 'B' ELSE 'C' END AS c
+  FROM counts
+)
+SELECT a.c AS class_2008, b.c AS class_2009, count(*) AS symbol_count
+FROM classes a JOIN classes b ON a.stock_symbol IS NOT DISTINCT FROM b.stock_symbol
+WHERE a.year = 2008 AND b.year = 2009
+GROUP BY 1, 2
+"""
+
+DAILY_BREADTH_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total FROM flagged GROUP BY date
+)
+SELECT date, up AS up_count, total AS total_count, {PCT} AS up_pct, {DAY_CLASS} AS class_label
+FROM counts
+"""
+
+REPEATED_PRICE_KEYS_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT stock_symbol, date, count(*) AS row_count, count(DISTINCT file_name) AS file_count,
+       count(DISTINCT stock_price_close) + max(CASE WHEN stock_price_close IS NULL THEN 1 ELSE 0 END) AS close_values
+FROM price_rows GROUP BY stock_symbol, date HAVING count(*) >= 2
+"""
+
+DAILY_SYMBOL_COVERAGE_SQL = PARSED_PRICE_LINES_CTE + """
+SELECT date, count(DISTINCT stock_symbol) AS symbol_count, count(*) AS row_count
+FROM price_rows GROUP BY date
+"""
+
+# Saved counts: committed lines only, split at tabs.
+_SAVED = r"""
+WITH committed AS (
+  SELECT string_split(line, chr(9)) AS p FROM {table}
+  WHERE NOT regexp_matches(file_name, '(^|/)[._]')
+)
+"""
+
+SAVED_SYMBOL_COUNTS_SQL = _SAVED.format(table="symbol_count_lines") + """
+SELECT nullif(p[1], '') AS stock_symbol, CAST(p[2] AS BIGINT) AS up_count, CAST(p[3] AS BIGINT) AS total_count
+FROM committed
+"""
+
+SAVED_DAILY_COUNTS_SQL = _SAVED.format(table="daily_count_lines") + """
+SELECT CAST(p[1] AS DATE) AS date, CAST(p[2] AS BIGINT) AS up_count, CAST(p[3] AS BIGINT) AS total_count
+FROM committed
+"""
+
+SAVED_MONTH_COUNTS_SQL = _SAVED.format(table="month_count_lines") + """
+SELECT p[1] AS year_month, CAST(p[2] AS BIGINT) AS n_a, CAST(p[3] AS BIGINT) AS n_b, CAST(p[4] AS BIGINT) AS n_c,
+       CAST(p[5] AS BIGINT) AS n_d, CAST(p[6] AS BIGINT) AS day_count
+FROM committed
+"""
+
+RESUMED_SYMBOL_CLASSES_SQL = _SAVED.format(table="symbol_count_lines") + f"""
+, counts AS (SELECT nullif(p[1], '') AS stock_symbol, CAST(p[2] AS BIGINT) AS up, CAST(p[3] AS BIGINT) AS total FROM committed)
+SELECT stock_symbol, up AS up_count, total AS total_count, {PCT} AS up_pct, {SYMBOL_CLASS} AS class_label
+FROM counts
+"""
+
+RESUMED_SYMBOL_CLASS_TOTALS_SQL = _SAVED.format(table="symbol_count_lines") + f"""
+, counts AS (SELECT CAST(p[2] AS BIGINT) AS up, CAST(p[3] AS BIGINT) AS total FROM committed)
+SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP BY 1
+"""
+
+_RESUMED_MONTH_COUNTS = _SAVED.format(table="daily_count_lines") + f"""
+, counts AS (SELECT CAST(p[1] AS DATE) AS date, CAST(p[2] AS BIGINT) AS up, CAST(p[3] AS BIGINT) AS total FROM committed)
+, classes AS (SELECT strftime(date, '%Y-%m') AS year_month, {DAY_CLASS} AS c FROM counts)
+, month_counts AS (
+  SELECT year_month,
+         count(*) FILTER (WHERE c = 'A') AS n_a, count(*) FILTER (WHERE c = 'B') AS n_b,
+         count(*) FILTER (WHERE c = 'C') AS n_c, count(*) FILTER (WHERE c = 'D') AS n_d,
+         count(*) AS day_count
+  FROM classes GROUP BY year_month
+)
+"""
+
+RESUMED_MONTHLY_CLASS_COUNTS_SQL = _RESUMED_MONTH_COUNTS + "SELECT * FROM month_counts\n"
+
+RESUMED_MONTHLY_CLASS_MIX_SQL = _RESUMED_MONTH_COUNTS + MIX
+
+MONTH_MIX_FROM_SAVED_COUNTS_SQL = _SAVED.format(table="month_count_lines") + """
+, month_counts AS (
+  SELECT p[1] AS year_month, CAST(p[2] AS BIGINT) AS n_a, CAST(p[3] AS BIGINT) AS n_b, CAST(p[4] AS BIGINT) AS n_c,
+         CAST(p[5] AS BIGINT) AS n_d, CAST(p[6] AS BIGINT) AS day_count
+  FROM committed
+)
+""" + MIX
