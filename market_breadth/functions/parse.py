@@ -14,14 +14,30 @@ ISO_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
 # price, although a bare cast would accept some of them.
 DECIMAL_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*$"
 
+# The third comma-separated field of a line when it is yyyy-MM-dd with
+# optional white space around it; the match stops at the third field.
+LINE_DATE_PATTERN = r"^[^,]*,[^,]*,\s*(\d{4}-\d{2}-\d{2})\s*(?:,|$)"
+
 # A decimal integer, as written by a counting job.
 COUNT_PATTERN = r"^[+-]?\d+$"
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A real calendar day written yyyy-MM-dd, else null."""
-    core = F.regexp_extract(text, ISO_DATE_PATTERN, 1)
-    return F.try_to_date(F.nullif(core, F.lit("")), "yyyy-MM-dd")
+    """A real calendar day written yyyy-MM-dd, else null.
+
+    The pattern fixes the shape; the cast rejects days that do not exist and
+    yields null for the empty text of a non-match.
+    """
+    return F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date")
+
+
+def parse_line_date(line: Column) -> Column:
+    """The date in the third field of a comma-separated line, as :func:`parse_iso_date`.
+
+    Reads it straight from the line, without splitting, so that filters on
+    the date stay cheap.
+    """
+    return F.regexp_extract(line, LINE_DATE_PATTERN, 1).try_cast("date")
 
 
 def parse_decimal(text: Column) -> Column:

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A path component that starts with '.' or '_' marks a hidden file or a
-# leftover of a stopped attempt (`_temporary`, `.x.inprogress`); file systems
-# and job readers skip those names.
-HIDDEN_PATH_PATTERN = r"(^|/)[._]"
+# White space as Java's regular expressions define it (\s).
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def is_hidden_path(path: Column) -> Column:
-    """True when any component of ``path`` starts with '.' or '_'."""
-    return path.rlike(HIDDEN_PATH_PATTERN)
+    """True when any component of ``path`` starts with '.' or '_'.
+
+    Such names mark hidden files and leftovers of stopped attempts
+    (`_temporary`, `.x.inprogress`), which file systems and job readers skip.
+    Written as prefix and substring tests, which cost a fraction of a regular
+    expression on every line.
+    """
+    return (
+        path.startswith(".")
+        | path.startswith("_")
+        | path.contains("/.")
+        | path.contains("/_")
+    )
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
@@ -41,6 +50,16 @@ def is_header(stock_symbol: Column, date: Column) -> Column:
     return stock_symbol.eqNullSafe(F.lit("stock_symbol")) | date.eqNullSafe(F.lit("date"))
 
 
+def is_header_line(line: Column, sep: str = ",") -> Column:
+    """A header line: its second field is exactly 'stock_symbol' or its third exactly 'date'.
+
+    A substring test rules out almost every data line before the line is split.
+    """
+    maybe = line.contains(sep + "stock_symbol") | line.contains(sep + "date")
+    parts = split_fields(line, sep)
+    return F.when(maybe, is_header(field(parts, 1), field(parts, 2))).otherwise(F.lit(False))
+
+
 def is_blank(line: Column) -> Column:
     """An empty line or one of white space only."""
     return line.rlike(r"^\s*$")

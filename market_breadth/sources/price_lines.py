@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from market_breadth.functions.parse import parse_decimal, parse_iso_date
-from market_breadth.functions.text import field, is_blank, is_header, is_hidden_path, split_fields
+from market_breadth.functions.parse import parse_decimal, parse_line_date
+from market_breadth.functions.text import field, is_blank, is_header_line, is_hidden_path, split_fields
 from market_breadth.schemas import NUMERIC_FIELDS, PRICE_FIELDS
 
 LINE_COLUMNS = ("file_name", "line_no", "line", "arrived_at")
@@ -82,8 +82,8 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
         *[c for c in raw.columns],
         is_hidden_path(F.col("file_name")).alias("hidden"),
         is_blank(F.col("line")).alias("blank"),
-        is_header(F.col("raw_stock_symbol"), F.col("raw_date")).alias("header"),
-        parse_iso_date(F.col("raw_date")).alias("date"),
+        is_header_line(F.col("line")).alias("header"),
+        parse_line_date(F.col("line")).alias("date"),
         *[parse_decimal(F.col("raw_" + n)).alias(n) for n in NUMERIC_FIELDS],
     )
 
