@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from market_breadth.functions.text import WHITE_SPACE
+
 # yyyy-MM-dd with optional surrounding white space. The pattern fixes the
 # digit counts; try_to_date then rejects days that do not exist (2009-02-30).
 ISO_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
@@ -41,8 +43,16 @@ def parse_line_date(line: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A decimal number or NaN as a double, else null."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """A decimal number or NaN as a double, else null.
+
+    Equivalent to matching :data:`DECIMAL_PATTERN` and casting, but cheaper:
+    once white space is trimmed, text made only of digits, signs and points
+    is cast (the cast rejects malformed ones such as `1.2.3` or `-`), so
+    exponents, `Infinity` and Java's `1d` suffix never get through.
+    """
+    t = F.trim(text, F.lit(WHITE_SPACE))
+    plain = F.translate(t, "0123456789+-.", "") == F.lit("")
+    return F.when(plain, t.try_cast("double")).when(t == F.lit("NaN"), F.lit(float("nan")))
 
 
 def parse_count(text: Column) -> Column:

@@ -106,6 +106,7 @@ def _data_lines(lines: DataFrame, year: int | None) -> DataFrame:
         visible = visible.where(F.col("line").contains(f"{year:04d}-"))
     parsed = parse_price_lines(visible).where(~F.col("header"))
     if year is not None:
+        # Also drops undated lines, so callers need no separate null test.
         parsed = parsed.where(F.year("date") == F.lit(year))
     return parsed
 
@@ -118,7 +119,9 @@ def ingest_price_lines(lines: DataFrame, year: int | None = None) -> DataFrame:
     that is not a decimal number or NaN becomes null. With ``year``, only rows
     dated in that calendar year are kept.
     """
-    rows = _data_lines(lines, year).where(F.col("date").isNotNull())
+    rows = _data_lines(lines, year)
+    if year is None:
+        rows = rows.where(F.col("date").isNotNull())
     return rows.select(
         "file_name",
         "line_no",
