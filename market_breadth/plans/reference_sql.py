@@ -311,6 +311,30 @@ SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP
 """
 )
 
+SYMBOL_CLASSES_ALL_SOURCES_SQL = (
+    PARSED_PRICE_LINES_CTE
+    + QUOTE_ROWS_CTE.replace("WITH quote_rows", ", quote_rows", 1)
+    + f"""
+, both_sources AS (
+  SELECT stock_symbol, is_up FROM flagged WHERE year(date) = 2009
+  UNION ALL
+  SELECT stock_symbol, is_up FROM quote_flagged WHERE year(date) = 2009
+), counts AS (
+  SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total FROM both_sources GROUP BY stock_symbol
+)
+SELECT stock_symbol, up AS up_count, total AS total_count, {PCT} AS up_pct, {SYMBOL_CLASS} AS class_label
+FROM counts
+"""
+)
+
+DAILY_BREADTH_TYPED_SQL = QUOTE_ROWS_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total FROM quote_flagged GROUP BY date
+)
+SELECT date, up AS up_count, total AS total_count, {PCT} AS up_pct, {DAY_CLASS} AS class_label
+FROM counts
+"""
+
 SYMBOL_CLASSES_BY_YEAR_SQL = PARSED_PRICE_LINES_CTE + f"""
 , counts AS (
   SELECT CAST(year(date) AS INTEGER) AS year, stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total

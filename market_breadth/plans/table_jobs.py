@@ -243,10 +243,24 @@ def monthly_class_mix_typed(spark: SparkSession, tables: str) -> DataFrame:
     return mix
 
 
+def _both_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """2009 rows of the raw files and of the typed quote load, as one market."""
+    return _rows(spark, tables).select(*ROW_COLUMNS).unionByName(_quote_rows(spark, tables).select(*ROW_COLUMNS))
+
+
 def symbol_class_totals_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Part 1 over the raw files and the typed quote load together, as one market."""
-    both = _rows(spark, tables).select(*ROW_COLUMNS).unionByName(_quote_rows(spark, tables).select(*ROW_COLUMNS))
-    return pipelines.symbol_class_totals(both)
+    return pipelines.symbol_class_totals(_both_sources(spark, tables))
+
+
+def symbol_classes_all_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's 2009 share of up rows and class over both sources together."""
+    return ops.symbol_classes(ops.symbol_up_counts(ops.flag_rows(_both_sources(spark, tables))))
+
+
+def daily_breadth_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """The breadth series of the typed quote load over every date: up rows, rows, share and class."""
+    return pipelines.daily_breadth(_quote_rows(spark, tables, None))
 
 
 # Resuming from saved counts

@@ -27,7 +27,7 @@ def read_price_lines_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the price files under ``path`` (a folder or glob), numbered within each file.
+    """Lines of the price files under ``path`` (a folder, searched recursively, or a glob), numbered within each file.
 
     Spark's file index already skips names starting with '.' or '_'.
     ``arrived_at`` is the file's modification time. Line numbers come from the
@@ -35,7 +35,7 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     file's earlier splits; the per-split table is one row per split, and
     adaptive execution broadcasts it only when its measured size allows.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
