@@ -37,7 +37,7 @@ DAY_BANDS = Bands(cuts=(("A", 75), ("B", 50), ("C", 25)), last="D")
 def share_pct(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` as a double: divide first, then scale.
 
-    Dividing first reproduces the printed digits of the original jobs; null
+    Dividing first gives the long-established printed digits (9.090909090909092 for 2/22); null
     when either side is null or the whole is zero.
     """
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)

@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the same tables.
+"""Expected-result SQL for the batch jobs, written for DuckDB over the same tables.
 
 Each constant states, independently of the DataFrame code, what one job
 returns. The tests run it on DuckDB with the input tables registered as views

@@ -205,7 +205,7 @@ def monthly_class_mix_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def class_totals_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Part 1's answer as its original report: one file, `class<TAB>count`, class order."""
+    """Part 1's answer as its classic report: one file, `class<TAB>count`, class order."""
     path = fresh_path(spark, "class_totals")
     totals = pipelines.symbol_class_totals(_rows(spark, tables))
     sinks.write_lines(sinks.class_totals_lines(totals), path, order_by=["line"])
@@ -213,7 +213,7 @@ def class_totals_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def month_mix_tuple_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Part 2's answer as the original's printed tuples, written as text."""
+    """Part 2's answer as printed tuples `(yyyy-MM,pct_a,…,day_count)`, written as text."""
     lines = sinks.month_mix_tuple_lines(pipelines.monthly_class_mix(_rows(spark, tables)))
     return _saved_text(spark, lines, "month_mix_tuples")
 

@@ -47,7 +47,7 @@ def month_mix_lines(mix: DataFrame) -> DataFrame:
 
 
 def month_mix_tuple_lines(mix: DataFrame) -> DataFrame:
-    """``(yyyy-MM,pct_a,pct_b,pct_c,pct_d,day_count)``, as the original job printed them."""
+    """``(yyyy-MM,pct_a,pct_b,pct_c,pct_d,day_count)``: the printed tuple form of the monthly mix."""
     shares = [plain_double_text(F.col(c)) for c in MIX_COLUMNS]
     return mix.select(tuple_line(F.col("year_month"), *shares, F.col("day_count")).alias("line"))
 

@@ -1,8 +1,8 @@
-"""Every batch job against its reference SQL on DuckDB, over the small and the odd tables."""
+"""Every batch job against its expected-result SQL on DuckDB, over the small and the odd tables."""
 
 import pytest
 
-from market_breadth.plans import reference_sql as sql
+from market_breadth.plans import expected_sql as sql
 from market_breadth.plans import table_jobs as jobs
 from tests.helpers import duckdb_rows, multiset
 
@@ -57,7 +57,7 @@ CASES = {
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, data_root, tables, name):
+def test_job_equals_expected_sql(spark, data_root, tables, name):
     folder = f"{data_root}/{tables}"
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duckdb_rows(folder, CASES[name])

@@ -1,7 +1,7 @@
-"""Inputs built to have the counts behind the original jobs' recorded answers.
+"""Inputs built to have the counts behind answers recorded by earlier runs on the full price history.
 
 These check cuts, arithmetic and output format against the published
-results; they cannot show agreement on the original (unpublished) prices.
+results; they cannot show agreement on that (unpublished) price history.
 An up row opens at 10 and closes at 11; any other row closes at 10.
 """
 
