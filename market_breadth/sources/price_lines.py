@@ -26,17 +26,29 @@ def read_price_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
-def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+def read_price_files(spark: SparkSession, path: str, whole_files: bool = True) -> DataFrame:
     """Lines of the price files under ``path`` (a folder, searched recursively, or a glob), numbered within each file.
 
-    Spark's file index already skips names starting with '.' or '_'.
-    ``arrived_at`` is the file's modification time. Line numbers come from the
-    position of a line within its file split plus the line count of the
-    file's earlier splits; the per-split table is one row per split, and
-    adaptive execution broadcasts it only when its measured size allows.
+    ``file_name`` is the path below the folder (or below the glob's fixed
+    prefix) and ``arrived_at`` the file's modification time. Spark's file
+    index skips names starting with '.' or '_'.
+
+    With ``whole_files`` (the default) each file is read as one value and
+    split into lines in one task: a single pass with exact line numbers,
+    right for price files, which hold a month for a group of symbols. Files
+    too large for one value (over a few hundred MB) need ``whole_files=False``:
+    lines are then read split by split and numbered from their position in
+    the split plus the line counts of the file's earlier splits, which takes
+    a second pass over the files and a join with the per-split counts (one
+    row per split, broadcast by adaptive execution only when its measured
+    size allows).
     """
-    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    root = root_path(spark, path)
+    reader = spark.read.option("recursiveFileLookup", True)
+    if whole_files:
+        return split_whole_files(reader.text(path, wholetext=True), root)
+    raw = reader.text(path).select(
+        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -62,6 +74,50 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Line ends as Hadoop's line reader knows them.
+LINE_END = r"\r\n|\n|\r"
+
+
+def split_whole_files(files: DataFrame, root: str) -> DataFrame:
+    """Lines of whole-file rows (``value`` plus ``_metadata``), numbered from 1 within each file.
+
+    A final line end does not start another line. ``file_name`` is the part
+    of the file's path after the folder path ``root``.
+    """
+    content = F.col("value")
+    parts = F.split(content, LINE_END, -1)
+    trailing = F.when(content.rlike(r"(\r\n|\n|\r)$") | (content == F.lit("")), 1).otherwise(0)
+    numbered = files.select(
+        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.posexplode(F.slice(parts, 1, F.size(parts) - trailing)).alias("pos", "line"),
+    )
+    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at")
+
+
+def _relative_name(path: Column, root: str) -> Column:
+    at = F.instr(path, root + "/")
+    return F.when(at > 0, F.substring(path, at + F.lit(len(root) + 1), F.lit(1 << 30))).otherwise(path)
+
+
+def root_path(spark: SparkSession, path: str) -> str:
+    """The path part (no scheme or authority) of the folder above which names are reported.
+
+    For a glob, that is the folder before its first wildcard component.
+    """
+    parts = path.rstrip("/").split("/")
+    fixed = []
+    for part in parts:
+        if any(ch in part for ch in "*?[{"):
+            break
+        fixed.append(part)
+    folder = "/".join(fixed) or "/"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+
+
 def _fields(line: Column) -> list[Column]:
     parts = split_fields(line)
     return [field(parts, i).alias(name) for i, name in enumerate(PRICE_FIELDS)]

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_breadth.schemas import PRICE_LINES
-
-# Line ends as Hadoop's line reader knows them.
-LINE_END = r"\r\n|\n|\r"
+from market_breadth.sources.price_lines import root_path, split_whole_files
 
 
 def landed_line_stream(
@@ -48,32 +46,4 @@ def price_file_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if max_file_age:
         reader = reader.option("maxFileAge", max_file_age)
-    return split_whole_files(reader.load(path), _root_path(spark, path))
-
-
-def split_whole_files(files: DataFrame, root: str) -> DataFrame:
-    """Lines of whole-file rows (``value`` plus ``_metadata``), numbered from 1 within each file.
-
-    ``file_name`` is the part of the file's path after the folder path ``root``.
-    """
-    content = F.col("value")
-    parts = F.split(content, LINE_END, -1)
-    trailing = F.when(content.rlike(r"(\r\n|\n|\r)$") | (content == F.lit("")), 1).otherwise(0)
-    n_lines = F.size(parts) - trailing
-    path = F.col("_metadata.file_path")
-    at = F.instr(path, root + "/")
-    relative = F.when(at > 0, F.substring(path, at + F.lit(len(root) + 1), F.lit(1 << 30))).otherwise(path)
-    numbered = files.select(
-        relative.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.posexplode(F.slice(parts, 1, n_lines)).alias("pos", "line"),
-    )
-    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at")
-
-
-def _root_path(spark: SparkSession, path: str) -> str:
-    """The path part of a folder's fully qualified name (no scheme or authority)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+    return split_whole_files(reader.load(path), root_path(spark, path))

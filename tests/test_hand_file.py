@@ -45,8 +45,8 @@ def test_from_line_table(spark):
     _check(ingest_price_lines(lines_df(spark, {"prices/f.csv": FILE}), 2009))
 
 
-@pytest.mark.parametrize("split_bytes", [None, 256])
-def test_from_raw_files(spark, scratch_dir, split_bytes):
+@pytest.mark.parametrize("whole_files,split_bytes", [(True, None), (False, None), (False, 256)])
+def test_from_raw_files(spark, scratch_dir, whole_files, split_bytes):
     folder = os.path.join(scratch_dir, "prices")
     os.makedirs(os.path.join(folder, "2009"))
     with open(os.path.join(folder, "2009", "a.csv"), "w") as f:
@@ -56,9 +56,10 @@ def test_from_raw_files(spark, scratch_dir, split_bytes):
     if split_bytes:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     try:
-        lines = read_price_files(spark, folder + "/*/*")
-        got = sorted((r.line_no, r.line) for r in lines.collect())
-        assert got == [(i + 1, line) for i, line in enumerate(FILE)]
+        for path in (folder, folder + "/*/*"):
+            lines = read_price_files(spark, path, whole_files=whole_files)
+            got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+            assert got == [("2009/a.csv", i + 1, line) for i, line in enumerate(FILE)]
         _check(ingest_price_lines(lines, 2009))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
