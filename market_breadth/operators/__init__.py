@@ -19,6 +19,7 @@ from market_breadth.operators.quality import (
     price_file_audit,
     repeated_price_keys,
 )
+from market_breadth.operators.rows import drop_header_rows, filter_year, select_price_columns
 from market_breadth.operators.transitions import class_transition_counts
 from market_breadth.operators.upsert import latest_price_rows, merge_price_rows
 
@@ -32,12 +33,15 @@ __all__ = [
     "daily_symbol_coverage",
     "daily_up_counts",
     "distinct_symbols_per_month",
+    "drop_header_rows",
+    "filter_year",
     "flag_rows",
     "latest_price_rows",
     "merge_price_rows",
     "monthly_class_counts",
     "price_file_audit",
     "repeated_price_keys",
+    "select_price_columns",
     "symbol_classes",
     "symbol_up_counts",
     "up_counts",

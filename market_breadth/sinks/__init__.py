@@ -6,9 +6,12 @@ from market_breadth.sinks.text import (
     month_count_lines,
     month_mix_lines,
     month_mix_tuple_lines,
+    ordered_report,
     symbol_count_lines,
     write_lines,
     write_table,
+    write_tsv,
+    write_tuple_text,
 )
 
 __all__ = [
@@ -17,7 +20,10 @@ __all__ = [
     "month_count_lines",
     "month_mix_lines",
     "month_mix_tuple_lines",
+    "ordered_report",
     "symbol_count_lines",
     "write_lines",
     "write_table",
+    "write_tsv",
+    "write_tuple_text",
 ]

@@ -52,6 +52,36 @@ def month_mix_tuple_lines(mix: DataFrame) -> DataFrame:
     return mix.select(tuple_line(F.col("year_month"), *shares, F.col("day_count")).alias("line"))
 
 
+def _rendered(df: DataFrame) -> list:
+    """Every column as text: doubles in shortest plain form, dates as yyyy-MM-dd, others as cast."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        out.append(plain_double_text(c) if f.dataType.typeName() in ("double", "float") else c)
+    return out
+
+
+def ordered_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A report gathered into one partition in ascending key order, ready for a single-file sink.
+
+    For small results only (class totals, monthly mixes): every row passes
+    through one task.
+    """
+    return report.repartition(1).sortWithinPartitions(*keys)
+
+
+def write_tsv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
+    """Write any DataFrame as headerless tab-separated text, columns in order, nulls as empty text."""
+    lines = df.select(tsv_line(*_rendered(df)).alias("line"), *[F.col(k) for k in (order_by or ())])
+    write_lines(lines, path, order_by)
+
+
+def write_tuple_text(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
+    """Write any DataFrame as ``(v1,v2,…)`` lines, nulls as empty text."""
+    lines = df.select(tuple_line(*_rendered(df)).alias("line"), *[F.col(k) for k in (order_by or ())])
+    write_lines(lines, path, order_by)
+
+
 def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
     """Write a one-column ``line`` DataFrame as text files under a new folder.
 
@@ -60,7 +90,7 @@ def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] | None = No
     for reports: it moves every line through one task.
     """
     if order_by:
-        lines = lines.repartition(1).sortWithinPartitions(*order_by)
+        lines = ordered_report(lines, order_by)
     lines.select("line").write.mode("errorifexists").text(path)
 
 

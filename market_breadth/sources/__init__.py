@@ -9,6 +9,7 @@ from market_breadth.sources.price_lines import (
     scan_price_files,
 )
 from market_breadth.sources.quotes import daily_quote_rejects, ingest_daily_quotes
+from market_breadth.sources.text_tables import cast_price_columns, read_tsv, split_price_lines
 from market_breadth.sources.saved_counts import (
     parse_daily_counts,
     parse_month_counts,
@@ -18,6 +19,9 @@ from market_breadth.sources.saved_counts import (
 )
 
 __all__ = [
+    "cast_price_columns",
+    "read_tsv",
+    "split_price_lines",
     "daily_quote_rejects",
     "ingest_daily_quotes",
     "ingest_price_lines",

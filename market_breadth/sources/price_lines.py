@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from market_breadth.functions.parse import parse_decimal, parse_line_date
 from market_breadth.functions.text import field, is_blank, is_header_line, is_hidden_path, split_fields
 from market_breadth.schemas import NUMERIC_FIELDS, PRICE_FIELDS
+from market_breadth.sources.text_tables import split_price_lines
 
 LINE_COLUMNS = ("file_name", "line_no", "line", "arrived_at")
 
@@ -150,8 +151,8 @@ def scan_price_files(lines: DataFrame) -> DataFrame:
     Split at every comma, no white space removed; a missing or empty field is
     null and fields past the ninth are dropped.
     """
-    kept = lines.where((F.col("line") != F.lit("")) & ~is_hidden_path(F.col("file_name")))
-    return kept.select("file_name", "line_no", *_fields(F.col("line")))
+    visible = lines.where(~is_hidden_path(F.col("file_name"))).select("file_name", "line_no", "line")
+    return split_price_lines(visible)
 
 
 def _data_lines(lines: DataFrame, year: int | None) -> DataFrame:
