@@ -10,13 +10,19 @@ loses nor double-counts a line:
 * running counts live in the state store (RocksDB by default, which keeps
   large state on executor disk) with no watermark, so a late file still
   updates an old date or symbol;
-* each micro-batch's answer is written as a new snapshot folder named by its
-  batch id, never over an older one; readers take the newest committed one.
+* answers keyed by date (a bounded set) are written whole as a new snapshot
+  folder per micro-batch, never over an older one; readers take the newest;
+* tables keyed by symbol or by price key grow with the data, so each
+  micro-batch appends only its changed rows as a change set, and readers
+  merge the committed change sets.
 """
 
 from market_breadth.streaming.jobs import (
     read_current_price_rows,
+    read_latest_per_key,
     read_latest_snapshot,
+    read_symbol_class_totals,
+    read_symbol_up_counts,
     start_daily_breadth,
     start_monthly_class_mix,
     start_price_rejects,
@@ -31,7 +37,10 @@ __all__ = [
     "landed_line_stream",
     "price_file_stream",
     "read_current_price_rows",
+    "read_latest_per_key",
     "read_latest_snapshot",
+    "read_symbol_class_totals",
+    "read_symbol_up_counts",
     "start_daily_breadth",
     "start_monthly_class_mix",
     "start_price_rejects",

@@ -111,34 +111,65 @@ def _start_snapshots(
     )
 
 
+def _change_set_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Append each micro-batch's changed rows, tagged with the batch id, to a new folder.
+
+    A replayed batch writes a second attempt with the same rows beside the
+    first; readers keep the latest batch per key, so duplicates change nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
+
+    return write
+
+
+def _start_change_sets(counts: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    return (
+        counts.writeStream.queryName(name)
+        .outputMode("update")
+        .foreachBatch(_change_set_writer(path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def start_symbol_up_counts(
     lines: DataFrame,
-    snapshots_path: str,
+    changes_path: str,
     checkpoint: str,
     year: int = 2009,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
-    """Keep per-symbol up and total counts of ``year`` current; late files still count."""
+    """Keep per-symbol up and total counts of ``year`` current; late files still count.
+
+    The number of symbols grows with the data, so each micro-batch emits only
+    the symbols whose counts changed (update mode), as a change set;
+    :func:`read_symbol_up_counts` and :func:`read_symbol_class_totals` read
+    the current state from them. Serves both Part 1 streams.
+    """
     _use_state_store(lines.sparkSession, state_store)
     counts = symbol_up_counts(flag_rows(ingest_price_lines(lines, year)))
-    return _start_snapshots(counts, lambda df: df, snapshots_path, checkpoint, trigger, "symbol_up_counts")
+    return _start_change_sets(counts, changes_path, checkpoint, trigger, "symbol_up_counts")
 
 
 def start_symbol_class_totals(
     lines: DataFrame,
-    snapshots_path: str,
+    changes_path: str,
     checkpoint: str,
     year: int = 2009,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
-    """Keep Part 1's answer current: symbols per class, reclassified as their rows come in."""
-    _use_state_store(lines.sparkSession, state_store)
-    counts = symbol_up_counts(flag_rows(ingest_price_lines(lines, year)))
-    return _start_snapshots(
-        counts, lambda df: class_totals(classify(df, SYMBOL_BANDS)), snapshots_path, checkpoint, trigger, "symbol_class_totals"
-    )
+    """Keep Part 1's answer current; read it with :func:`read_symbol_class_totals`.
+
+    Symbols are reclassified as their rows come in: the stream keeps
+    per-symbol counts, and the totals are taken over the current counts.
+    """
+    return start_symbol_up_counts(lines, changes_path, checkpoint, year, trigger, state_store)
 
 
 def start_daily_breadth(
@@ -227,6 +258,31 @@ def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
+def read_latest_per_key(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
+    """Current rows from change sets: per key, the row of the latest committed batch.
+
+    One aggregation over the change sets (``max_by`` on the batch id, partial
+    per task), so reading costs the size of the changes, not of the history.
+    """
+    attempts = _committed_attempts(spark, changes_path)
+    if not attempts:
+        raise FileNotFoundError(f"no committed change set under {changes_path}")
+    changes = spark.read.parquet(*[p for _, p in attempts])
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
+
+
+def read_symbol_up_counts(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Current per-symbol up and total counts of a :func:`start_symbol_up_counts` stream."""
+    return read_latest_per_key(spark, changes_path, ["stock_symbol"])
+
+
+def read_symbol_class_totals(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Current symbols per class, over the current per-symbol counts."""
+    return class_totals(classify(read_symbol_up_counts(spark, changes_path), SYMBOL_BANDS))
+
+
 def read_latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
     """The answer after the newest committed micro-batch."""
     attempts = _committed_attempts(spark, snapshots_path)

@@ -4,8 +4,8 @@ import datetime
 import os
 
 from market_breadth import streaming
-from market_breadth.operators import flag_rows, latest_price_rows
-from market_breadth.plans.pipelines import symbol_class_totals
+from market_breadth.operators import flag_rows, latest_price_rows, symbol_up_counts
+from market_breadth.plans.pipelines import daily_breadth, symbol_class_totals
 from market_breadth.sources import ingest_price_lines, price_line_rejects
 from tests.helpers import lines_df, multiset
 
@@ -69,9 +69,19 @@ def test_class_totals_follow_late_files(spark, scratch_dir):
     out = _run_twice(
         spark, scratch_dir, lambda s, o, c: streaming.start_symbol_class_totals(s, o, c, state_store=None)
     )
-    got = streaming.read_latest_snapshot(spark, out)
+    got = streaming.read_symbol_class_totals(spark, out)
     expected = symbol_class_totals(ingest_price_lines(_batch_lines(spark), 2009))
     assert multiset(got.collect()) == multiset(expected.collect())
+    counts = streaming.read_symbol_up_counts(spark, out)
+    expected_counts = symbol_up_counts(flag_rows(ingest_price_lines(_batch_lines(spark), 2009)))
+    assert multiset(counts.collect()) == multiset(expected_counts.collect())
+
+
+def test_breadth_series_follows_late_files(spark, scratch_dir):
+    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_daily_breadth(s, o, c, state_store=None))
+    got = streaming.read_latest_snapshot(spark, out)
+    expected = daily_breadth(ingest_price_lines(_batch_lines(spark)))
+    assert multiset(got.collect()) == multiset(expected.collect())
 
 
 def test_upsert_keeps_the_latest_delivery(spark, scratch_dir):
