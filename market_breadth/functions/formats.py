@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import decimal
+import math
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,26 +20,35 @@ def tsv_line(*cols: Column) -> Column:
     return F.concat_ws("\t", *[_text(c) for c in cols])
 
 
+def _shortest_plain(x: float) -> str:
+    """Shortest round-trip digits (Python's repr), never in exponent form."""
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    text = repr(x)
+    if "e" in text:
+        text = format(decimal.Decimal(text), "f")
+        if "." not in text:
+            text += ".0"
+    return text
+
+
+def _shortest_plain_batch(values: pd.Series) -> pd.Series:
+    return values.map(_shortest_plain)
+
+
 def plain_double_text(x: Column) -> Column:
     """The shortest decimal that reads back as the same double, never in exponent form.
 
-    Spark renders a double with the fewest digits that round-trip, but switches
-    to `d.dddE±n` outside [1e-3, 1e7). That form is rewritten here by moving the
-    decimal point in the digit string; the result always has a digit after the
-    point (``0.0``, ``50.0``, ``9.090909090909092``).
+    ``0.0``, ``50.0``, ``9.090909090909092``, ``0.00001``. Spark's own cast
+    uses the JVM's rendering, which before Java 19 sometimes prints more
+    digits than needed (``3.5082696423202528E16``), so the digits come from
+    Python's shortest round-trip repr in an Arrow-batched pandas UDF. Meant
+    for rendering report rows (months, classes), not for bulk data.
     """
-    s = x.cast("string")
-    m = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-    sign = F.regexp_extract(s, m, 1)
-    digits = F.concat(F.regexp_extract(s, m, 2), F.regexp_extract(s, m, 3))
-    digits = F.regexp_replace(digits, r"(?<=\d)0+$", "")
-    point = F.regexp_extract(s, m, 4).cast("int") + F.lit(1)
-    n = F.length(digits)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.concat(sign, digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    mid = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))
-    expanded = F.when(point <= 0, small).when(point >= n, whole).otherwise(mid)
-    return F.when(s.rlike(m), expanded).otherwise(s)
+    render = F.pandas_udf(_shortest_plain_batch, "string")
+    return F.when(x.isNotNull(), render(x.cast("double")))
 
 
 def tuple_line(*cols: Column) -> Column:
