@@ -20,22 +20,29 @@ def tsv_line(*cols: Column) -> Column:
     return F.concat_ws("\t", *[_text(c) for c in cols])
 
 
-def _shortest_plain(x: float) -> str:
-    """Shortest round-trip digits (Python's repr), never in exponent form."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    text = repr(x)
-    if "e" in text:
-        text = format(decimal.Decimal(text), "f")
-        if "." not in text:
-            text += ".0"
-    return text
+def _shortest_plain_renderer():
+    """A pandas function rendering doubles as shortest round-trip text, never in exponent form.
 
+    Built inside a call so that it travels to the Python workers by value and
+    needs nothing from this package there.
+    """
+
+    def render(values: pd.Series) -> pd.Series:
+        def one(x: float) -> str:
+            if math.isnan(x):
+                return "NaN"
+            if math.isinf(x):
+                return "Infinity" if x > 0 else "-Infinity"
+            text = repr(x)
+            if "e" in text:
+                text = format(decimal.Decimal(text), "f")
+                if "." not in text:
+                    text += ".0"
+            return text
+
+        return values.map(one)
 
-def _shortest_plain_batch(values: pd.Series) -> pd.Series:
-    return values.map(_shortest_plain)
+    return render
 
 
 def plain_double_text(x: Column) -> Column:
@@ -47,7 +54,7 @@ def plain_double_text(x: Column) -> Column:
     Python's shortest round-trip repr in an Arrow-batched pandas UDF. Meant
     for rendering report rows (months, classes), not for bulk data.
     """
-    render = F.pandas_udf(_shortest_plain_batch, "string")
+    render = F.pandas_udf(_shortest_plain_renderer(), "string")
     return F.when(x.isNotNull(), render(x.cast("double")))
 
 
