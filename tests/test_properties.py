@@ -20,9 +20,34 @@ def _digits(text: str) -> str:
     return mantissa.lstrip("0").rstrip("0") or "0"
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=200))
+HARD_DOUBLES = [
+    3.508269642320253e16,
+    2.82879384806159e17,
+    1e23,
+    5e-324,
+    1.7976931348623157e308,
+    2.2250738585072014e-308,
+    9.999999999999999e22,
+    0.1,
+    0.3,
+    123456789012345680.0,
+    -0.0,
+    1 / 3,
+    2 / 3 * 100,
+]
+
+
+def test_plain_double_text_on_known_hard_values(spark):
+    _check_plain(spark, HARD_DOUBLES)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=300))
 def test_plain_double_text_is_shortest_and_exact(spark, values):
+    _check_plain(spark, values)
+
+
+def _check_plain(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for (x, text) in df.select("x", plain_double_text(F.col("x"))).collect():
         assert "E" not in text and "e" not in text
