@@ -2,13 +2,16 @@
 
 Every ``start_*`` function takes a streaming lines DataFrame (see
 :mod:`market_breadth.streaming.sources`), an output folder and a checkpoint
-folder, and returns the running :class:`StreamingQuery`. ``trigger`` is passed
+folder, and returns the running :class:`StreamingQuery`. Stateful jobs also
+take the state store provider and the number of state partitions (default:
+the session's shuffle partitions), both fixed by the checkpoint's first run. ``trigger`` is passed
 to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "1 minute"}``
 for a service, ``{"availableNow": True}`` to catch up and stop).
 """
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from collections.abc import Callable
 
@@ -46,10 +49,30 @@ PRICE_ROW_COLUMNS = (
 )
 
 
-def _use_state_store(spark: SparkSession, provider: str | None) -> None:
-    # A restarted query keeps the provider recorded in its checkpoint.
-    if provider:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+@contextlib.contextmanager
+def _state_settings(spark: SparkSession, provider: str | None, partitions: int | None):
+    """Session settings for starting a stateful query, restored once it has started.
+
+    A query copies the session's settings when it starts, and its checkpoint
+    keeps the state store provider and the number of state partitions for
+    every restart, so both must be right the first time.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": provider,
+        "spark.sql.shuffle.partitions": str(partitions) if partitions else None,
+    }
+    saved = {k: spark.conf.get(k, None) for k, v in wanted.items() if v}
+    for k, v in wanted.items():
+        if v:
+            spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _append(rows: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -143,6 +166,7 @@ def start_symbol_up_counts(
     year: int = 2009,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-symbol up and total counts of ``year`` current; late files still count.
 
@@ -151,9 +175,9 @@ def start_symbol_up_counts(
     :func:`read_symbol_up_counts` and :func:`read_symbol_class_totals` read
     the current state from them. Serves both Part 1 streams.
     """
-    _use_state_store(lines.sparkSession, state_store)
     counts = symbol_up_counts(flag_rows(ingest_price_lines(lines, year)))
-    return _start_change_sets(counts, changes_path, checkpoint, trigger, "symbol_up_counts")
+    with _state_settings(lines.sparkSession, state_store, state_partitions):
+        return _start_change_sets(counts, changes_path, checkpoint, trigger, "symbol_up_counts")
 
 
 def start_symbol_class_totals(
@@ -163,13 +187,14 @@ def start_symbol_class_totals(
     year: int = 2009,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep Part 1's answer current; read it with :func:`read_symbol_class_totals`.
 
     Symbols are reclassified as their rows come in: the stream keeps
     per-symbol counts, and the totals are taken over the current counts.
     """
-    return start_symbol_up_counts(lines, changes_path, checkpoint, year, trigger, state_store)
+    return start_symbol_up_counts(lines, changes_path, checkpoint, year, trigger, state_store, state_partitions)
 
 
 def start_daily_breadth(
@@ -178,15 +203,16 @@ def start_daily_breadth(
     checkpoint: str,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the breadth series of every date current: up rows, rows, share and class."""
-    _use_state_store(lines.sparkSession, state_store)
     counts = daily_up_counts(flag_rows(ingest_price_lines(lines)))
 
     def finish(df: DataFrame) -> DataFrame:
         return classify(df, DAY_BANDS).select("date", "up_count", "total_count", "up_pct", "class_label")
 
-    return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "daily_breadth")
+    with _state_settings(lines.sparkSession, state_store, state_partitions):
+        return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "daily_breadth")
 
 
 def start_monthly_class_mix(
@@ -196,15 +222,16 @@ def start_monthly_class_mix(
     year: int = 2009,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep Part 2's answer current; a late file may change past dates' classes and so past months."""
-    _use_state_store(lines.sparkSession, state_store)
     counts = daily_up_counts(flag_rows(ingest_price_lines(lines, year)))
 
     def finish(df: DataFrame) -> DataFrame:
         return class_mix(monthly_class_counts(daily_classes(df)))
 
-    return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "monthly_class_mix")
+    with _state_settings(lines.sparkSession, state_store, state_partitions):
+        return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "monthly_class_mix")
 
 
 def start_price_upsert(
@@ -213,6 +240,7 @@ def start_price_upsert(
     checkpoint: str,
     trigger: dict | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain one current row per exchange, symbol and date as files land.
 
@@ -223,21 +251,21 @@ def start_price_upsert(
     sets by the same rule, so the table read is the state after the last
     committed batch.
     """
-    _use_state_store(lines.sparkSession, state_store)
     winners = latest_price_rows(ingest_price_lines(lines))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{changes_path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(target)
 
-    return (
-        winners.writeStream.queryName("price_upsert")
-        .outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with _state_settings(lines.sparkSession, state_store, state_partitions):
+        return (
+            winners.writeStream.queryName("price_upsert")
+            .outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
