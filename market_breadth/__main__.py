@@ -7,7 +7,9 @@
         --daily-counts out/daily --month-counts out/months --output out/mix
 
 ``--prices`` is a folder (or glob) of raw comma-separated price files, or,
-with ``--lines-table``, a Parquet table of landed lines. A rerun with the
+with ``--lines-table``, a Parquet table of landed lines, or, with
+``--rows-table``, a Parquet table of typed price rows (partitioned by year,
+as the ingest job writes it, so only the year's partition is read). A rerun with the
 same saved-count folders resumes from the last committed stage.
 """
 
@@ -18,7 +20,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from market_breadth.plans import jobs
-from market_breadth.sources import read_price_files, read_price_lines_table
+from market_breadth.sources import read_price_files, read_price_lines_table, read_price_rows
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         p.add_argument("--prices", required=True)
         p.add_argument("--lines-table", action="store_true", help="--prices is a Parquet table of lines")
+        p.add_argument("--rows-table", action="store_true", help="--prices is a Parquet table of typed price rows")
         p.add_argument("--year", type=int, default=2009)
         p.add_argument("--strict", action="store_true", help="fail on unreadable dates and prices")
         p.add_argument("--output", required=True)
@@ -42,7 +45,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"market-breadth {args.job}").getOrCreate()
-    lines = read_price_lines_table(spark, args.prices) if args.lines_table else read_price_files(spark, args.prices)
+    if args.rows_table:
+        lines = read_price_rows(spark, args.prices, args.year)
+    elif args.lines_table:
+        lines = read_price_lines_table(spark, args.prices)
+    else:
+        lines = read_price_files(spark, args.prices)
     if args.job == "symbol-class-totals":
         result = jobs.run_symbol_class_totals(spark, lines, args.counts, args.output, args.year, args.strict)
     else:

@@ -6,6 +6,7 @@ from market_breadth.sources.price_lines import (
     price_line_rejects,
     read_price_files,
     read_price_lines_table,
+    read_price_rows,
     scan_price_files,
 )
 from market_breadth.sources.quotes import daily_quote_rejects, ingest_daily_quotes
@@ -32,6 +33,7 @@ __all__ = [
     "price_line_rejects",
     "read_price_files",
     "read_price_lines_table",
+    "read_price_rows",
     "read_saved_lines",
     "read_saved_lines_table",
     "scan_price_files",

@@ -11,6 +11,8 @@ landed lines (:func:`read_price_lines_table`) or straight from the files
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ from market_breadth.sources.text_tables import split_price_lines
 LINE_COLUMNS = ("file_name", "line_no", "line", "arrived_at")
 
 
+def read_price_rows(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Typed price rows stored as a Parquet table, such as the one :func:`ingest_price_lines` feeds.
+
+    With ``year``, a table partitioned by ``year`` is pruned to that
+    partition, and the date range reaches the scan as a pushed filter.
+    """
+    rows = spark.read.parquet(path)
+    if year is not None:
+        if "year" in rows.columns:
+            rows = rows.where(F.col("year") == F.lit(year))
+        start, end = datetime.date(year, 1, 1), datetime.date(year + 1, 1, 1)
+        rows = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    return rows.drop("year")
+
+
 def read_price_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of landed lines (``file_name, line_no, line, arrived_at``)."""
     return spark.read.parquet(path).select(*LINE_COLUMNS)
