@@ -191,7 +191,8 @@ def ingest_price_lines(lines: DataFrame, year: int | None = None) -> DataFrame:
     ``exchange`` and ``stock_symbol`` keep their exact text; the date must be
     a real day written yyyy-MM-dd (white space around it allowed); a price
     that is not a decimal number or NaN becomes null. With ``year``, only rows
-    dated in that calendar year are kept.
+    dated in that calendar year are kept. ``arrived_at`` is carried along
+    when the lines have it, for merges by arrival.
     """
     rows = _data_lines(lines, year)
     if year is None:
