@@ -89,18 +89,22 @@ def class_flags(classes: DataFrame, labels: Sequence[str] = DAY_BANDS.labels) ->
     )
 
 
-def monthly_class_counts(classes: DataFrame, labels: Sequence[str] = DAY_BANDS.labels) -> DataFrame:
-    """Per month, dates per class (0 when none) and all dates, classless ones included."""
-    return classes.groupBy("year_month").agg(
+def monthly_class_counts(
+    classes: DataFrame, labels: Sequence[str] = DAY_BANDS.labels, keys: Sequence[str] = ("year_month",)
+) -> DataFrame:
+    """Per month (or per ``keys``), dates per class (0 when none) and all dates, classless ones included."""
+    return classes.groupBy(*keys).agg(
         *[F.count_if(F.col("class_label") == F.lit(x)).alias("n_" + x.lower()) for x in labels],
         F.count(F.lit(1)).alias("day_count"),
     )
 
 
-def class_mix(month_counts: DataFrame, labels: Sequence[str] = DAY_BANDS.labels) -> DataFrame:
-    """Each month's share of dates per class, as doubles (divide, then scale; 0.0 when none)."""
+def class_mix(
+    month_counts: DataFrame, labels: Sequence[str] = DAY_BANDS.labels, keys: Sequence[str] = ("year_month",)
+) -> DataFrame:
+    """Each month's (or ``keys``') share of dates per class, as doubles (divide, then scale; 0.0 when none)."""
     return month_counts.select(
-        "year_month",
+        *keys,
         *[share_pct(F.col("n_" + x.lower()), F.col("day_count")).alias("pct_" + x.lower()) for x in labels],
         "day_count",
     )

@@ -384,6 +384,44 @@ WHERE a.year = 2008 AND b.year = 2009
 GROUP BY 1, 2
 """
 
+EXCHANGE_MONTHLY_CLASS_MIX_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT exchange, date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY exchange, date
+), classes AS (SELECT exchange, strftime(date, '%Y-%m') AS year_month, {DAY_CLASS} AS c FROM counts)
+, month_counts AS (
+  SELECT exchange, year_month,
+         count(*) FILTER (WHERE c = 'A') AS n_a, count(*) FILTER (WHERE c = 'B') AS n_b,
+         count(*) FILTER (WHERE c = 'C') AS n_c, count(*) FILTER (WHERE c = 'D') AS n_d,
+         count(*) AS day_count
+  FROM classes GROUP BY exchange, year_month
+)
+SELECT exchange, year_month,
+       CAST(n_a AS DOUBLE) / day_count * 100 AS pct_a, CAST(n_b AS DOUBLE) / day_count * 100 AS pct_b,
+       CAST(n_c AS DOUBLE) / day_count * 100 AS pct_c, CAST(n_d AS DOUBLE) / day_count * 100 AS pct_d,
+       day_count
+FROM month_counts
+"""
+
+WEEKDAY_CLASS_MIX_SQL = PARSED_PRICE_LINES_CTE + f"""
+, counts AS (
+  SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY date
+), classes AS (SELECT CAST(isodow(date) AS INTEGER) AS weekday, {DAY_CLASS} AS c FROM counts)
+, day_counts AS (
+  SELECT weekday,
+         count(*) FILTER (WHERE c = 'A') AS n_a, count(*) FILTER (WHERE c = 'B') AS n_b,
+         count(*) FILTER (WHERE c = 'C') AS n_c, count(*) FILTER (WHERE c = 'D') AS n_d,
+         count(*) AS day_count
+  FROM classes GROUP BY weekday
+)
+SELECT weekday,
+       CAST(n_a AS DOUBLE) / day_count * 100 AS pct_a, CAST(n_b AS DOUBLE) / day_count * 100 AS pct_b,
+       CAST(n_c AS DOUBLE) / day_count * 100 AS pct_c, CAST(n_d AS DOUBLE) / day_count * 100 AS pct_d,
+       day_count
+FROM day_counts
+"""
+
 DAILY_BREADTH_SQL = PARSED_PRICE_LINES_CTE + f"""
 , counts AS (
   SELECT date, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total FROM flagged GROUP BY date

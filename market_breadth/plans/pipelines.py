@@ -50,6 +50,22 @@ def monthly_class_mix(rows: DataFrame) -> DataFrame:
     return class_mix(monthly_class_counts(daily_classes(daily_up_counts(flag_rows(rows)))))
 
 
+def exchange_monthly_class_mix(rows: DataFrame) -> DataFrame:
+    """Part 2 per exchange: each exchange's dates classed by its own breadth, mixed per month."""
+    days = classify(up_counts(flag_rows(rows), ["exchange", "date"]), DAY_BANDS)
+    days = days.withColumn("year_month", month_key(F.col("date")))
+    keys = ("exchange", "year_month")
+    return class_mix(monthly_class_counts(days, keys=keys), keys=keys)
+
+
+def weekday_class_mix(rows: DataFrame) -> DataFrame:
+    """Part 2 by weekday (1 Monday to 7 Sunday) instead of month: the share of each weekday's dates per class."""
+    days = classify(daily_up_counts(flag_rows(rows)), DAY_BANDS)
+    days = days.withColumn("weekday", F.weekday("date") + 1)
+    keys = ("weekday",)
+    return class_mix(monthly_class_counts(days, keys=keys), keys=keys)
+
+
 def daily_breadth(rows: DataFrame) -> DataFrame:
     """Per date: up rows, rows, share of up rows and breadth class."""
     return classify(daily_up_counts(flag_rows(rows)), DAY_BANDS).select(

@@ -310,6 +310,16 @@ def monthly_class_mix_all_years(spark: SparkSession, tables: str) -> DataFrame:
     return pipelines.monthly_class_mix(_rows(spark, tables, None))
 
 
+def exchange_monthly_class_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 2 split by exchange: each exchange's 2009 months' shares of dates per breadth class."""
+    return pipelines.exchange_monthly_class_mix(_rows(spark, tables))
+
+
+def weekday_class_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 2 by weekday: the share of each weekday's 2009 dates in each breadth class."""
+    return pipelines.weekday_class_mix(_rows(spark, tables))
+
+
 def daily_breadth(spark: SparkSession, tables: str) -> DataFrame:
     return pipelines.daily_breadth(_rows(spark, tables, None))
 

@@ -38,6 +38,8 @@ CASES = {
     "symbol_class_totals_all_sources": sql.SYMBOL_CLASS_TOTALS_ALL_SOURCES_SQL,
     "symbol_classes_all_sources": sql.SYMBOL_CLASSES_ALL_SOURCES_SQL,
     "daily_breadth_typed": sql.DAILY_BREADTH_TYPED_SQL,
+    "exchange_monthly_class_mix": sql.EXCHANGE_MONTHLY_CLASS_MIX_SQL,
+    "weekday_class_mix": sql.WEEKDAY_CLASS_MIX_SQL,
     "resume_symbol_classes": sql.RESUMED_SYMBOL_CLASSES_SQL,
     "resume_symbol_class_totals": sql.RESUMED_SYMBOL_CLASS_TOTALS_SQL,
     "resume_monthly_class_counts": sql.RESUMED_MONTHLY_CLASS_COUNTS_SQL,
