@@ -269,20 +269,19 @@ def start_price_upsert(
 
 
 def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every attempt that finished writing, oldest batch first."""
+    """(batch id, folder) of every attempt that finished writing, oldest batch first.
+
+    One glob for the ``_SUCCESS`` markers, so the cost stays one listing
+    however many micro-batches have run.
+    """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    for b in fs.listStatus(root):
-        name = b.getPath().getName()
-        if not (b.isDirectory() and name.startswith("batch=")):
-            continue
-        for a in fs.listStatus(b.getPath()):
-            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-                found.append((int(name.split("=", 1)[1]), str(a.getPath().toString())))
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        found.append((int(batch.split("=", 1)[1]), str(attempt.toString())))
     return sorted(found)
 
 
