@@ -18,6 +18,7 @@ loses nor double-counts a line:
 """
 
 from market_breadth.streaming.jobs import (
+    compact_change_sets,
     read_current_price_rows,
     read_latest_per_key,
     read_latest_snapshot,
@@ -34,6 +35,7 @@ from market_breadth.streaming.jobs import (
 from market_breadth.streaming.sources import landed_line_stream, price_file_stream
 
 __all__ = [
+    "compact_change_sets",
     "landed_line_stream",
     "price_file_stream",
     "read_current_price_rows",

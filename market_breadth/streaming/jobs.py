@@ -268,6 +268,9 @@ def start_price_upsert(
         )
 
 
+COMPACTED = "compacted-"
+
+
 def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """(batch id, folder) of every attempt that finished writing, oldest batch first.
 
@@ -285,19 +288,64 @@ def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
-def read_latest_per_key(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
-    """Current rows from change sets: per key, the row of the latest committed batch.
+def _live_change_sets(spark: SparkSession, path: str) -> list[str]:
+    """The change sets a reader needs: the newest compacted base and every later batch.
 
-    One aggregation over the change sets (``max_by`` on the batch id, partial
-    per task), so reading costs the size of the changes, not of the history.
+    Without a base, every committed change set.
+    """
+    attempts = _committed_attempts(spark, path)
+    if not attempts:
+        raise FileNotFoundError(f"no committed change set under {path}")
+    bases = [(b, p) for b, p in attempts if p.rsplit("/", 1)[-1].startswith("attempt=" + COMPACTED)]
+    if not bases:
+        return [p for _, p in attempts]
+    base_batch, base = bases[-1]
+    return [base] + [p for b, p in attempts if b > base_batch]
+
+
+def compact_change_sets(spark: SparkSession, changes_path: str, keys: tuple[str, ...] = ("stock_symbol",)) -> str:
+    """Write the current state as one compacted base at the newest committed batch.
+
+    Readers then read that base and the batches after it instead of every
+    change set since the start. Older change sets are left in place for the
+    operator to archive or remove; they are no longer read. Change sets of
+    counts (tagged with a batch id) keep, per ``keys``, the latest row and its
+    batch id, so later batches still win; change sets of price rows keep the
+    row that wins by arrival precedence.
     """
     attempts = _committed_attempts(spark, changes_path)
     if not attempts:
         raise FileNotFoundError(f"no committed change set under {changes_path}")
-    changes = spark.read.parquet(*[p for _, p in attempts])
+    last = attempts[-1][0]
+    target = f"{changes_path}/batch={last:012d}/attempt={COMPACTED}{uuid.uuid4().hex}"
+    changes = spark.read.parquet(*_live_change_sets(spark, changes_path))
+    if "batch_id" in changes.columns:
+        current = _latest_by_batch(changes, list(keys), keep_batch=True)
+    else:
+        current = latest_price_rows(changes)
+    current.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def _latest_by_batch(changes: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
+    )
+    out = [*keys, *[F.col("v." + c).alias(c) for c in values]]
+    if keep_batch:
+        out.append(F.col("v.batch_id").alias("batch_id"))
+    return latest.select(*out)
+
+
+def read_latest_per_key(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
+    """Current rows from change sets: per key, the row of the latest committed batch.
+
+    One aggregation over the live change sets (``max_by`` on the batch id,
+    partial per task), so reading costs the size of the changes since the
+    last compaction, not of the whole history.
+    """
+    return _latest_by_batch(spark.read.parquet(*_live_change_sets(spark, changes_path)), keys)
 
 
 def read_symbol_up_counts(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -321,9 +369,8 @@ def read_latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
 def read_current_price_rows(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current price table: committed change sets merged by arrival precedence.
 
-    Merging is idempotent, so a batch committed twice (a replay) changes nothing.
+    Merging is idempotent, so a batch committed twice (a replay) changes
+    nothing, and a compacted base (see :func:`compact_change_sets`) stands in
+    for every change set before it.
     """
-    attempts = _committed_attempts(spark, changes_path)
-    if not attempts:
-        raise FileNotFoundError(f"no committed change set under {changes_path}")
-    return latest_price_rows(spark.read.parquet(*[p for _, p in attempts]))
+    return latest_price_rows(spark.read.parquet(*_live_change_sets(spark, changes_path)))

@@ -93,3 +93,21 @@ def test_upsert_keeps_the_latest_delivery(spark, scratch_dir):
     expected = latest_price_rows(ingest_price_lines(_batch_lines(spark))).drop("arrived_at")
     assert got_rows == {tuple(r) for r in expected.collect()}
     assert flag_rows(got).count() == got.count()
+
+
+def test_compaction_keeps_the_current_state(spark, scratch_dir):
+    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_symbol_up_counts(s, o, c, state_store=None))
+    before = multiset(streaming.read_symbol_up_counts(spark, out).collect())
+    base = streaming.compact_change_sets(spark, out)
+    assert "attempt=compacted-" in base
+    assert multiset(streaming.read_symbol_up_counts(spark, out).collect()) == before
+    assert multiset(streaming.read_symbol_class_totals(spark, out).collect()) == multiset(
+        symbol_class_totals(ingest_price_lines(_batch_lines(spark), 2009)).collect()
+    )
+
+
+def test_compaction_of_current_price_rows(spark, scratch_dir):
+    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_price_upsert(s, o, c, state_store=None))
+    before = multiset(streaming.read_current_price_rows(spark, out).collect())
+    streaming.compact_change_sets(spark, out)
+    assert multiset(streaming.read_current_price_rows(spark, out).collect()) == before
