@@ -100,14 +100,17 @@ def price_file_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_saved_symbol_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Committed per-symbol counts saved by an earlier run; a malformed committed line fails the read."""
     return src.parse_symbol_counts(_saved(spark, tables, "symbol_count_lines"))
 
 
 def read_saved_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Committed per-date counts saved by an earlier run; a malformed line or impossible date fails the read."""
     return src.parse_daily_counts(_saved(spark, tables, "daily_count_lines"))
 
 
 def read_saved_month_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Committed per-month class counts saved by an earlier run; a malformed committed line fails the read."""
     return src.parse_month_counts(_saved(spark, tables, "month_count_lines"))
 
 
@@ -137,22 +140,27 @@ def price_up_flags(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def symbol_up_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per symbol, its 2009 up rows and all its 2009 rows (null up count when every flag is null)."""
     return ops.symbol_up_counts(ops.flag_rows(_rows(spark, tables)))
 
 
 def symbol_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's 2009 share of up rows and its class: A above 67%, B above 40%, else C."""
     return ops.symbol_classes(symbol_up_counts(spark, tables))
 
 
 def daily_up_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per 2009 date, up rows and all rows across all symbols: the market-breadth counts."""
     return ops.daily_up_counts(ops.flag_rows(_rows(spark, tables)))
 
 
 def daily_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each 2009 date's month, share of up rows and breadth class A to D."""
     return ops.daily_classes(daily_up_counts(spark, tables))
 
 
 def daily_class_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Each 2009 date keyed by its month with one 0/1 indicator per breadth class and a count of one."""
     return ops.class_flags(daily_classes(spark, tables))
 
 
@@ -222,10 +230,12 @@ def month_mix_tuple_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def symbol_classes_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's 2009 share of up rows and class, from the typed quote load."""
     return ops.symbol_classes(ops.symbol_up_counts(ops.flag_rows(_quote_rows(spark, tables))))
 
 
 def daily_classes_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """Each 2009 date's share of up rows and breadth class, from the typed quote load."""
     return ops.daily_classes(ops.daily_up_counts(ops.flag_rows(_quote_rows(spark, tables))))
 
 
@@ -267,6 +277,7 @@ def daily_breadth_typed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_symbol_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each saved symbol's up share and class, from saved counts without rescanning prices."""
     return ops.symbol_classes(read_saved_symbol_counts(spark, tables))
 
 
@@ -298,15 +309,18 @@ def month_mix_from_saved_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def symbol_classes_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's up share and class for every year in which it has rows."""
     classes = pipelines.symbol_classes_by(pipelines.with_year(_rows(spark, tables, None)), ["year"])
     return classes.select("year", "stock_symbol", "up_count", "total_count", "up_pct", "class_label")
 
 
 def symbol_class_totals_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 1 for every year at once: symbols per class, per calendar year."""
     return ops.class_totals(symbol_classes_by_year(spark, tables), ["year"])
 
 
 def monthly_class_mix_all_years(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 2 over every month of every year: each month's shares of dates per breadth class."""
     return pipelines.monthly_class_mix(_rows(spark, tables, None))
 
 
@@ -321,35 +335,43 @@ def weekday_class_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_breadth(spark: SparkSession, tables: str) -> DataFrame:
+    """The breadth series over every date: up rows, rows, share of up rows and class."""
     return pipelines.daily_breadth(_rows(spark, tables, None))
 
 
 def class_transition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Symbols per pair of classes from 2008 to 2009, for symbols with rows in both years."""
     return ops.class_transition_counts(ops.flag_rows(_rows(spark, tables, None)), 2008, 2009, SYMBOL_BANDS)
 
 
 def exchange_symbol_class_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 1 per exchange: each exchange's 2009 symbols per class."""
     classes = pipelines.symbol_classes_by(_rows(spark, tables), ["exchange"])
     return ops.class_totals(classes, ["exchange"])
 
 
 def monthly_symbol_class_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Part 1 at monthly grain: per 2009 month, symbols per class of that month's up share."""
     classes = pipelines.symbol_classes_by(pipelines.with_month(_rows(spark, tables)), ["year_month"])
     return ops.class_totals(classes, ["year_month"])
 
 
 def repeated_price_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Symbol-dates with two or more rows: rows, files and distinct closes among them."""
     return ops.repeated_price_keys(_rows(spark, tables, None))
 
 
 def daily_symbol_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date, distinct non-null symbols and all rows, repeats included."""
     return ops.daily_symbol_coverage(_rows(spark, tables, None))
 
 
 def approx_symbol_up_pct_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate deciles of the symbols' 2009 up shares."""
     return ops.up_pct_quantiles(symbol_classes(spark, tables))
 
 
 def approx_distinct_symbols_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct symbols per month over all years."""
     return ops.distinct_symbols_per_month(_rows(spark, tables, None))
 
