@@ -24,13 +24,18 @@ LINE_DATE_PATTERN = r"^[^,]*,[^,]*,\s*(\d{4}-\d{2}-\d{2})\s*(?:,|$)"
 COUNT_PATTERN = r"^[+-]?\d+$"
 
 
+def real_day(date: Column) -> Column:
+    """The date, or null for year 0, which the proleptic calendar allows but no calendar has."""
+    return F.when(F.year(date) >= F.lit(1), date)
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real calendar day written yyyy-MM-dd, else null.
 
     The pattern fixes the shape; the cast rejects days that do not exist and
     yields null for the empty text of a non-match.
     """
-    return F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date")
+    return real_day(F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date"))
 
 
 def parse_line_date(line: Column) -> Column:
@@ -39,7 +44,7 @@ def parse_line_date(line: Column) -> Column:
     Reads it straight from the line, without splitting, so that filters on
     the date stay cheap.
     """
-    return F.regexp_extract(line, LINE_DATE_PATTERN, 1).try_cast("date")
+    return real_day(F.regexp_extract(line, LINE_DATE_PATTERN, 1).try_cast("date"))
 
 
 def parse_decimal(text: Column) -> Column:

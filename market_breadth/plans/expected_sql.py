@@ -22,12 +22,13 @@ WITH split_lines AS (
   SELECT *,
          nullif(p[1], '') AS f_exchange, nullif(p[2], '') AS f_symbol, nullif(p[3], '') AS f_date,
          nullif(p[4], '') AS f_open, nullif(p[5], '') AS f_high, nullif(p[6], '') AS f_low,
-         nullif(p[7], '') AS f_close, nullif(p[8], '') AS f_volume, nullif(p[9], '') AS f_adj
+         nullif(p[7], '') AS f_close, nullif(p[8], '') AS f_volume, nullif(p[9], '') AS f_adj,
+         CAST(try_strptime(nullif(regexp_extract(nullif(p[3], ''), '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS d0
   FROM split_lines
 ), parsed AS (
   SELECT *,
          coalesce(f_symbol = 'stock_symbol', false) OR coalesce(f_date = 'date', false) AS header,
-         CAST(try_strptime(nullif(regexp_extract(f_date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS d,
+         CASE WHEN year(d0) >= 1 THEN d0 END AS d,
          CASE WHEN regexp_full_match(f_open, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_open) AS DOUBLE) END AS v_open,
          CASE WHEN regexp_full_match(f_high, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_high) AS DOUBLE) END AS v_high,
          CASE WHEN regexp_full_match(f_low, '\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*') THEN TRY_CAST(trim(f_low) AS DOUBLE) END AS v_low,
@@ -55,12 +56,16 @@ WITH split_lines AS (
 
 # Rows of the typed quote load with a real date, header rows removed.
 QUOTE_ROWS_CTE = r"""
-WITH quote_rows AS (
+WITH quote_dates AS (
   SELECT exchange, stock_symbol,
-         CAST(try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS date,
+         CAST(try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS d0,
          stock_price_open, stock_price_high, stock_price_low, stock_price_close, stock_volume, stock_price_adj_close
   FROM daily_quotes
   WHERE NOT (coalesce(stock_symbol = 'stock_symbol', false) OR coalesce(date = 'date', false))
+), quote_rows AS (
+  SELECT exchange, stock_symbol, CASE WHEN year(d0) >= 1 THEN d0 END AS date,
+         stock_price_open, stock_price_high, stock_price_low, stock_price_close, stock_volume, stock_price_adj_close
+  FROM quote_dates
 ), quote_flagged AS (
   SELECT *,
          CASE WHEN stock_price_open IS NULL OR stock_price_close IS NULL THEN NULL
@@ -103,14 +108,19 @@ SELECT * FROM quote_rows WHERE date IS NOT NULL
 """
 
 DAILY_QUOTE_REJECTS_SQL = r"""
+WITH considered AS (
+  SELECT *,
+         CAST(try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') AS DATE) AS d0
+  FROM daily_quotes
+  WHERE NOT (coalesce(stock_symbol = 'stock_symbol', false) OR coalesce(date = 'date', false))
+), checked AS (
+  SELECT *, CASE WHEN year(d0) >= 1 THEN d0 END AS d FROM considered
+)
 SELECT exchange, stock_symbol, date, stock_price_open, stock_price_high, stock_price_low,
        stock_price_close, stock_volume, stock_price_adj_close,
-       CASE WHEN try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') IS NULL
-            THEN 'bad_date' ELSE 'bad_price' END AS reason
-FROM daily_quotes
-WHERE NOT (coalesce(stock_symbol = 'stock_symbol', false) OR coalesce(date = 'date', false))
-  AND (try_strptime(nullif(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), ''), '%Y-%m-%d') IS NULL
-       OR stock_price_open IS NULL OR stock_price_close IS NULL)
+       CASE WHEN d IS NULL THEN 'bad_date' ELSE 'bad_price' END AS reason
+FROM checked
+WHERE d IS NULL OR stock_price_open IS NULL OR stock_price_close IS NULL
 """
 
 LATEST_PRICE_ROWS_SQL = PARSED_PRICE_LINES_CTE + """
@@ -298,7 +308,7 @@ FROM counts
 
 SYMBOL_CLASS_TOTALS_ALL_SOURCES_SQL = (
     PARSED_PRICE_LINES_CTE
-    + QUOTE_ROWS_CTE.replace("WITH quote_rows", ", quote_rows", 1)
+    + QUOTE_ROWS_CTE.replace("WITH quote_dates", ", quote_dates", 1)
     + f"""
 , both_sources AS (
   SELECT stock_symbol, is_up FROM flagged WHERE year(date) = 2009
@@ -313,7 +323,7 @@ SELECT {SYMBOL_CLASS} AS class_label, count(*) AS symbol_count FROM counts GROUP
 
 SYMBOL_CLASSES_ALL_SOURCES_SQL = (
     PARSED_PRICE_LINES_CTE
-    + QUOTE_ROWS_CTE.replace("WITH quote_rows", ", quote_rows", 1)
+    + QUOTE_ROWS_CTE.replace("WITH quote_dates", ", quote_dates", 1)
     + f"""
 , both_sources AS (
   SELECT stock_symbol, is_up FROM flagged WHERE year(date) = 2009

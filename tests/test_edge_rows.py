@@ -27,6 +27,7 @@ CASES = {
     "other_date_format": ("EX,A,01/05/2009,10,12,9,11,100,11", None, "raises"),
     "impossible_date": ("EX,A,2009-02-30,10,12,9,11,100,11", None, "raises"),
     "compact_date": ("EX,A,20090105,10,12,9,11,100,11", None, "raises"),
+    "year_zero": ("EX,A,0000-01-05,10,12,9,11,100,11", None, "raises"),
     "date_with_trailing_space": ("EX,A,2009-01-05 ,10,12,9,11,100,11", ("A", 1, 1), ("A", 1, 1)),
     "space_before_price": ("EX,A,2009-01-05, 10,12,9,11,100,11", ("A", 1, 1), ("A", 1, 1)),
     "padded_symbol": ("EX, A ,2009-01-05,10,12,9,11,100,11", (" A ", 1, 1), (" A ", 1, 1)),
