@@ -5,6 +5,9 @@ from __future__ import annotations
 import collections
 import datetime
 import math
+import os
+
+import pytest
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +44,18 @@ def multiset(rows) -> collections.Counter:
     return collections.Counter(tuple(normalise(x) for x in r) for r in rows)
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
+
+
+def tables_dir(data_root: str, name: str) -> str:
+    """A folder of stored tables under the test data root; skips the test when it is absent."""
+    folder = os.path.join(data_root, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return folder

@@ -4,7 +4,7 @@ import pytest
 
 from market_breadth.plans import expected_sql as sql
 from market_breadth.plans import table_jobs as jobs
-from tests.helpers import duckdb_rows, multiset
+from tests.helpers import duckdb_rows, multiset, tables_dir
 
 CASES = {
     "scan_price_files": sql.SCANNED_PRICE_FIELDS_SQL,
@@ -60,7 +60,7 @@ CASES = {
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_equals_expected_sql(spark, data_root, tables, name):
-    folder = f"{data_root}/{tables}"
+    folder = tables_dir(data_root, tables)
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duckdb_rows(folder, CASES[name])
     assert df.columns == cols

@@ -20,7 +20,7 @@ from market_breadth.sources import (
     read_tsv,
     split_price_lines,
 )
-from tests.helpers import lines_df, multiset
+from tests.helpers import lines_df, multiset, tables_dir
 
 HEADER = "exchange,stock_symbol,date,stock_price_open,stock_price_high,stock_price_low,stock_price_close,stock_volume,stock_price_adj_close"
 
@@ -54,7 +54,7 @@ def test_cast_modes(spark):
 
 
 def test_generic_steps_compose_to_the_same_answers(spark, data_root):
-    lines = read_price_lines_table(spark, f"{data_root}/odd/price_lines.parquet")
+    lines = read_price_lines_table(spark, f"{tables_dir(data_root, 'odd')}/price_lines.parquet")
     visible = lines.where(~is_hidden_path(F.col("file_name")))
     typed = cast_price_columns(drop_header_rows(split_price_lines(visible))).where(F.col("date").isNotNull())
     rows = select_price_columns(filter_year(typed, 2009))
