@@ -4,9 +4,10 @@ Every ``start_*`` function takes a streaming lines DataFrame (see
 :mod:`market_breadth.streaming.sources`), an output folder and a checkpoint
 folder, and returns the running :class:`StreamingQuery`. Stateful jobs also
 take the state store provider and the number of state partitions (default:
-the session's shuffle partitions), both fixed by the checkpoint's first run. ``trigger`` is passed
-to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "1 minute"}``
-for a service, ``{"availableNow": True}`` to catch up and stop).
+the session's shuffle partitions), both fixed by the checkpoint's first
+run. ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
+``{"processingTime": "1 minute"}`` for a service, ``{"availableNow": True}``
+to catch up and stop).
 """
 
 from __future__ import annotations
