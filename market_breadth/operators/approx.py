@@ -22,7 +22,8 @@ def up_pct_quantiles(
     values, with a rank error of at most ``n / accuracy``.
     """
     est = classes.agg(F.percentile_approx("up_pct", list(qs), accuracy).alias("v"))
-    pairs = est.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("up_pct_q"))).alias("p"))
+    probs = F.array(*[F.lit(float(q)) for q in qs]).alias("q")
+    pairs = est.select(F.explode(F.arrays_zip(probs, F.col("v").alias("up_pct_q"))).alias("p"))
     return pairs.select(F.col("p.q").alias("q"), F.col("p.up_pct_q").alias("up_pct_q"))
 
 
