@@ -11,6 +11,12 @@ with ``--lines-table``, a Parquet table of landed lines, or, with
 ``--rows-table``, a Parquet table of typed price rows (partitioned by year,
 as the ingest job writes it, so only the year's partition is read). A rerun with the
 same saved-count folders resumes from the last committed stage.
+
+    python -m market_breadth stream daily-breadth --landing landing/ \\
+        --output out/breadth --checkpoint out/breadth_checkpoint
+
+catches up with the price files that have landed and stops (schedule it), or
+with ``--every "1 minute"`` keeps running.
 """
 
 from __future__ import annotations
@@ -19,9 +25,19 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from market_breadth import streaming
 from market_breadth.plans import jobs
 from market_breadth.sources import read_price_files, read_price_lines_table, read_price_rows
 
+STREAM_JOBS = {
+    "price-rows": streaming.start_price_rows,
+    "price-rejects": streaming.start_price_rejects,
+    "price-upsert": streaming.start_price_upsert,
+    "symbol-up-counts": streaming.start_symbol_up_counts,
+    "daily-breadth": streaming.start_daily_breadth,
+    "monthly-class-mix": streaming.start_monthly_class_mix,
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="market_breadth", description=__doc__.splitlines()[0])
@@ -39,12 +55,38 @@ def _parser() -> argparse.ArgumentParser:
         else:
             p.add_argument("--daily-counts", required=True)
             p.add_argument("--month-counts", required=True)
+    p = sub.add_parser("stream", help="keep a table or answer current as price files land")
+    p.add_argument("stream_job", choices=sorted(STREAM_JOBS))
+    p.add_argument("--landing", required=True, help="folder where price files land")
+    p.add_argument("--line-records", action="store_true", help="files landing are Parquet line records")
+    p.add_argument("--output", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--every", help="run continuously, one micro-batch per interval (e.g. '1 minute')")
+    p.add_argument("--files-per-trigger", type=int)
+    p.add_argument("--state-partitions", type=int, help="state partitions of a stateful job, fixed at its first run")
     return parser
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch up with what has landed and stop, or with ``--every`` keep running."""
+    if args.line_records:
+        lines = streaming.landed_line_stream(spark, args.landing, args.files_per_trigger)
+    else:
+        lines = streaming.price_file_stream(spark, args.landing, args.files_per_trigger)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    options = {"trigger": trigger}
+    if args.state_partitions and args.stream_job not in ("price-rows", "price-rejects"):
+        options["state_partitions"] = args.state_partitions
+    query = STREAM_JOBS[args.stream_job](lines, args.output, args.checkpoint, **options)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"market-breadth {args.job}").getOrCreate()
+    if args.job == "stream":
+        _stream(spark, args)
+        return
     if args.rows_table:
         lines = read_price_rows(spark, args.prices, args.year)
     elif args.lines_table:
