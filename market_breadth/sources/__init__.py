@@ -9,7 +9,7 @@ from market_breadth.sources.price_lines import (
     read_price_rows,
     scan_price_files,
 )
-from market_breadth.sources.quotes import daily_quote_rejects, ingest_daily_quotes
+from market_breadth.sources.quotes import daily_quote_rejects, ingest_daily_quotes, load_typed_quotes
 from market_breadth.sources.text_tables import cast_price_columns, read_tsv, split_price_lines
 from market_breadth.sources.saved_counts import (
     parse_daily_counts,
@@ -26,6 +26,7 @@ __all__ = [
     "daily_quote_rejects",
     "ingest_daily_quotes",
     "ingest_price_lines",
+    "load_typed_quotes",
     "parse_daily_counts",
     "parse_month_counts",
     "parse_price_lines",

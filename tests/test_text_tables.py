@@ -13,8 +13,11 @@ from market_breadth.functions.text import is_hidden_path
 from market_breadth.operators import drop_header_rows, filter_year, select_price_columns
 from market_breadth.plans.pipelines import monthly_class_mix, symbol_class_totals
 from market_breadth.sinks import write_tsv, write_tuple_text
+from market_breadth.schemas import DAILY_QUOTES
 from market_breadth.sources import (
     cast_price_columns,
+    ingest_daily_quotes,
+    load_typed_quotes,
     ingest_price_lines,
     read_price_lines_table,
     read_tsv,
@@ -100,3 +103,22 @@ def test_read_tsv_fails_on_malformed_lines(spark, scratch_dir, line):
         f.write(line + "\n")
     with pytest.raises(PySparkException, match="malformed line"):
         read_tsv(spark, path, SCHEMA).collect()
+
+
+def test_typed_load_of_raw_lines(spark):
+    # Made-up lines: a header, a junk price, a short line and a hidden file.
+    lines = lines_df(
+        spark,
+        {
+            "quotes/a.csv": [HEADER, "EXB,QQQ,2009-01-02,10,x,9, 11,100,5", "EXB,QQQ", ""],
+            "quotes/.b.csv.inprogress": ["EXB,ZZZ,2009-01-02,1,1,1,1,1,1"],
+        },
+    )
+    typed = load_typed_quotes(lines)
+    assert typed.columns == list(DAILY_QUOTES.fieldNames())
+    got = [tuple(r) for r in typed.collect()]
+    assert ("EXB", "QQQ", "2009-01-02", 10.0, None, 9.0, 11.0, 100.0, 5.0) in got
+    assert ("EXB", "QQQ", None, None, None, None, None, None, None) in got
+    assert len(got) == 3  # the header row stays for the cleaning step
+    cleaned = ingest_daily_quotes(typed)
+    assert [tuple(r)[:4] for r in cleaned.collect()] == [("EXB", "QQQ", datetime.date(2009, 1, 2), 10.0)]
