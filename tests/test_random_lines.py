@@ -22,13 +22,22 @@ DATES = ["2009-01-05", "2009-01-06", "2009-02-02", " 2009-02-03 ", "2008-12-31",
 PRICES = ["10", "11", "10.50", "9.99", "NaN", "x", "", " 12", "1e1", "-", "N/A"]
 FILES = ["drops/a.csv", "drops/b.csv", "drops/.c.csv.inprogress", "saved/_temporary/d.csv"]
 
+CLEAN_DATES = ["2009-01-05", "2009-01-06", "2009-02-02"]
+CLEAN_PRICES = ["10", "11", "10.50", "9.99"]
+
+
+def _mostly(clean, dirty):
+    """Clean values three times in four, so that most generated inputs have rows to classify."""
+    return st.one_of(st.sampled_from(clean), st.sampled_from(clean), st.sampled_from(clean), st.sampled_from(dirty))
+
+
 line_parts = st.tuples(
-    st.sampled_from(FILES),
+    _mostly(FILES[:2], FILES),
     st.sampled_from(SYMBOLS),
-    st.sampled_from(DATES),
-    st.sampled_from(PRICES),
-    st.sampled_from(PRICES),
-    st.integers(min_value=2, max_value=10),
+    _mostly(CLEAN_DATES, DATES),
+    _mostly(CLEAN_PRICES, PRICES),
+    _mostly(CLEAN_PRICES, PRICES),
+    _mostly([9], list(range(2, 11))),
 )
 
 
@@ -103,7 +112,7 @@ def _expected_mix(files):
     ]
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(line_parts, min_size=1, max_size=40))
 def test_answers_match_a_plain_reading_of_the_rules(spark, parts):
     files = collections.defaultdict(list)
