@@ -79,12 +79,13 @@ def matching_pairs(
 
 
 def similar_groups(
-    keys: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]
+    keys: DataFrame, signs: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Group nodes that share a key and are similar: (node, component), for nodes with a confirmed link.
 
-    ``keys`` has (key, node, sign). ``possible`` rules out pairs by their signs, and
-    ``confirm`` takes the other candidate pairs (a, b) and returns those that are similar.
+    ``keys`` has (key, node) and ``signs`` (node, sign), a small summary of each node.
+    ``possible`` rules out pairs by their signs, as they are found; ``confirm`` takes the
+    other candidate pairs (a, b) and returns those that are similar.
 
     Each node is first compared with one other: the smallest node of the keys
     it shares most often. That joins most groups, however large, at one pair
@@ -95,12 +96,14 @@ def similar_groups(
     both unconnected and uncompared, so no link that could join two components
     is missed.
     """
-    low = keys.groupBy("key").agg(F.min(F.struct("node", "sign")).alias("low"), F.max("node").alias("high")).where("low.node <> high")
-    shared = saved(keys.join(low, "key").select("key", "node", "sign", "low").distinct(), "shared_keys")
+    low = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    shared = saved(keys.join(low, "key").select("key", "node", "low").distinct().join(signs, "node"), "shared_keys")
     nearest = (
-        shared.where("node <> low.node").where(possible(F.col("sign"), F.col("low.sign")))
-        .groupBy(F.col("node").alias("a"), F.col("low.node").alias("b")).count()
-        .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+        shared.where("node <> low").groupBy(F.col("node").alias("a"), F.col("low").alias("b"))
+        .agg(F.count("*").alias("keys"), F.first("sign").alias("sign"))
+        .join(signs.select(F.col("node").alias("b"), F.col("sign").alias("other")), "b")
+        .where(possible(F.col("sign"), F.col("other")))
+        .groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b"))
     )
     compared = saved(nearest, "pairs")
     links = saved(confirm(compared), "links")

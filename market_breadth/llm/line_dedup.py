@@ -113,7 +113,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     pairs_of_blocks = [
         F.lit(k) + 16 * (block[x] + (1 << 13) * block[y]) for k, (x, y) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
-    keys = classes.select(F.explode(F.array(*pairs_of_blocks)).alias("key"), "node", F.col("signature").alias("sign"))
+    keys = classes.select(F.explode(F.array(*pairs_of_blocks)).alias("key"), "node")
+    signs = classes.select("node", F.col("signature").alias("sign"))
 
     def close(x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= DISTANCE
@@ -132,7 +133,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         texts = saved(for_each_text(wanted, ["places"], "text", "node long, words string", picked), "line_texts")
         return matching_pairs(pairs, texts, ["words"], str.split, _alike)
 
-    groups = saved(similar_groups(keys, close, alike), "line_groups")
+    groups = saved(similar_groups(keys, signs, close, alike), "line_groups")
     grouped = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # The first line of a group is not always in the class with the smallest number.
     firsts = grouped.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("n").alias("n")).where("n > 1")

@@ -49,19 +49,29 @@ def _donor_order() -> np.ndarray:
     return np.array([random.permutation(BUCKETS) for _ in range(BUCKETS)], np.uint16)
 
 
-def band_keys(codes: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band. An empty bucket first takes the code of the first filled bucket in its donor order,
-    so that short documents collide as often as their similarity says."""
+def filled_registers(codes: np.ndarray) -> np.ndarray:
+    """Empty buckets take the code of the first filled bucket in their donor order, so that documents with few
+    shingles agree in as many codes as their similarity says."""
     filled, empty = np.flatnonzero(codes != EMPTY), np.flatnonzero(codes == EMPTY)
     if len(empty):
         codes = codes.copy()
         codes[empty] = codes[filled[_donor_order()[np.ix_(empty, filled)].argmin(axis=1)]]
+    return codes
+
+
+def band_keys(codes: np.ndarray) -> np.ndarray:
+    """One 64-bit key per band of filled registers."""
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in codes.reshape(BANDS, BAND_WIDTH).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
+def low_bits(codes: np.ndarray) -> np.ndarray:
+    """The last bit of each filled register, in four 64-bit numbers. Of unequal codes half agree in it."""
+    return np.packbits(np.append(codes & 1, np.zeros(-BUCKETS % 64, np.uint16)).astype(np.uint8)).view(np.int64)
+
+
 def estimated_jaccard(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tuple[float, int]:
     """The similarity that two documents' registers suggest, and the number of buckets it rests on.
 
@@ -124,21 +134,29 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [band_keys(np.frombuffer(x, np.uint16)) for x in batch.column(2).to_pylist()]
+            keys = [band_keys(filled_registers(np.frombuffer(x, np.uint16))) for x in batch.column(1).to_pylist()]
             if keys:
-                nodes, sizes = (np.repeat(c.to_numpy(), BANDS) for c in batch.columns[:2])
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (np.concatenate(keys), nodes, sizes))), ["key", "node", "sign"])
+                nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(nodes)], ["key", "node"])
+
+    def summed_up(node: int, n: int, codes: bytes) -> Iterator[tuple]:
+        yield node, [n, *low_bits(filled_registers(np.frombuffer(codes, np.uint16))).tolist()]
 
-    keys = signs.mapInArrow(banded, "key long, node long, sign long")
+    def may_be_near(x: Column, y: Column) -> Column:
+        """Sizes allow the similarity, and no more last bits differ than five standard errors above its mean."""
+        differ = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(2, 5)), F.bit_count(x[1].bitwiseXOR(y[1])))
+        chance = (1 - PERCENT / 100) / 2
+        most = int(BUCKETS * chance + 5 * (BUCKETS * chance * (1 - chance)) ** 0.5)
+        return (100 * F.least(x[0], y[0]) >= PERCENT * F.greatest(x[0], y[0])) & (differ <= most)
 
-    def similar_size(n: Column, m: Column) -> Column:
-        return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
+    keys = signs.select("node", "registers").mapInArrow(banded, "key long, node long")
+    summaries = saved(for_each_text(signs, ["node", "n"], "registers", "node long, sign array<long>", summed_up), "summaries")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = saved(matching_pairs(pairs, signs, ["n", "registers"], lambda *x: x, _may_match), "likely_pairs")
         return matching_pairs(likely, narrow, ["text"], lambda x: shingle_hashes(x and x.encode()), _do_match)
 
-    components = similar_groups(keys, similar_size, confirmed).withColumnRenamed("node", "first")
+    components = similar_groups(keys, summaries, may_be_near, confirmed).withColumnRenamed("node", "first")
     component = F.coalesce("component", "first", "node")
     return classed.join(components, "first", "left").select(
         F.col("node").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"),
