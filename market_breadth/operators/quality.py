@@ -25,7 +25,7 @@ def price_file_audit(parsed_lines: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("header")).alias("header_count"),
-        F.count_if(F.col("blank")).alias("blank_count"),
+        F.count_if(F.col("line") == "").alias("blank_count"),
         F.count_if(row).alias("row_count"),
         F.count_if(reject).alias("reject_count"),
         F.min(F.when(row, F.col("date"))).alias("first_date"),

@@ -140,7 +140,7 @@ SELECT file_name,
        max(arrived_at) AS arrived_at,
        count(*) AS line_count,
        count(*) FILTER (WHERE header) AS header_count,
-       count(*) FILTER (WHERE blank) AS blank_count,
+       count(*) FILTER (WHERE line = '') AS blank_count,
        count(*) FILTER (WHERE NOT hidden AND NOT header AND d IS NOT NULL) AS row_count,
        count(*) FILTER (WHERE NOT hidden AND NOT header AND NOT blank
                           AND (d IS NULL OR v_open IS NULL OR v_close IS NULL)) AS reject_count,

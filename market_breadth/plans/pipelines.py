@@ -89,14 +89,14 @@ def with_month(rows: DataFrame) -> DataFrame:
 def strict_price_rows(lines: DataFrame, year: int) -> DataFrame:
     """Price rows of ``year``, failing the job on any line the compiled jobs could not parse.
 
-    Visible, non-blank, non-header lines must have a real yyyy-MM-dd date, and
+    Visible, non-empty, non-header lines must have a real yyyy-MM-dd date, and
     lines dated in ``year`` a numeric (or NaN) open and close; otherwise the
     action raises and nothing is written. Other columns, extra fields and bad
     prices in other years never fail. The check is a filter ahead of the year
     filter, so it sees every line.
     """
     parsed = parse_price_lines(lines.where(~is_hidden_path(F.col("file_name"))))
-    parsed = parsed.where(~F.col("header") & ~F.col("blank"))
+    parsed = parsed.where(~F.col("header") & (F.col("line") != ""))
     in_year = F.year("date") == F.lit(year)
     bad_price = in_year & (F.col("stock_price_open").isNull() | F.col("stock_price_close").isNull())
     where = F.concat(F.lit(" at "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))

@@ -63,8 +63,9 @@ def ingest_price_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Typed price rows from the raw lines, stored as a Parquet table partitioned by year."""
     rows = _rows(spark, tables, None).select(*INGEST_COLUMNS)
     path = fresh_path(spark, "price_rows")
-    sinks.write_table(rows.withColumn("year", F.year("date")), path, partition_by=["year"])
-    return spark.read.parquet(path).select(*INGEST_COLUMNS)
+    stored = rows.withColumn("year", F.year("date"))
+    sinks.write_table(stored, path, partition_by=["year"])
+    return spark.read.schema(stored.schema).parquet(path).select(*INGEST_COLUMNS)
 
 
 def price_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,15 +243,17 @@ def daily_classes_typed(spark: SparkSession, tables: str) -> DataFrame:
 def symbol_class_totals_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Part 1 over the typed quote load, written as one file in class order."""
     totals = pipelines.symbol_class_totals(_quote_rows(spark, tables))
-    sinks.write_lines(sinks.class_totals_lines(totals), fresh_path(spark, "class_totals_typed"), order_by=["line"])
-    return totals
+    path = fresh_path(spark, "class_totals_typed")
+    sinks.write_lines(sinks.class_totals_lines(totals), path, order_by=["line"])
+    return src.read_tsv(spark, path, totals.schema)
 
 
 def monthly_class_mix_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Part 2 over the typed quote load, written as one file in month order."""
     mix = pipelines.monthly_class_mix(_quote_rows(spark, tables))
-    sinks.write_lines(sinks.month_mix_lines(mix), fresh_path(spark, "month_mix_typed"), order_by=["line"])
-    return mix
+    path = fresh_path(spark, "month_mix_typed")
+    sinks.write_lines(sinks.month_mix_lines(mix), path, order_by=["line"])
+    return src.read_tsv(spark, path, mix.schema)
 
 
 def _both_sources(spark: SparkSession, tables: str) -> DataFrame:

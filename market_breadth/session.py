@@ -44,3 +44,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark or Hadoop job finished writing ``path`` (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small file of UTF-8 text on any file system that Spark reaches."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What :func:`write_text` wrote, or None without such a file."""
+    if not path_exists(spark, path):
+        return None
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()

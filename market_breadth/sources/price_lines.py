@@ -99,10 +99,10 @@ LINE_END = r"\r\n|\n|\r"
 def split_whole_files(files: DataFrame, root: str) -> DataFrame:
     """Lines of whole-file rows (``value`` plus ``_metadata``), numbered from 1 within each file.
 
-    A final line end does not start another line. ``file_name`` is the part
+    A final line end does not start another line, and a byte order mark at the start is not text. ``file_name`` is the part
     of the file's path after the folder path ``root``.
     """
-    content = F.col("value")
+    content = F.regexp_replace("value", "^\ufeff", "")
     parts = F.split(content, LINE_END, -1)
     trailing = F.when(content.rlike(r"(\r\n|\n|\r)$") | (content == F.lit("")), 1).otherwise(0)
     numbered = files.select(
@@ -114,8 +114,14 @@ def split_whole_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def _relative_name(path: Column, root: str) -> Column:
-    at = F.instr(path, root + "/")
-    return F.when(at > 0, F.substring(path, at + F.lit(len(root) + 1), F.lit(1 << 30))).otherwise(path)
+    """The path below ``root``, or the file's own name if ``root`` is the file itself.
+
+    Spark reports paths percent-encoded ('+' stays as it is), while ``root`` is plain text.
+    """
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    at = F.instr(plain, root + "/")
+    below = F.substring(plain, at + F.lit(len(root) + 1), F.lit(1 << 30))
+    return F.when(at > 0, below).otherwise(F.substring_index(plain, "/", -1))
 
 
 def root_path(spark: SparkSession, path: str) -> str:

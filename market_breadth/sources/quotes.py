@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_breadth.functions.parse import parse_iso_date
+from market_breadth.functions.parse import parse_decimal, parse_iso_date
 from market_breadth.functions.text import is_header, is_hidden_path
 from market_breadth.schemas import NUMERIC_FIELDS, PRICE_FIELDS
 from market_breadth.sources.text_tables import split_price_lines
@@ -19,15 +19,14 @@ def load_typed_quotes(lines: DataFrame) -> DataFrame:
     """The typed load of raw price lines: nine declared columns, numbers cast, nothing dropped.
 
     Each non-empty line of a visible file is split at every comma; exchange,
-    symbol and date stay text, and each number is cast to a double the way
-    a typed loader does, so a field that is empty or not a number arrives as
-    null. Header lines and bad dates are kept for :func:`ingest_daily_quotes`
+    symbol and date stay text, and a number field that is empty or neither a
+    decimal number nor NaN arrives as null. Header lines and bad dates are kept for :func:`ingest_daily_quotes`
     and :func:`daily_quote_rejects` to sort out.
     """
     visible = lines.where(~is_hidden_path(F.col("file_name"))).select("file_name", "line_no", "line")
     fields = split_price_lines(visible)
     return fields.select(
-        *PRICE_FIELDS[:3], *[F.col(n).try_cast("double").alias(n) for n in NUMERIC_FIELDS]
+        *PRICE_FIELDS[:3], *[parse_decimal(F.col(n)).alias(n) for n in NUMERIC_FIELDS]
     )
 
 
