@@ -157,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         return matching_pairs(likely, narrow, ["text"], lambda x: shingle_hashes(x and x.encode()), _do_match)
 
     components = similar_groups(keys, summaries, may_be_near, confirmed).withColumnRenamed("node", "first")
-    component = F.coalesce("component", "first", "node")
+    component = F.when(F.col("node").isNotNull(), F.coalesce("component", "first", "node"))
     return classed.join(components, "first", "left").select(
         F.col("node").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(F.col("node") == component, F.lit(True)).alias("kept"),
