@@ -10,7 +10,8 @@ codes' agreement estimates their Jaccard similarity, and the full sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ BANDS, BAND_WIDTH = 50, 5
 BUCKETS = BANDS * BAND_WIDTH
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
+PARITY_BITS = 1024
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -72,6 +74,16 @@ def low_bits(codes: np.ndarray) -> np.ndarray:
     return np.packbits(np.append(codes & 1, np.zeros(-BUCKETS % 64, np.uint16)).astype(np.uint8)).view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of PARITY_BITS places, in 64-bit numbers.
+
+    A place differs between two documents only if a shingle that just one of them has falls on it, so they
+    have at least as many such shingles as places that differ.
+    """
+    places = mixed(shingles ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(PARITY_BITS)
+    return np.packbits((np.bincount(places.astype(np.intp), minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def estimated_jaccard(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tuple[float, int]:
     """The similarity that two documents' registers suggest, and the number of buckets it rests on.
 
@@ -113,14 +125,13 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     def signed(key, body):
         shingles = shingle_hashes(body)
         if len(shingles):
-            yield key, len(shingles), xxhash.xxh3_128_digest(shingles), registers(shingles).tobytes()
+            yield key, len(shingles), xxhash.xxh3_128_digest(shingles), registers(shingles).tobytes(), parities(shingles).tolist()
         else:
-            yield key, 0, None, None
+            yield key, 0, None, None, None
 
     narrow = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text"))
-    signatures = saved(
-        for_each_text(narrow, ["node"], "text", "node long, n long, content binary, registers binary", signed), "signatures"
-    )
+    schema = "node long, n long, content binary, registers binary, parities array<long>"
+    signatures = saved(for_each_text(narrow, ["node"], "text", schema, signed), "signatures")
     # Equal shingle sets are one class, compared through its smallest document alone.
     classes = saved(
         signatures.where("content IS NOT NULL AND node IS NOT NULL").groupBy("content").agg(F.min("node").alias("first")),
@@ -130,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         signatures.select("node", "n", "content").join(classes, "content", "left").select("node", "n", "first"), "classed"
     )
     firsts = classes.select(F.col("first").alias("node")).distinct()
-    signs = signatures.where("content IS NOT NULL").join(firsts, "node", "left_semi").select("node", "n", "registers")
+    signs = signatures.where("content IS NOT NULL").join(firsts, "node", "left_semi").select("node", "n", "registers", "parities")
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,18 +150,24 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
                 nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(nodes)], ["key", "node"])
 
-    def summed_up(node: int, n: int, codes: bytes) -> Iterator[tuple]:
-        yield node, [n, *low_bits(filled_registers(np.frombuffer(codes, np.uint16))).tolist()]
+    def summed_up(node: int, n: int, odd: list[int], codes: bytes) -> Iterator[tuple]:
+        yield node, [n, *low_bits(filled_registers(np.frombuffer(codes, np.uint16))).tolist(), *odd]
+
+    def differing(x: Column, y: Column, first: int, end: int) -> Column:
+        return reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(first, end)))
 
     def may_be_near(x: Column, y: Column) -> Column:
-        """Sizes allow the similarity, and no more last bits differ than five standard errors above its mean."""
-        differ = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(2, 5)), F.bit_count(x[1].bitwiseXOR(y[1])))
+        """Sizes and parities allow the similarity, and no more last bits differ than five standard errors above its mean."""
         chance = (1 - PERCENT / 100) / 2
         most = int(BUCKETS * chance + 5 * (BUCKETS * chance * (1 - chance)) ** 0.5)
-        return (100 * F.least(x[0], y[0]) >= PERCENT * F.greatest(x[0], y[0])) & (differ <= most)
+        return (
+            (100 * F.least(x[0], y[0]) >= PERCENT * F.greatest(x[0], y[0]))
+            & (differing(x, y, 1, 5) <= most)
+            & ((100 + PERCENT) * differing(x, y, 5, 5 + PARITY_BITS // 64) <= (100 - PERCENT) * (x[0] + y[0]))
+        )
 
     keys = signs.select("node", "registers").mapInArrow(banded, "key long, node long")
-    summaries = saved(for_each_text(signs, ["node", "n"], "registers", "node long, sign array<long>", summed_up), "summaries")
+    summaries = saved(for_each_text(signs, ["node", "n", "parities"], "registers", "node long, sign array<long>", summed_up), "summaries")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = saved(matching_pairs(pairs, signs, ["n", "registers"], lambda *x: x, _may_match), "likely_pairs")

@@ -15,7 +15,7 @@ from market_breadth.llm.decontamination import benchmark_overlaps, without_bench
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
 from market_breadth.llm.line_dedup import repeated_lines, without_repeated_lines, word_edits
-from market_breadth.llm.near_dedup import near_duplicate_groups, without_near_duplicates
+from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
 from market_breadth.llm.personal_data import base_spans, passes_luhn, passes_mod_97, personal_data
 from market_breadth.llm.quality_ledger import ablations, apply_policy, passing_documents, quality_ledger
@@ -214,3 +214,13 @@ def test_language_model_learns_order_and_counts_exactly(spark):
         assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 1) and r.train_tokens == total
     held_out = [r for r in rows if r.held_out]
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
+
+
+def test_parities_never_differ_in_more_places_than_the_shingles_do():
+    numbers = np.random.default_rng(3)
+    for size in (1, 40, 700, 9000):
+        a = np.unique(numbers.integers(1, 1 << 63, size, np.uint64))
+        b = np.union1d(a[size // 5 :], numbers.integers(1, 1 << 63, size // 6, np.uint64))
+        differ = sum((x ^ y).bit_count() for x, y in zip(*(parities(s).view(np.uint64).tolist() for s in (a, b))))
+        assert differ <= len(np.setxor1d(a, b))
+        assert size > 700 or differ >= 0.7 * len(np.setxor1d(a, b))
