@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from market_breadth.llm.tables import broadcast_if_small, saved
 from market_breadth.llm.words import record_batches
 
-#: Pairs that one round may compare, for each row of the shared keys.
-PAIRS_PER_ROW = 20
+#: Pairs that the first round compares, for each row of the shared keys. Few are enough to join most of a large group.
+PAIRS_PER_ROW = 1
+#: How many times as many nodes the next round compares with all, at least.
+GROWTH = 30
 #: Members that share one copy of the value they are compared with.
 BLOCK = 500
 
@@ -122,7 +124,7 @@ def similar_groups(
         pairs = split.agg(F.sum("pairs")).first()[0]
         if not pairs:
             return components
-        share = min(1.0, max(8 * share, PAIRS_PER_ROW * size / pairs))
+        share = min(1.0, max(GROWTH * share, PAIRS_PER_ROW * size / pairs))
         rows = saved(labelled.join(split.select("key"), "key"), "split_rows")
         chosen = rows.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20))
         fresh = (
