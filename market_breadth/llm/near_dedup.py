@@ -3,8 +3,9 @@
 A document is the set of its five-word shingles. The set's hashes are dealt into
 buckets, and each bucket keeps a short code of its smallest hash: the count of
 leading zeros and the first bits after them. Equal codes mean, almost always,
-that two documents share that shingle. Bands of several codes propose pairs, the
-codes' agreement estimates their Jaccard similarity, and the full sets decide.
+that two documents share that shingle. Bands of several codes propose pairs, small
+summaries rule out most that are not alike, the codes' agreement estimates the
+Jaccard similarity of the others, and the full sets decide.
 """
 
 from __future__ import annotations
