@@ -2,8 +2,9 @@
 
 Lines are normalised (case, digits, punctuation and spacing), so that most repeats
 become equal. The others are found by SimHash: lines that share most words have
-hashes that differ in few bits. If at most DISTANCE of 64 bits differ, some two of five blocks
-are equal, so lines are joined on pairs of blocks and their edit similarity decides.
+hashes that differ in few bits. If at most three of 64 bits differ, some two of five blocks
+are equal, so lines are joined on pairs of blocks. Lines that share two blocks and differ in at most
+DISTANCE bits are compared, and their edit similarity decides.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from market_breadth.llm.grouping import matching_pairs, similar_groups
 from market_breadth.llm.tables import broadcast_if_small, saved
 from market_breadth.llm.words import for_each_text, word_hashes
 
-DISTANCE = 3
+#: All lines within three bits meet in two blocks, and most of those a little further apart.
+DISTANCE = 8
 #: First bit and width of the five blocks of a hash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced.
@@ -42,9 +44,13 @@ _COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
 
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """For each line (none empty), the 64 bits that more than half of its words' hashes have set."""
-    counters = _COUNTERS[word_hashes([word for line in lines for word in line]).view(np.uint8).reshape(-1, 8)]
-    lengths = np.array([len(line) for line in lines])
+    """For each line (none empty), the 64 bits that more than half of its distinct words' hashes have set.
+
+    Each word votes once, so that a few common words do not make unlike long lines look alike.
+    """
+    distinct = [set(line) for line in lines]
+    counters = _COUNTERS[word_hashes([word for line in distinct for word in line]).view(np.uint8).reshape(-1, 8)]
+    lengths = np.array([len(line) for line in distinct])
     # A counter holds up to 255 words, so longer lines are summed in parts.
     parts = -(-lengths // 255)
     first = np.cumsum(parts) - parts
