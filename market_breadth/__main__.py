@@ -64,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--every", help="run continuously, one micro-batch per interval (e.g. '1 minute')")
     p.add_argument("--files-per-trigger", type=int)
     p.add_argument("--state-partitions", type=int, help="state partitions of a stateful job, fixed at its first run")
+    p = sub.add_parser("compact", help="write a streamed table's current state as one change set, to keep reads short")
+    p.add_argument("--table", required=True, help="output folder of price-upsert or symbol-up-counts")
     return parser
 
 
@@ -75,7 +77,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         lines = streaming.price_file_stream(spark, args.landing, args.files_per_trigger)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     options = {"trigger": trigger}
-    if args.state_partitions and args.stream_job not in ("price-rows", "price-rejects"):
+    if args.state_partitions and args.stream_job not in ("price-rows", "price-rejects", "price-upsert"):
         options["state_partitions"] = args.state_partitions
     query = STREAM_JOBS[args.stream_job](lines, args.output, args.checkpoint, **options)
     query.awaitTermination()
@@ -87,6 +89,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "stream":
         _stream(spark, args)
         return
+    if args.job == "compact":
+        print(streaming.compact_change_sets(spark, args.table))
+        return
     if args.rows_table:
         lines = read_price_rows(spark, args.prices, args.year)
     elif args.lines_table:

@@ -2,6 +2,7 @@
 
 from market_breadth.operators.approx import distinct_symbols_per_month, up_pct_quantiles
 from market_breadth.operators.breadth import (
+    add_daily_counts,
     class_flags,
     class_mix,
     class_totals,
@@ -13,7 +14,9 @@ from market_breadth.operators.breadth import (
     symbol_classes,
     symbol_up_counts,
     up_counts,
+    up_share_by_classes,
 )
+from market_breadth.operators.corrections import price_corrections
 from market_breadth.operators.quality import (
     daily_symbol_coverage,
     price_file_audit,
@@ -24,6 +27,7 @@ from market_breadth.operators.transitions import class_transition_counts
 from market_breadth.operators.upsert import latest_price_rows, merge_price_rows
 
 __all__ = [
+    "add_daily_counts",
     "class_flags",
     "class_mix",
     "class_totals",
@@ -39,6 +43,7 @@ __all__ = [
     "latest_price_rows",
     "merge_price_rows",
     "monthly_class_counts",
+    "price_corrections",
     "price_file_audit",
     "repeated_price_keys",
     "select_price_columns",
@@ -46,4 +51,5 @@ __all__ = [
     "symbol_up_counts",
     "up_counts",
     "up_pct_quantiles",
+    "up_share_by_classes",
 ]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_breadth.functions.bands import DAY_BANDS, SYMBOL_BANDS, Bands, band_flags, band_label, share_pct
@@ -108,3 +108,27 @@ def class_mix(
         *[share_pct(F.col("n_" + x.lower()), F.col("day_count")).alias("pct_" + x.lower()) for x in labels],
         "day_count",
     )
+
+
+def up_share_by_classes(flagged: DataFrame) -> DataFrame:
+    """How often symbols of each class rose on dates of each breadth class.
+
+    Rows are first counted per symbol and date, and the dates' classes joined to those
+    counts. Then each symbol has at most one row per date class, and its own
+    class comes from their sums, so a very frequent symbol is never gathered in one task.
+    """
+    cells = up_counts(flagged, ["stock_symbol", "date"])
+    sums = [F.sum("up_count").alias("up_count"), F.sum("total_count").alias("total_count")]
+    days = classify(cells.groupBy("date").agg(*sums), DAY_BANDS).select("date", F.col("class_label").alias("day_class"))
+    parts = cells.join(days, "date").groupBy("stock_symbol", "day_class").agg(*sums)
+    symbol = Window.partitionBy("stock_symbol")
+    label = band_label(F.sum("up_count").over(symbol), F.sum("total_count").over(symbol), SYMBOL_BANDS)
+    both = parts.withColumn("symbol_class", label).groupBy("symbol_class", "day_class").agg(*sums)
+    up, rows = F.col("up_count"), F.col("total_count")
+    return both.select("symbol_class", "day_class", up, rows.alias("row_count"), share_pct(up, rows).alias("up_pct"))
+
+
+def add_daily_counts(saved: DataFrame, new: DataFrame) -> DataFrame:
+    """Counts per date of two sets of files together; a missing or null up count adds nothing."""
+    both = saved.select("date", "up_count", "total_count").unionByName(new.select("date", "up_count", "total_count"))
+    return both.groupBy("date").agg(F.sum("up_count").alias("up_count"), F.sum("total_count").alias("total_count"))

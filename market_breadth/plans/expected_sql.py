@@ -509,3 +509,40 @@ MONTH_MIX_FROM_SAVED_COUNTS_SQL = _SAVED.format(table="month_count_lines") + """
   FROM committed
 )
 """ + MIX
+
+EXTENDED_DAILY_COUNTS_SQL = PARSED_PRICE_LINES_CTE + _SAVED.format(table="daily_count_lines").replace("WITH", ",", 1) + """
+, counts AS (
+  SELECT CAST(p[1] AS DATE) AS date, CAST(p[2] AS BIGINT) AS up, CAST(p[3] AS BIGINT) AS total FROM committed
+  UNION ALL SELECT date, sum(is_up), count(*) FROM flagged GROUP BY date
+)
+SELECT date, CAST(sum(up) AS BIGINT) AS up_count, CAST(sum(total) AS BIGINT) AS total_count FROM counts GROUP BY date
+"""
+
+PRICE_CORRECTIONS_SQL = PARSED_PRICE_LINES_CTE + """
+, ordered AS (
+  SELECT *, row_number() OVER w AS n, lag(is_up) OVER w AS old_up,
+         lag(stock_price_open) OVER w AS old_open, lag(stock_price_close) OVER w AS old_close
+  FROM flagged
+  WINDOW w AS (PARTITION BY exchange, stock_symbol, date ORDER BY arrived_at, file_name, line_no)
+)
+SELECT file_name, line_no, arrived_at, exchange, stock_symbol, date, old_open, old_close,
+       stock_price_open AS new_open, stock_price_close AS new_close, is_up IS DISTINCT FROM old_up AS up_changed
+FROM ordered
+WHERE n > 1 AND (stock_price_open IS DISTINCT FROM old_open OR stock_price_close IS DISTINCT FROM old_close)
+"""
+
+UP_SHARE_BY_CLASSES_SQL = PARSED_PRICE_LINES_CTE + f"""
+, year_rows AS (SELECT stock_symbol, date, is_up FROM flagged WHERE year(date) = 2009)
+, symbols AS (
+  SELECT stock_symbol, {SYMBOL_CLASS} AS symbol_class
+  FROM (SELECT stock_symbol, sum(is_up) AS up, count(*) AS total FROM year_rows GROUP BY stock_symbol)
+), days AS (
+  SELECT date, {DAY_CLASS} AS day_class
+  FROM (SELECT date, sum(is_up) AS up, count(*) AS total FROM year_rows GROUP BY date)
+), counts AS (
+  SELECT symbol_class, day_class, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total
+  FROM year_rows r JOIN symbols s ON r.stock_symbol IS NOT DISTINCT FROM s.stock_symbol JOIN days d ON r.date = d.date
+  GROUP BY symbol_class, day_class
+)
+SELECT symbol_class, day_class, up AS up_count, total AS row_count, {PCT} AS up_pct FROM counts
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from market_breadth import operators as ops
 from market_breadth import sources as src
+from market_breadth import streaming
 from market_breadth.functions.bands import SYMBOL_BANDS
 from market_breadth.plans import jobs, pipelines
 from market_breadth.plans.pipelines import ROW_COLUMNS
@@ -88,8 +89,15 @@ def daily_quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_price_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per exchange, symbol and date; the latest-arriving file wins."""
-    return ops.latest_price_rows(_rows(spark, tables, None))
+    """The current price table after merging every file: one row per exchange, symbol and date, the latest arrival's."""
+    path = fresh_path(spark, "current_prices")
+    streaming.merge_into_price_table(_rows(spark, tables, None), path)
+    return streaming.read_current_price_rows(spark, path)
+
+
+def price_correction_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Every change that a later-arriving price row made to an earlier one's open or close."""
+    return ops.price_corrections(_rows(spark, tables, None))
 
 
 def price_file_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,9 +139,26 @@ def save_month_counts(spark: SparkSession, tables: str) -> DataFrame:
     return _saved_text(spark, sinks.month_count_lines(counts), "month_counts")
 
 
+def extend_saved_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-date counts of an earlier run plus those of newly delivered price files, saved for the next run.
+
+    The saved counts stay as they are and the sums go to a new folder, so a rerun adds no file twice.
+    """
+    new = ops.daily_up_counts(ops.flag_rows(_rows(spark, tables, None)))
+    counts = ops.add_daily_counts(read_saved_daily_counts(spark, tables), new)
+    saved = _saved_text(spark, sinks.daily_count_lines(counts), "daily_counts")
+    lines = saved.select(F.lit("daily_counts").alias("file_name"), "line")
+    return src.parse_daily_counts(lines, nullable_up=True)
+
+
 # Part 1 and Part 2, step by step
 
 
+def up_share_by_symbol_and_day_class(spark: SparkSession, tables: str) -> DataFrame:
+    """How often symbols of each class rose in 2009 on dates of each breadth class."""
+    return ops.up_share_by_classes(ops.flag_rows(_rows(spark, tables)))
+
+
 def price_up_flags(spark: SparkSession, tables: str) -> DataFrame:
     """Each 2009 price row with its change from open to close and whether it rose."""
     flagged = ops.flag_rows(_rows(spark, tables))

@@ -19,6 +19,7 @@ loses nor double-counts a line:
 
 from market_breadth.streaming.jobs import (
     compact_change_sets,
+    merge_into_price_table,
     read_current_price_rows,
     read_latest_per_key,
     read_latest_snapshot,
@@ -38,6 +39,7 @@ __all__ = [
     "compact_change_sets",
     "landed_line_stream",
     "price_file_stream",
+    "merge_into_price_table",
     "read_current_price_rows",
     "read_latest_per_key",
     "read_latest_snapshot",

@@ -235,38 +235,43 @@ def start_monthly_class_mix(
         return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "monthly_class_mix")
 
 
-def start_price_upsert(
-    lines: DataFrame,
-    changes_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    state_store: str | None = ROCKSDB_PROVIDER,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
+def start_price_upsert(lines: DataFrame, changes_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain one current row per exchange, symbol and date as files land.
 
-    The state store holds the current winner of every key (latest arrival,
-    then greatest file name, then line number). Each micro-batch emits only
-    the keys whose winner changed, and they are appended as that batch's
-    change set; :func:`read_current_price_rows` merges the committed change
-    sets by the same rule, so the table read is the state after the last
-    committed batch.
+    Each micro-batch is reduced to its latest row per key and appended as a
+    change set; :func:`read_current_price_rows` merges the change sets by the
+    same rule. Nothing is kept in a state store, so a batch costs what its own
+    files cost, however large the table is. Run :func:`compact_change_sets` from
+    time to time to keep reads short.
     """
-    winners = latest_price_rows(ingest_price_lines(lines))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{changes_path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        _write_price_changes(batch, changes_path, batch_id)
 
-    with _state_settings(lines.sparkSession, state_store, state_partitions):
-        return (
-            winners.writeStream.queryName("price_upsert")
-            .outputMode("update")
-            .foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+    return (
+        ingest_price_lines(lines)
+        .writeStream.queryName("price_upsert")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def _write_price_changes(rows: DataFrame, path: str, batch: int) -> None:
+    target = f"{path}/batch={batch:012d}/attempt={uuid.uuid4().hex}"
+    latest_price_rows(rows).write.mode("errorifexists").parquet(target)
+
+
+def merge_into_price_table(rows: DataFrame, path: str) -> None:
+    """Merge newly arrived price rows into the current price table at ``path``, made if it is not there.
+
+    Only the new rows are written, as one more change set. Running it again with the
+    same rows, after a stop or by mistake, leaves the same table. One writer at a time;
+    a table that a stream writes is left to the stream, which numbers its own batches.
+    """
+    attempts = _committed_attempts(rows.sparkSession, path)
+    _write_price_changes(rows, path, attempts[-1][0] + 1 if attempts else 0)
 
 
 COMPACTED = "compacted-"
@@ -372,6 +377,8 @@ def read_current_price_rows(spark: SparkSession, changes_path: str) -> DataFrame
 
     Merging is idempotent, so a batch committed twice (a replay) changes
     nothing, and a compacted base (see :func:`compact_change_sets`) stands in
-    for every change set before it.
+    for every change set before it. A single change set already has one row per key.
     """
-    return latest_price_rows(spark.read.parquet(*_live_change_sets(spark, changes_path)))
+    live = _live_change_sets(spark, changes_path)
+    rows = spark.read.parquet(*live)
+    return rows if len(live) == 1 else latest_price_rows(rows)

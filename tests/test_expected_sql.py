@@ -13,6 +13,9 @@ CASES = {
     "ingest_daily_quotes": sql.INGESTED_QUOTE_ROWS_SQL,
     "daily_quote_rejects": sql.DAILY_QUOTE_REJECTS_SQL,
     "upsert_price_rows": sql.LATEST_PRICE_ROWS_SQL,
+    "price_correction_log": sql.PRICE_CORRECTIONS_SQL,
+    "extend_saved_daily_counts": sql.EXTENDED_DAILY_COUNTS_SQL,
+    "up_share_by_symbol_and_day_class": sql.UP_SHARE_BY_CLASSES_SQL,
     "price_file_audit": sql.PRICE_FILE_AUDIT_SQL,
     "read_saved_symbol_counts": sql.SAVED_SYMBOL_COUNTS_SQL,
     "read_saved_daily_counts": sql.SAVED_DAILY_COUNTS_SQL,

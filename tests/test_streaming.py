@@ -85,7 +85,7 @@ def test_breadth_series_follows_late_files(spark, scratch_dir):
 
 
 def test_upsert_keeps_the_latest_delivery(spark, scratch_dir):
-    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_price_upsert(s, o, c, state_store=None))
+    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_price_upsert(s, o, c))
     got = streaming.read_current_price_rows(spark, out)
     bbb = got.where("stock_symbol = 'BBB'").collect()
     assert [(r.stock_price_close, r.file_name) for r in bbb] == [(12.0, "drops/EX/late/200901_a_r1.csv")]
@@ -107,7 +107,7 @@ def test_compaction_keeps_the_current_state(spark, scratch_dir):
 
 
 def test_compaction_of_current_price_rows(spark, scratch_dir):
-    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_price_upsert(s, o, c, state_store=None))
+    out = _run_twice(spark, scratch_dir, lambda s, o, c: streaming.start_price_upsert(s, o, c))
     before = multiset(streaming.read_current_price_rows(spark, out).collect())
     streaming.compact_change_sets(spark, out)
     assert multiset(streaming.read_current_price_rows(spark, out).collect()) == before
