@@ -1,16 +1,18 @@
 """Fuzzy duplicate lines across documents.
 
 Lines are normalised (case, digits, punctuation and spacing), so that most repeats
-become equal. The others are found by SimHash: lines that share most words have
-hashes that differ in few bits. If at most three of 64 bits differ, some two of five blocks
-are equal, so lines are joined on pairs of blocks. Lines that share two blocks and differ in at most
-DISTANCE bits are compared, and their edit similarity decides.
+become equal. The others are found by runs of words. Few edits leave long runs
+untouched, so alike lines share a known number of short runs. Each line leaves out
+one less than that of its most common runs and still meets every line that it is
+like; no pair is missed. Lines that meet are compared by small summaries, and their edit
+similarity decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import xxhash
@@ -19,45 +21,91 @@ from pyspark.sql import functions as F
 
 from market_breadth.llm.grouping import matching_pairs, similar_groups
 from market_breadth.llm.tables import broadcast_if_small, saved
-from market_breadth.llm.words import for_each_text, word_hashes
+from market_breadth.llm.words import for_each_text, mixed, word_hashes
 
-#: All lines within three bits meet in two blocks, and most of those a little further apart.
-DISTANCE = 8
-#: First bit and width of the five blocks of a hash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced.
 PERCENT = 75
 #: Shorter lines, such as headings or brackets, repeat without being copies and always stay.
 LEAST_WORDS = 5
+#: Bits of a line's summary.
+PARITY_BITS = 256
+#: Documents up to which the places of lines are sent to every task.
+BROADCAST_DOCUMENTS = 100_000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
     """The words of each line, with A-Z in lower case, every digit 0 and no ASCII punctuation."""
-    return [line.split() for line in (text or b"").translate(_FOLDED, _PUNCTUATION).split(b"\n")]
+    return [line.split() for line in (text or b"").translate(_LOWER, _PUNCTUATION).split(b"\n")]
 
 
-#: The eight bits of each byte value as eight one-byte counters.
-_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
+def shared_runs(words: int, width: int) -> int:
+    """Runs of ``width`` words that two alike lines share at least, the longer one having ``words`` words.
+
+    Each edit takes at most one word and ends a run, so the words that stay form at most one run more than there are edits.
+    """
+    edits = (100 - PERCENT) * words // 100
+    return words - edits - (edits + 1) * (width - 1)
+
+
+@lru_cache(1 << 16)
+def run_widths(words: int) -> dict[int, int]:
+    """The widths of the runs by which a line of so many words is found, and how many of its most common runs each may leave out."""
+    widths: dict[int, int] = {}
+    # The partner may be longer. The number of shared runs grows from each hundred words to the next.
+    for longer in range(words, min(100 * words // PERCENT, words + 100) + 1):
+        width = -(-PERCENT // (100 - PERCENT))
+        while shared_runs(longer, width) < 1:
+            width -= 1
+        widths[width] = min(widths.get(width, longer), shared_runs(longer, width) - 1)
+    return widths
 
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """For each line (none empty), the 64 bits that more than half of its distinct words' hashes have set.
+def run_keys(lines: list[list[bytes]], hashes: np.ndarray) -> list[np.ndarray]:
+    """For each line (none empty), the hashes of the runs by which it is found; ``hashes`` has those of all words in order.
 
-    Each word votes once, so that a few common words do not make unlike long lines look alike.
+    Runs of few bytes count as common. A run that repeats in a line counts each time, as a run of its own.
     """
-    distinct = [set(line) for line in lines]
-    counters = _COUNTERS[word_hashes([word for line in distinct for word in line]).view(np.uint8).reshape(-1, 8)]
-    lengths = np.array([len(line) for line in distinct])
-    # A counter holds up to 255 words, so longer lines are summed in parts.
-    parts = -(-lengths // 255)
-    first = np.cumsum(parts) - parts
-    within = np.arange(parts.sum()) - np.repeat(first, parts)
-    votes = np.add.reduceat(counters, np.repeat(np.cumsum(lengths) - lengths, parts) + 255 * within, axis=0)
-    votes = np.add.reduceat(votes.view(np.uint8).astype(np.int64), first, axis=0)
-    return np.packbits(2 * votes > lengths[:, None], axis=1).view(np.int64).ravel()
+    sizes = np.fromiter((len(word) for line in lines for word in line), np.uint64, len(hashes))
+    lengths = np.array([len(line) for line in lines])
+    owner = np.repeat(np.arange(len(lines)), lengths)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(hashes))
+    rules = [run_widths(n) for n in lengths.tolist()]
+    owners, keys = [], []
+    for width in sorted({width for rule in rules for width in rule}):
+        skipped = np.array([rule.get(width, -1) for rule in rules])
+        at = np.flatnonzero((left >= width) & (skipped[owner] >= 0))
+        run, size = np.full(len(at), width, np.uint64), np.zeros(len(at), np.uint64)
+        for k in range(width):
+            run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
+            size += sizes[at + k]
+        # The size takes the first bits of the hash, so that one sort puts common runs first.
+        run = np.minimum(size, np.uint64(255)) << np.uint64(56) | run >> np.uint64(8)
+        order = np.argsort(run)
+        order = order[np.argsort(owner[at][order], kind="stable")]
+        run, line = run[order], owner[at][order]
+        place = np.arange(len(run))
+        again = np.append(False, (run[1:] == run[:-1]) & (line[1:] == line[:-1]))[: len(run)]
+        times = place - np.maximum.accumulate(np.where(again, 0, place)) if len(run) else place
+        chosen = place - np.searchsorted(line, line) >= skipped[line]
+        owners.append(line[chosen])
+        keys.append(mixed(run + times.astype(np.uint64))[chosen])
+    owners, keys = np.concatenate(owners), np.concatenate(keys).view(np.int64)
+    order = np.argsort(owners, kind="stable")
+    return np.split(keys[order], np.searchsorted(owners[order], np.arange(1, len(lines))))
+
+
+def parities(lines: list[list[bytes]], hashes: np.ndarray) -> np.ndarray:
+    """For each line, whether an odd number of its words falls on each of PARITY_BITS places, in 64-bit numbers.
+
+    Each inserted or deleted word changes one place, each replaced one at most two.
+    """
+    places = mixed(hashes) % np.uint64(PARITY_BITS)
+    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    counts = np.bincount(owner * PARITY_BITS + places.astype(np.int64), minlength=len(lines) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(lines), -1)
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -101,45 +149,58 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     one document: equal lines at the same place are one line. Other columns are ignored.
     """
 
-    def signed(doc: int, body: bytes | None) -> Iterator[tuple]:
-        lines = [(k, words) for k, words in enumerate(normalised_lines(body)) if len(words) >= LEAST_WORDS]
-        if lines:
-            for (k, words), signature in zip(lines, simhashes([words for _, words in lines]).tolist()):
-                yield doc, k, xxhash.xxh3_128_digest(b" ".join(words)), signature
+    def digested(doc: int, body: bytes | None) -> Iterator[tuple]:
+        for k, words in enumerate(normalised_lines(body)):
+            if len(words) >= LEAST_WORDS:
+                yield doc, k, xxhash.xxh3_128_digest(b" ".join(words)), len(words)
 
     narrow = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
-    lines = saved(for_each_text(narrow, ["doc"], "text", "doc long, line int, content binary, signature long", signed), "lines")
+    lines = saved(for_each_text(narrow, ["doc"], "text", "doc long, line int, content binary, words int", digested), "lines")
     # Equal lines are one class, compared through its first line alone.
     classes = saved(
-        lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("signature").alias("signature"), F.count("*").alias("n"))
-        .select(F.monotonically_increasing_id().alias("node"), "content", "first.*", "signature", "n"),
+        lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.max("words").alias("words"), F.count("*").alias("n"))
+        .select(F.monotonically_increasing_id().alias("node"), "content", "first.*", "words", "n"),
         "line_classes",
     )
-    block = [F.shiftrightunsigned("signature", at).bitwiseAND((1 << width) - 1) for at, width in BLOCKS]
-    pairs_of_blocks = [
-        F.lit(k) + 16 * (block[x] + (1 << 13) * block[y]) for k, (x, y) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
-    keys = classes.select(F.explode(F.array(*pairs_of_blocks)).alias("key"), "node")
-    signs = classes.select("node", F.col("signature").alias("sign"))
+
+    def located(chosen: DataFrame) -> DataFrame:
+        """The texts that hold the first lines of the chosen classes, each with the places of these lines."""
+        places = saved(chosen.groupBy("doc").agg(F.collect_list(F.struct("line", "node")).alias("places")), "line_places")
+        return narrow.join(broadcast_if_small(places, BROADCAST_DOCUMENTS), "doc")
+
+    def picked(places: list[dict], body: bytes | None) -> list[tuple[int, list[bytes]]]:
+        lines = normalised_lines(body)
+        return [(place["node"], lines[place["line"]]) for place in places if place["line"] < len(lines) and lines[place["line"]]]
+
+    def summed_up(places: list[dict], body: bytes | None) -> Iterator[tuple]:
+        if found := picked(places, body):
+            nodes, lines = zip(*found)
+            hashes = word_hashes([word for line in lines for word in line])
+            for node, words, odd, keys in zip(nodes, lines, parities(lines, hashes).tolist(), run_keys(lines, hashes)):
+                yield node, [len(words), *odd], keys.tolist()
+
+    runs = saved(
+        for_each_text(located(classes), ["places"], "text", "node long, sign array<long>, keys array<long>", summed_up),
+        "line_runs",
+    )
 
     def close(x: Column, y: Column) -> Column:
-        return F.bit_count(x.bitwiseXOR(y)) <= DISTANCE
+        """Lengths and parities allow the similarity."""
+        differing = reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(1, 1 + PARITY_BITS // 64)))
+        return 100 * (differing + F.abs(x[0] - y[0])) <= 2 * (100 - PERCENT) * F.greatest(x[0], y[0])
 
     def alike(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        places = classes.join(nodes, "node").groupBy("doc").agg(F.collect_list(F.struct("line", "node")).alias("places"))
 
-        def picked(places: list[dict], body: bytes | None) -> Iterator[tuple]:
-            lines = normalised_lines(body)
-            for place in places:
-                if place["line"] < len(lines):
-                    yield place["node"], b" ".join(lines[place["line"]]).decode("utf-8", "replace")
+        def spelled(places: list[dict], body: bytes | None) -> Iterator[tuple]:
+            for node, words in picked(places, body):
+                yield node, b" ".join(words).decode("utf-8", "replace")
 
-        wanted = narrow.join(broadcast_if_small(saved(places, "line_places")), "doc")
-        texts = saved(for_each_text(wanted, ["places"], "text", "node long, words string", picked), "line_texts")
+        texts = saved(for_each_text(located(classes.join(nodes, "node")), ["places"], "text", "node long, words string", spelled), "line_texts")
         return matching_pairs(pairs, texts, ["words"], str.split, _alike)
 
-    groups = saved(similar_groups(keys, signs, close, alike), "line_groups")
+    keys = runs.select(F.explode("keys").alias("key"), "node")
+    groups = saved(similar_groups(keys, runs.select("node", "sign"), close, alike), "line_groups")
     grouped = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # The first line of a group is not always in the class with the smallest number.
     firsts = grouped.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("n").alias("n")).where("n > 1")

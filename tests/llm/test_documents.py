@@ -107,11 +107,31 @@ def test_lines_stay_once(spark):
     rows = [(1, f"short\n{line}", 9), (2, f"short\n{line.upper()}!", 9), (3, f"own line of five words\n{changed}", 9), (4, None, None), (5, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     found = {tuple(r) for r in repeated_lines(docs).collect()}
-    assert (2, 1, 1, 1) in found and found <= {(2, 1, 1, 1), (3, 1, 1, 1)}
+    assert found == {(2, 1, 1, 1), (3, 1, 1, 1)}
     left = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_lines(docs).collect()}
     assert left[1] == (rows[0][1], 9) and left[2] == ("short", 5) and left[4] == (None, None) and left[5] == ("", 0)
 
 
+def test_line_groups_equal_all_pairs(spark):
+    random.seed(11)
+    word = lambda: "".join(random.choices("abcdefgh", k=random.choice([1, 2, 5])))
+    lines = []
+    for n in [*range(5, 41), 80, 200]:
+        lines.append([word() for _ in range(n)])
+        for changes in (1, n // 10, n // 4, n // 4, n // 4 + 1):
+            line = list(lines[-1] if changes == 1 else lines[-1 - random.randrange(2)])
+            for k in random.sample(range(len(line)), changes):
+                line[k] = word()
+            if changes % 3 == 2:
+                line.insert(random.randrange(len(line)), line.pop())
+            lines.append(line)
+    random.shuffle(lines)
+    alike = lambda a, b: 4 * word_edits(a, b) <= max(len(a), len(b))
+    roots = _roots(len(lines), [(a, b) for a in range(len(lines)) for b in range(a) if alike(lines[a], lines[b])])
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_lines(docs).collect()} == {(k, root) for k, root in enumerate(roots) if k != root}
+
+
 def test_word_edits_equal_the_edit_table():
     random.seed(5)
     for _ in range(300):
