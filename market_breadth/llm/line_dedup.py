@@ -1,6 +1,6 @@
 """Fuzzy duplicate lines across documents.
 
-Lines are normalised (case, digits, punctuation and spacing), so that most repeats
+Lines are normalised (case, punctuation and spacing), so that most repeats
 become equal. The others are found by runs of words. Few edits leave long runs
 untouched, so alike lines share a known number of short runs. Each line leaves out
 one less than that of its most common runs and still meets every line that it is
@@ -33,11 +33,11 @@ PARITY_BITS = 256
 BROADCAST_DOCUMENTS = 100_000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
-    """The words of each line, with A-Z in lower case, every digit 0 and no ASCII punctuation."""
+    """The words of each line, with A-Z in lower case and no ASCII punctuation."""
     return [line.split() for line in (text or b"").translate(_LOWER, _PUNCTUATION).split(b"\n")]
 
 

@@ -132,6 +132,11 @@ def test_line_groups_equal_all_pairs(spark):
     assert {(r.doc_id, r.first_doc_id) for r in repeated_lines(docs).collect()} == {(k, root) for k, root in enumerate(roots) if k != root}
 
 
+def test_lines_with_other_numbers_are_other_lines(spark):
+    docs = spark.createDataFrame([(1, "12 34 56 78 90\n98 76 54 32 10\n12, 34, 56, 78, 90")], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 2, 1, 0)]
+
+
 def test_word_edits_equal_the_edit_table():
     random.seed(5)
     for _ in range(300):
