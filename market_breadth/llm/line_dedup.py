@@ -25,8 +25,10 @@ from market_breadth.llm.words import for_each_text, mixed, word_hashes
 
 #: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced.
 PERCENT = 75
-#: Shorter lines, such as headings or brackets, repeat without being copies and always stay.
+#: Shorter lines are alike only if they are equal.
 LEAST_WORDS = 5
+#: Lines with fewer letters and digits, such as short headings or brackets, stay in a text however often they repeat.
+LEAST_CHARS = 10
 #: Bits of a line's summary.
 PARITY_BITS = 256
 #: Documents up to which the places of lines are sent to every task.
@@ -37,8 +39,10 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
-    """The words of each line, with A-Z in lower case and no ASCII punctuation."""
-    return [line.split() for line in (text or b"").translate(_LOWER, _PUNCTUATION).split(b"\n")]
+    """The words of each line, with A-Z in lower case and no ASCII punctuation; a line of punctuation alone keeps it."""
+    text = text or b""
+    lines = [line.split() for line in text.translate(_LOWER, _PUNCTUATION).split(b"\n")]
+    return [words or line.split() for words, line in zip(lines, text.split(b"\n"))]
 
 
 def shared_runs(words: int, width: int) -> int:
@@ -139,19 +143,23 @@ def _alike(a: list[str], b: list[str]) -> bool:
     return 100 * word_edits(a, b) <= (100 - PERCENT) * max(len(a), len(b))
 
 
-def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_chars: int = 0) -> DataFrame:
     """One row per line that repeats an earlier one: id, line_no (from 0), and first_id and first_line_no of the one that stays.
 
     Of each connected group of alike lines the first stays, in order of id and line number.
-    Lines of fewer than LEAST_WORDS words belong to no group.
+    Lines of fewer than LEAST_WORDS words are alike only if they are equal. Lines with fewer than ``least_chars``
+    characters besides ASCII punctuation and white space belong to no group.
 
-    Null and empty texts have no such lines. Rows without an id are ignored. Rows that repeat an id count as
+    Null and empty texts and lines of white space have no repeats. Rows without an id are ignored. Rows that repeat an id count as
     one document: equal lines at the same place are one line. Other columns are ignored.
     """
 
+    def counted(words: list[bytes]) -> bool:
+        return not least_chars or len(b"".join(words).translate(None, _PUNCTUATION).decode("utf-8", "replace")) >= least_chars
+
     def digested(doc: int, body: bytes | None) -> Iterator[tuple]:
         for k, words in enumerate(normalised_lines(body)):
-            if len(words) >= LEAST_WORDS:
+            if words and counted(words):
                 yield doc, k, xxhash.xxh3_128_digest(b" ".join(words)), len(words)
 
     narrow = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -180,7 +188,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                 yield node, [len(words), *odd], keys.tolist()
 
     runs = saved(
-        for_each_text(located(classes), ["places"], "text", "node long, sign array<long>, keys array<long>", summed_up),
+        for_each_text(located(classes.where(F.col("words") >= LEAST_WORDS)), ["places"], "text", "node long, sign array<long>, keys array<long>", summed_up),
         "line_runs",
     )
 
@@ -216,10 +224,10 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep_empty: bool = False) -> DataFrame:
     """``docs`` with each group of alike lines kept once, all columns in place; n_chars, if there, is the new length.
 
-    A document that loses every line with a word goes, unless ``keep_empty``. Documents that lose no line are unchanged.
+    Lines with fewer than LEAST_CHARS letters and digits always stay. A document that loses every line with a word goes, unless ``keep_empty``. Documents that lose no line are unchanged.
     """
     lost = saved(
-        repeated_lines(docs, id, text).groupBy(F.col(id).alias("_lossy")).agg(F.collect_set("line_no").alias("_lost")), "lost_lines"
+        repeated_lines(docs, id, text, LEAST_CHARS).groupBy(F.col(id).alias("_lossy")).agg(F.collect_set("line_no").alias("_lost")), "lost_lines"
     )
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains("_lost", k)), "\n")
     joined = docs.join(lost, F.col(id) == F.col("_lossy"), "left").withColumn(text, F.when(F.col("_lost").isNull(), F.col(text)).otherwise(kept))

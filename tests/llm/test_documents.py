@@ -107,7 +107,7 @@ def test_lines_stay_once(spark):
     rows = [(1, f"short\n{line}", 9), (2, f"short\n{line.upper()}!", 9), (3, f"own line of five words\n{changed}", 9), (4, None, None), (5, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     found = {tuple(r) for r in repeated_lines(docs).collect()}
-    assert found == {(2, 1, 1, 1), (3, 1, 1, 1)}
+    assert found == {(2, 0, 1, 0), (2, 1, 1, 1), (3, 1, 1, 1)}
     left = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_lines(docs).collect()}
     assert left[1] == (rows[0][1], 9) and left[2] == ("short", 5) and left[4] == (None, None) and left[5] == ("", 0)
 
@@ -137,6 +137,13 @@ def test_lines_with_other_numbers_are_other_lines(spark):
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 2, 1, 0)]
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    text = "Share this article\n这是一个没有空格的重复句子\n}\nIntro\n \n"
+    docs = spark.createDataFrame([(1, text), (2, text + "more")], "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, k, 1, k) for k in range(4)}
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: text, 2: "}\nIntro\n \nmore"}
+
+
 def test_word_edits_equal_the_edit_table():
     random.seed(5)
     for _ in range(300):
