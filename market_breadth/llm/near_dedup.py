@@ -158,12 +158,15 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         return reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(first, end)))
 
     def may_be_near(x: Column, y: Column) -> Column:
-        """Sizes and parities allow the similarity, and no more last bits differ than five standard errors above its mean."""
+        """Sizes and parities allow the similarity, and no more last bits differ than five standard errors above its mean.
+
+        Documents with fewer shingles than registers repeat their codes, so their last bits vary more and do not count.
+        """
         chance = (1 - PERCENT / 100) / 2
         most = int(BUCKETS * chance + 5 * (BUCKETS * chance * (1 - chance)) ** 0.5)
         return (
             (100 * F.least(x[0], y[0]) >= PERCENT * F.greatest(x[0], y[0]))
-            & (differing(x, y, 1, 5) <= most)
+            & ((F.least(x[0], y[0]) < BUCKETS) | (differing(x, y, 1, 5) <= most))
             & ((100 + PERCENT) * differing(x, y, 5, 5 + PARITY_BITS // 64) <= (100 - PERCENT) * (x[0] + y[0]))
         )
 

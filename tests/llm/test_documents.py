@@ -84,6 +84,13 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     assert {r.doc_id for r in left.collect()} == set(roots) | {None}
 
 
+def test_short_documents_find_their_near_duplicates(spark):
+    words = [[f"w{k}x{j}" for j in range(8)] for k in range(150)]
+    rows = [(2 * k + longer, " ".join(line[: 7 + longer])) for k, line in enumerate(words) for longer in (0, 1)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_ledger_measures_like_plain_python(docs, texts):
     ledger = quality_ledger(docs)
     for r in ledger.where("doc_id IS NOT NULL").collect():
