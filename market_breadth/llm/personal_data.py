@@ -26,10 +26,23 @@ _EMAIL, _EMAIL_NEXT = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL_PART), re.com
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_HEAD = re.compile(r"\b[A-Z]{2}[0-9]{2}")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
+#: Characters of an account number, by the countries that use this length.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows country and check digits: groups of four and a rest, with or without spaces.
+_IBAN_REST = {
+    country: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "") + r"\b")
+    for size, countries in _IBAN_COUNTRIES.items() for country in countries.split()
+}
+
 #: Words near a span that make it more or less likely to be what it looks like.
 _FOR = {
     "iban": re.compile(r"(?i)\b(?:iban|bank|account|konto|compte|cuenta|transfer)\b"),
@@ -82,15 +95,24 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length that pass their check."""
+    done = 0
+    for head in _IBAN_HEAD.finditer(text):
+        rest = _IBAN_REST.get(head[0][:2])
+        if head.start() >= done and rest and (found := rest.match(text, head.end())):
+            if passes_mod_97((head[0] + found[0]).replace(" ", "")):
+                done = found.end()
+                yield head.start(), done
+
+
 def added_spans(text: str) -> list[Span]:
     """Account numbers confirmed by their check digits, and national ids that nearby words support."""
     found = []
-    for kind, pattern, score in (("iban", _IBAN, 0.4), ("national_id", _NATIONAL_ID, 0.3)):
-        for match in pattern.finditer(text):
-            start, end = match.span()
+    for kind, places, score in (("iban", _accounts(text), 0.8), ("national_id", (m.span() for m in _NATIONAL_ID.finditer(text)), 0.3)):
+        for start, end in places:
             near = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
             total = score + 0.3 * bool(_FOR[kind].search(near)) - 0.2 * bool(_AGAINST.search(near))
-            total += 0.4 * (kind == "iban" and passes_mod_97(match[0].replace(" ", "")))
             if total >= LEAST_SCORE:
                 found.append(Span(kind, start, end, round(total, 2)))
     return found

@@ -17,7 +17,7 @@ from market_breadth.llm.license_scan import license_notices
 from market_breadth.llm.line_dedup import repeated_lines, without_repeated_lines, word_edits
 from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
-from market_breadth.llm.personal_data import base_spans, passes_luhn, passes_mod_97, personal_data
+from market_breadth.llm.personal_data import added_spans, base_spans, passes_luhn, passes_mod_97, personal_data
 from market_breadth.llm.quality_ledger import ablations, apply_policy, passing_documents, quality_ledger
 
 SCHEMA = "doc_id long, text string, n string, component long"
@@ -224,6 +224,15 @@ def test_personal_data_equals_the_plain_patterns(spark):
     assert passes_luhn("4111111111111111") and not passes_mod_97("DE88370400440532013000")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up texts around published sample numbers.
+    for text, number in [
+        ("BE68 5390 0754 7034 BIC GEBABEBB", "BE68 5390 0754 7034"), ("bank: AT611904300234573201 OK", "AT611904300234573201"),
+        ("IBAN NO93 8601 1117 947 NOK", "NO93 8601 1117 947"), ("bank account BE69 5390 0754 7034", None), ("bank ZZ68 5390 0754 7034", None),
+    ]:
+        assert [text[s.start : s.end] for s in added_spans(text)] == [number] * bool(number)
+
+
 def test_license_notices_need_the_exact_wording(spark):
     texts = ["Text. Licensed under the Apache License, Version 2.0. More.", "Licensed under the Apache License, Version 3.0.", "Driving licence lost.", None, "",
              "a\nReleased under the MIT License.\nb"]
