@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from math import log10
@@ -14,6 +15,7 @@ import pytest
 from market_breadth.llm.decontamination import benchmark_overlaps, without_benchmark_passages
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
+from market_breadth.llm.license_wordings import WORDINGS
 from market_breadth.llm.line_dedup import repeated_lines, without_repeated_lines, word_edits
 from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
@@ -241,6 +243,17 @@ def test_license_notices_need_the_exact_wording(spark):
         (0, "Apache-2.0", "Licensed under the Apache License, Version 2.0."), (5, "MIT", "Released under the MIT License.")}
 
 
+def test_licence_headers_and_texts_are_found_in_comments_and_over_lines(spark):
+    wrapped = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(text, 70, break_on_hyphens=False))
+    texts = [f"int x;\n{wrapped(text, mark)}\n\nint main() {{}}" for _, text in WORDINGS for mark in ("", " * ", "# ")]
+    names = [name for name, _ in WORDINGS for _ in range(3)]
+    texts += ["/* Released under\n * the MIT License. */", wrapped(WORDINGS[1][1].replace("version 2", "version 7"), "// ")]
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == list(enumerate([*names, "MIT"]))
+    assert all(not r.missing_words and not r.added_words and r.saved > 0.3 for r in rows)
+    assert all(texts[r.doc_id][: r.start].strip(" *#\n") == "int x;" for r in rows if r.doc_id < len(names))
+
+
 def test_language_model_learns_order_and_counts_exactly(spark):
     random.seed(2)
     follow = {w: random.sample("abcdefghij", 2) for w in "abcdefghij"}
