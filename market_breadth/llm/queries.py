@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from market_breadth.llm.decontamination import benchmark_overlaps
 from market_breadth.llm.gated_lm import document_log_likelihoods
@@ -18,6 +19,7 @@ from market_breadth.llm.packing import byte_tokenizer, packed_pieces
 from market_breadth.llm.personal_data import personal_data
 from market_breadth.llm.perspectives import rotated_dialogues
 from market_breadth.llm.quality_ledger import apply_policy, quality_ledger
+from market_breadth.llm.top_products import top_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, in steps of 1/256, the five others with the largest inner products."""
+    finite = lambda x: F.abs(x) < float("inf")  # not so for NaN, which counts as the largest number
+    steps = F.transform("embedding", lambda x: F.when(finite(x), F.floor(256 * x.cast("double"))))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
+    return top_products(vectors, F.col("id") % 50 == 0)
