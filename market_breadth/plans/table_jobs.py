@@ -49,7 +49,7 @@ def _quote_rows(spark: SparkSession, tables: str, year: int | None = YEAR) -> Da
 def _saved_text(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     sinks.write_lines(lines, path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 # Loading and cleaning
@@ -148,7 +148,7 @@ def extend_saved_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     counts = ops.add_daily_counts(read_saved_daily_counts(spark, tables), new)
     saved = _saved_text(spark, sinks.daily_count_lines(counts), "daily_counts")
     lines = saved.select(F.lit("daily_counts").alias("file_name"), "line")
-    return src.parse_daily_counts(lines, nullable_up=True)
+    return src.parse_daily_counts(lines)
 
 
 # Part 1 and Part 2, step by step
@@ -243,7 +243,7 @@ def class_totals_text(spark: SparkSession, tables: str) -> DataFrame:
     path = fresh_path(spark, "class_totals")
     totals = pipelines.symbol_class_totals(_rows(spark, tables))
     sinks.write_lines(sinks.class_totals_lines(totals), path, order_by=["line"])
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def month_mix_tuple_text(spark: SparkSession, tables: str) -> DataFrame:

@@ -66,25 +66,26 @@ def read_price_files(spark: SparkSession, path: str, whole_files: bool = True) -
     if whole_files:
         return split_whole_files(reader.text(path, wholetext=True), root)
     raw = reader.text(path).select(
-        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_path").alias("address"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file_name", "block_start").agg(
+    splits = raw.groupBy("address", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n_lines")
     )
-    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
+    earlier = Window.partitionBy("address").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = splits.select(
-        "file_name",
+        "address",
+        _relative_name(F.col("address"), root).alias("file_name"),
         "block_start",
         "first_id",
         F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
     )
-    return raw.join(offsets, ["file_name", "block_start"]).select(
+    return raw.join(offsets, ["address", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
@@ -116,12 +117,12 @@ def split_whole_files(files: DataFrame, root: str) -> DataFrame:
 def _relative_name(path: Column, root: str) -> Column:
     """The path below ``root``, or the file's own name if ``root`` is the file itself.
 
-    Spark reports paths percent-encoded ('+' stays as it is), while ``root`` is plain text.
+    Spark reports whole addresses, percent-encoded ('+' stays as it is), while ``root`` is a plain path:
+    the scheme and the host or bucket come off first, whatever their names are.
     """
-    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    at = F.instr(plain, root + "/")
-    below = F.substring(plain, at + F.lit(len(root) + 1), F.lit(1 << 30))
-    return F.when(at > 0, below).otherwise(F.substring_index(plain, "/", -1))
+    plain = F.url_decode(F.replace(F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    below = F.substring(plain, F.lit(len(root) + 2), F.lit(1 << 30))
+    return F.when(plain.startswith(root + "/"), below).otherwise(F.substring_index(plain, "/", -1))
 
 
 def root_path(spark: SparkSession, path: str) -> str:

@@ -81,7 +81,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     is null; any other field that does not read as its column's type (decimal
     integers, decimal numbers or NaN, yyyy-MM-dd dates) fails the job.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
     parts = split_fields(F.col("line"), "\t")
     typed, ok = [], F.size(parts) == F.lit(len(schema.fields))
     for i, f in enumerate(schema.fields):

@@ -4,9 +4,11 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from market_breadth.plans import jobs
 from market_breadth.sources import ingest_price_lines, read_price_files
+from market_breadth.sources.price_lines import split_whole_files
 from market_breadth.streaming import price_file_stream
 
 LINES = "exchange,stock_symbol,date,a,b,c,d,e,f\nX,AA,2009-01-02,1,2,1,2,5,2\nX,A\tB,2009-01-05,2,2,1,1,5,1\n"
@@ -30,6 +32,35 @@ def test_names_of_parent_folders_never_matter(spark, scratch_dir, name):
         assert [(r.file_name, r.stock_symbol) for r in rows] == [(file_name, "AA"), (file_name, "A\tB")]
 
 
+@pytest.mark.parametrize(
+    "address,root,name",
+    [
+        ("hdfs://prices/prices/2009/a.csv", "/prices", "2009/a.csv"),
+        ("hdfs://prices:8020/prices/prices/a.csv", "/prices", "prices/a.csv"),
+        ("s3a://bucket/2009/a.csv", "", "2009/a.csv"),
+        ("s3a://bucket/a%20b+c%2520.csv", "", "a b+c%20.csv"),
+        ("file:/data/prices/a.csv", "/data/prices", "a.csv"),
+        ("file:///data/prices/a.csv", "/data/prices/a.csv", "a.csv"),
+        ("file:///data/old/data/prices/a.csv", "/data", "old/data/prices/a.csv"),
+    ],
+)
+def test_names_are_right_on_any_storage(spark, address, root, name):
+    file = spark.sql("SELECT :address AS path", {"address": address})
+    metadata = F.struct(F.col("path").alias("file_path"), F.current_timestamp().alias("file_modification_time"))
+    files = file.select(F.lit("one\ntwo").alias("value"), metadata.alias("_metadata"))
+    assert [r.file_name for r in split_whole_files(files, root).collect()] == [name, name]
+
+
+def test_a_corrected_file_is_no_longer_what_a_stage_was_made_from(spark, scratch_dir):
+    path = _folder(scratch_dir, "a [1]")
+    run = lambda: jobs.run_symbol_class_totals(spark, read_price_files(spark, f"{scratch_dir}/a ?1?"), f"{scratch_dir}/c", f"{scratch_dir}/r")
+    assert run().collect() == run().collect()
+    with open(f"{path}/p.csv", "a") as f:
+        f.write("X,BB,2009-01-05,1,2,1,2,5,2\n")
+    with pytest.raises(ValueError, match="was made from"):
+        run()
+
+
 @pytest.mark.parametrize("name", ["_x", ".x"])
 def test_jobs_resume_from_counts_below_hidden_folders(spark, scratch_dir, name):
     lines = read_price_files(spark, _folder(scratch_dir, name))
