@@ -34,6 +34,7 @@ STREAM_JOBS = {
     "price-rejects": streaming.start_price_rejects,
     "price-upsert": streaming.start_price_upsert,
     "symbol-up-counts": streaming.start_symbol_up_counts,
+    "class-change-alerts": streaming.start_class_change_alerts,
     "daily-breadth": streaming.start_daily_breadth,
     "monthly-class-mix": streaming.start_monthly_class_mix,
 }

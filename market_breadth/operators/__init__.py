@@ -17,6 +17,14 @@ from market_breadth.operators.breadth import (
     up_share_by_classes,
 )
 from market_breadth.operators.corrections import price_corrections
+from market_breadth.operators.histories import (
+    advance_decline_line,
+    longest_up_streaks,
+    missing_price_days,
+    price_versions,
+    prices_known_at,
+    yearly_highs_and_lows,
+)
 from market_breadth.operators.quality import (
     daily_symbol_coverage,
     price_file_audit,
@@ -28,6 +36,7 @@ from market_breadth.operators.upsert import latest_price_rows, merge_price_rows
 
 __all__ = [
     "add_daily_counts",
+    "advance_decline_line",
     "class_flags",
     "class_mix",
     "class_totals",
@@ -41,10 +50,14 @@ __all__ = [
     "filter_year",
     "flag_rows",
     "latest_price_rows",
+    "longest_up_streaks",
     "merge_price_rows",
+    "missing_price_days",
     "monthly_class_counts",
     "price_corrections",
     "price_file_audit",
+    "price_versions",
+    "prices_known_at",
     "repeated_price_keys",
     "select_price_columns",
     "symbol_classes",
@@ -52,4 +65,5 @@ __all__ = [
     "up_counts",
     "up_pct_quantiles",
     "up_share_by_classes",
+    "yearly_highs_and_lows",
 ]

@@ -134,6 +134,76 @@ SELECT exchange, stock_symbol, date, stock_price_open, stock_price_high, stock_p
 FROM ranked WHERE rn = 1
 """
 
+_CURRENT_PRICES_CTE = LATEST_PRICE_ROWS_SQL.replace("SELECT exchange, stock_symbol, date, stock_price_open", ", current_prices AS (SELECT exchange, stock_symbol, date, stock_price_open") + ")"
+
+PRICE_VERSIONS_SQL = PARSED_PRICE_LINES_CTE + """
+, arrivals AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange, stock_symbol, date, arrived_at ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM price_rows
+)
+SELECT exchange, stock_symbol, date, arrived_at AS known_from,
+       lead(arrived_at) OVER (PARTITION BY exchange, stock_symbol, date ORDER BY arrived_at) AS known_until,
+       stock_price_open, stock_price_high, stock_price_low, stock_price_close, stock_volume, stock_price_adj_close, file_name, line_no
+FROM arrivals WHERE rn = 1
+"""
+
+LONGEST_UP_STREAKS_SQL = _CURRENT_PRICES_CTE + """
+, numbered AS (
+  SELECT exchange, stock_symbol, date, coalesce(stock_price_close - stock_price_open > 0 AND NOT isnan(stock_price_close - stock_price_open), false) AS up,
+         row_number() OVER (PARTITION BY exchange, stock_symbol ORDER BY date) AS place
+  FROM current_prices
+), runs AS (
+  SELECT exchange, stock_symbol, count(*) AS days, min(date) AS first_date, max(date) AS last_date
+  FROM (SELECT *, place - row_number() OVER (PARTITION BY exchange, stock_symbol ORDER BY date) AS run FROM numbered WHERE up)
+  GROUP BY exchange, stock_symbol, run
+), ranked_runs AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange, stock_symbol ORDER BY days DESC, first_date) AS place FROM runs
+)
+SELECT s.exchange, s.stock_symbol, coalesce(r.days, 0) AS up_days, r.first_date, r.last_date
+FROM (SELECT DISTINCT exchange, stock_symbol FROM current_prices) s LEFT JOIN ranked_runs r
+  ON r.exchange IS NOT DISTINCT FROM s.exchange AND r.stock_symbol IS NOT DISTINCT FROM s.stock_symbol AND r.place = 1
+"""
+
+_CLOSES_CTE = _CURRENT_PRICES_CTE + """
+, closes AS (
+  SELECT exchange, stock_symbol, date, stock_price_adj_close AS price FROM current_prices
+  WHERE stock_price_adj_close IS NOT NULL AND NOT isnan(stock_price_adj_close)
+)
+"""
+
+YEARLY_HIGHS_AND_LOWS_SQL = _CLOSES_CTE + """
+, compared AS (
+  SELECT date, price, max(price) OVER past_year AS high, min(price) OVER past_year AS low FROM closes
+  WINDOW past_year AS (PARTITION BY exchange, stock_symbol ORDER BY date RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)
+)
+SELECT date, count(*) FILTER (WHERE price > high) AS new_highs, count(*) FILTER (WHERE price < low) AS new_lows, count(high) AS symbol_count
+FROM compared GROUP BY date
+"""
+
+ADVANCE_DECLINE_LINE_SQL = _CLOSES_CTE + """
+, moves AS (
+  SELECT date, sign(price - lag(price) OVER (PARTITION BY exchange, stock_symbol ORDER BY date)) AS move FROM closes
+), days AS (
+  SELECT date, count(*) FILTER (WHERE move = 1) AS advances, count(*) FILTER (WHERE move = -1) AS declines,
+         count(*) FILTER (WHERE move = 0) AS unchanged
+  FROM moves GROUP BY date
+)
+SELECT *, CAST(sum(advances - declines) OVER (ORDER BY date) AS BIGINT) AS ad_line FROM days
+"""
+
+MISSING_PRICE_DAYS_SQL = PARSED_PRICE_LINES_CTE + """
+, held AS (SELECT DISTINCT exchange, stock_symbol, date FROM price_rows WHERE exchange IS NOT NULL AND stock_symbol IS NOT NULL)
+, trading AS (SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS number FROM (SELECT DISTINCT exchange, date FROM held))
+, spans AS (SELECT exchange, stock_symbol, min(date) AS first_date, max(date) AS last_date FROM held GROUP BY exchange, stock_symbol)
+, missed AS (
+  SELECT s.exchange, s.stock_symbol, t.date, t.number - row_number() OVER (PARTITION BY s.exchange, s.stock_symbol ORDER BY t.date) AS run
+  FROM spans s JOIN trading t ON t.exchange = s.exchange AND t.date BETWEEN s.first_date AND s.last_date
+  ANTI JOIN held h ON h.exchange = s.exchange AND h.stock_symbol = s.stock_symbol AND h.date = t.date
+)
+SELECT exchange, stock_symbol, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days
+FROM missed GROUP BY exchange, stock_symbol, run
+"""
+
 PRICE_FILE_AUDIT_SQL = PARSED_PRICE_LINES_CTE + """
 SELECT file_name,
        bool_or(hidden) AS hidden,
@@ -159,6 +229,22 @@ SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up_count, count(*) AS total_c
 FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol
 """
 
+CLASS_CHANGES_SQL = PARSED_PRICE_LINES_CTE + f"""
+, arrivals AS (
+  SELECT stock_symbol, arrived_at, sum(is_up) AS up, count(*) AS total
+  FROM flagged WHERE year(date) = 2009 GROUP BY stock_symbol, arrived_at
+), counts AS (
+  SELECT stock_symbol, arrived_at, sum(up) OVER so_far AS up, sum(total) OVER so_far AS total
+  FROM arrivals WINDOW so_far AS (PARTITION BY stock_symbol ORDER BY arrived_at)
+), classes AS (
+  SELECT stock_symbol, arrived_at, {SYMBOL_CLASS} AS new_class FROM counts
+), changes AS (
+  SELECT *, lag(new_class) OVER arrival AS old_class, row_number() OVER arrival AS number
+  FROM classes WINDOW arrival AS (PARTITION BY stock_symbol ORDER BY arrived_at)
+)
+SELECT stock_symbol, arrived_at, old_class, new_class FROM changes WHERE number > 1 AND old_class IS DISTINCT FROM new_class
+"""
+
 SYMBOL_CLASSES_SQL = PARSED_PRICE_LINES_CTE + f"""
 , counts AS (
   SELECT stock_symbol, CAST(sum(is_up) AS BIGINT) AS up, count(*) AS total

@@ -89,12 +89,36 @@ def daily_quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_price_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The current price table after merging every file: one row per exchange, symbol and date, the latest arrival's."""
+    """The current price table after merging every file: one row per exchange, symbol and date, the latest arrival's.
+
+    The files are merged in two deliveries, the second into the table that the first one left.
+    """
     path = fresh_path(spark, "current_prices")
-    streaming.merge_into_price_table(_rows(spark, tables, None), path)
+    rows = _rows(spark, tables, None)
+    middle = _lines(spark, tables).agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    late = F.coalesce(F.unix_micros("arrived_at") > F.lit(middle), F.lit(False))
+    for delivery in (rows.where(~late), rows.where(late)):
+        streaming.merge_into_price_table(delivery, path)
     return streaming.read_current_price_rows(spark, path)
 
 
+def _current_prices(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.latest_price_rows(_rows(spark, tables, None))
+
+
+def clean_price_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The current prices written out as clean raw price files, which strict jobs read without failing."""
+    return _saved_text(spark, sinks.price_file_lines(_current_prices(spark, tables)), "clean_price_files")
+
+
+def prices_as_known_on(spark: SparkSession, tables: str) -> DataFrame:
+    """Every state of the price table, with the time from and until which it held.
+
+    ``operators.prices_known_at`` takes one state out of it.
+    """
+    return ops.price_versions(_rows(spark, tables, None))
+
+
 def price_correction_log(spark: SparkSession, tables: str) -> DataFrame:
     """Every change that a later-arriving price row made to an earlier one's open or close."""
     return ops.price_corrections(_rows(spark, tables, None))
@@ -159,6 +183,26 @@ def up_share_by_symbol_and_day_class(spark: SparkSession, tables: str) -> DataFr
     return ops.up_share_by_classes(ops.flag_rows(_rows(spark, tables)))
 
 
+def longest_up_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's longest unbroken run of up days, to tell steady risers from scattered ones."""
+    return ops.longest_up_streaks(ops.flag_rows(_current_prices(spark, tables)))
+
+
+def yearly_highs_and_lows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date, how many symbols close at a new high or low of the past year."""
+    return ops.yearly_highs_and_lows(_current_prices(spark, tables))
+
+
+def advance_decline_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date, how many symbols advanced or declined since their previous close, and the running balance."""
+    return ops.advance_decline_line(_current_prices(spark, tables))
+
+
+def missing_price_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The stretches of trading dates for which a symbol's prices never arrived."""
+    return ops.missing_price_days(_rows(spark, tables, None))
+
+
 def price_up_flags(spark: SparkSession, tables: str) -> DataFrame:
     """Each 2009 price row with its change from open to close and whether it rose."""
     flagged = ops.flag_rows(_rows(spark, tables))

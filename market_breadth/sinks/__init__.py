@@ -7,6 +7,7 @@ from market_breadth.sinks.text import (
     month_mix_lines,
     month_mix_tuple_lines,
     ordered_report,
+    price_file_lines,
     symbol_count_lines,
     write_lines,
     write_table,
@@ -21,6 +22,7 @@ __all__ = [
     "month_mix_lines",
     "month_mix_tuple_lines",
     "ordered_report",
+    "price_file_lines",
     "symbol_count_lines",
     "write_lines",
     "write_table",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_breadth.functions.formats import plain_double_text, tsv_line, tuple_line
+from market_breadth.schemas import NUMERIC_FIELDS
 from market_breadth.sources.saved_counts import MONTH_COUNT_COLUMNS
 
 MIX_COLUMNS = ("pct_a", "pct_b", "pct_c", "pct_d")
@@ -52,6 +53,18 @@ def month_mix_tuple_lines(mix: DataFrame) -> DataFrame:
     return mix.select(tuple_line(F.col("year_month"), *shares, F.col("day_count")).alias("line"))
 
 
+def price_file_lines(prices: DataFrame) -> DataFrame:
+    """Price rows as lines of a raw price file: nine fields joined by commas, without quoting or a header.
+
+    A null text is empty. A null number is the word null, since some readers drop empty fields at a line's end. Rows without an open or
+    a close are left out, as no strict reader takes them.
+    """
+    numbers = [F.coalesce(plain_double_text(F.col(c)), F.lit("null")) for c in NUMERIC_FIELDS]
+    texts = [F.coalesce(c, F.lit("")) for c in (F.col("exchange"), F.col("stock_symbol"), F.date_format("date", "yyyy-MM-dd"))]
+    complete = prices.where(F.col("stock_price_open").isNotNull() & F.col("stock_price_close").isNotNull())
+    return complete.select(F.concat_ws(",", *texts, *numbers).alias("line"))
+
+
 def _rendered(df: DataFrame) -> list:
     """Every column as text: doubles in shortest plain form, dates as yyyy-MM-dd, others as cast."""
     out = []

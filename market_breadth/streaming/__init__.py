@@ -17,6 +17,7 @@ loses nor double-counts a line:
   merge the committed change sets.
 """
 
+from market_breadth.streaming.alerts import class_changes, start_class_change_alerts
 from market_breadth.streaming.jobs import (
     compact_change_sets,
     merge_into_price_table,
@@ -36,6 +37,7 @@ from market_breadth.streaming.jobs import (
 from market_breadth.streaming.sources import landed_line_stream, price_file_stream
 
 __all__ = [
+    "class_changes",
     "compact_change_sets",
     "landed_line_stream",
     "price_file_stream",
@@ -45,6 +47,7 @@ __all__ = [
     "read_latest_snapshot",
     "read_symbol_class_totals",
     "read_symbol_up_counts",
+    "start_class_change_alerts",
     "start_daily_breadth",
     "start_monthly_class_mix",
     "start_price_rejects",

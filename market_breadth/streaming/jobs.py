@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ PRICE_ROW_COLUMNS = (
 
 
 @contextlib.contextmanager
-def _state_settings(spark: SparkSession, provider: str | None, partitions: int | None):
+def state_settings(spark: SparkSession, provider: str | None, partitions: int | None):
     """Session settings for starting a stateful query, restored once it has started.
 
     A query copies the session's settings when it starts, and its checkpoint
@@ -76,30 +76,29 @@ def _state_settings(spark: SparkSession, provider: str | None, partitions: int |
                 spark.conf.set(k, v)
 
 
-def _append(rows: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+def append_rows(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     return (
         rows.writeStream.queryName(name)
         .format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
+        .trigger(**(trigger or {"availableNow": True}))
         .start(path)
     )
 
 
 def start_price_rows(
-    lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, columns: Sequence[str] = PRICE_ROW_COLUMNS
 ) -> StreamingQuery:
     """Append typed price rows to a Parquet table as files land, each line exactly once."""
-    rows = ingest_price_lines(lines).select(*PRICE_ROW_COLUMNS)
-    return _append(rows, table_path, checkpoint, trigger or {"availableNow": True}, "price_rows")
+    return append_rows(ingest_price_lines(lines).select(*columns), table_path, checkpoint, trigger, "price_rows")
 
 
 def start_price_rejects(
     lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each landing file's unusable lines, with their reason, to a quarantine table."""
-    return _append(price_line_rejects(lines), table_path, checkpoint, trigger or {"availableNow": True}, "price_rejects")
+    return append_rows(price_line_rejects(lines), table_path, checkpoint, trigger, "price_rejects")
 
 
 def _snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -177,7 +176,7 @@ def start_symbol_up_counts(
     the current state from them. Serves both Part 1 streams.
     """
     counts = symbol_up_counts(flag_rows(ingest_price_lines(lines, year)))
-    with _state_settings(lines.sparkSession, state_store, state_partitions):
+    with state_settings(lines.sparkSession, state_store, state_partitions):
         return _start_change_sets(counts, changes_path, checkpoint, trigger, "symbol_up_counts")
 
 
@@ -212,7 +211,7 @@ def start_daily_breadth(
     def finish(df: DataFrame) -> DataFrame:
         return classify(df, DAY_BANDS).select("date", "up_count", "total_count", "up_pct", "class_label")
 
-    with _state_settings(lines.sparkSession, state_store, state_partitions):
+    with state_settings(lines.sparkSession, state_store, state_partitions):
         return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "daily_breadth")
 
 
@@ -231,7 +230,7 @@ def start_monthly_class_mix(
     def finish(df: DataFrame) -> DataFrame:
         return class_mix(monthly_class_counts(daily_classes(df)))
 
-    with _state_settings(lines.sparkSession, state_store, state_partitions):
+    with state_settings(lines.sparkSession, state_store, state_partitions):
         return _start_snapshots(counts, finish, snapshots_path, checkpoint, trigger, "monthly_class_mix")
 
 

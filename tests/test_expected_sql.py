@@ -13,6 +13,11 @@ CASES = {
     "ingest_daily_quotes": sql.INGESTED_QUOTE_ROWS_SQL,
     "daily_quote_rejects": sql.DAILY_QUOTE_REJECTS_SQL,
     "upsert_price_rows": sql.LATEST_PRICE_ROWS_SQL,
+    "prices_as_known_on": sql.PRICE_VERSIONS_SQL,
+    "longest_up_streaks": sql.LONGEST_UP_STREAKS_SQL,
+    "yearly_highs_and_lows": sql.YEARLY_HIGHS_AND_LOWS_SQL,
+    "advance_decline_line": sql.ADVANCE_DECLINE_LINE_SQL,
+    "missing_price_days": sql.MISSING_PRICE_DAYS_SQL,
     "price_correction_log": sql.PRICE_CORRECTIONS_SQL,
     "extend_saved_daily_counts": sql.EXTENDED_DAILY_COUNTS_SQL,
     "up_share_by_symbol_and_day_class": sql.UP_SHARE_BY_CLASSES_SQL,
