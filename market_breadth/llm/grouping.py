@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_breadth.llm.tables import broadcast_if_small, saved
+from market_breadth.llm.tables import BROADCAST_ROWS, broadcast_if_small, saved
 from market_breadth.llm.words import record_batches
 
+#: Links that a task connects in memory.
+TASK_LINKS = 500_000
 #: Pairs that the first round compares, for each row of the shared keys. Few are enough to join most of a large group.
 PAIRS_PER_ROW = 1
 #: How many times as many nodes the next round compares with all, at least.
@@ -19,25 +21,45 @@ GROWTH = 30
 BLOCK = 500
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of one task as links from each node to the smallest one that they connect it with."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = node = above.get(up, up)
+        return node
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted((root(a), root(b)))
+            above[high] = low
+            above.setdefault(low, low)
+    nodes = [node for node in above if root(node) != node]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([root(x) for x in nodes], pa.int64())], ["a", "b"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for each node of ``links`` (a, b); component is the smallest node reachable.
+    """Rows (node, component) for each node of ``links`` (a, b), a stored table; component is the smallest node reachable.
 
-    Alternates two steps until nothing changes: every node hands its smallest
+    First every task connects up to TASK_LINKS links on its own. If there is more than one
+    task, two steps then alternate until nothing changes: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones. The graph
     ends as stars around the smallest nodes after a number of rounds that is
     logarithmic in practice. Only minima are grouped, so a node with very
-    many links costs one row per task.
+    many links costs one row per task. Minima are no more than the links, so few links
+    mean that they can be broadcast.
     """
-    edges = saved(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"
-    )
+    tasks = -(-links.count() // TASK_LINKS)
+    edges = saved(links.where("a <> b").select("a", "b").coalesce(max(1, tasks)).mapInArrow(_stars, "a long, b long"), "edges")
     before = None
-    while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before and now[0]:
+    while tasks > 1 and (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before and now[0]:
         before = now
+        small = F.broadcast if now[0] <= BROADCAST_ROWS else (lambda minima: minima)
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        down = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = down.groupBy("a").agg(F.min("b").alias("low"))
+        low = small(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+        down = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = small(down.groupBy("a").agg(F.min("b").alias("low")))
         level = down.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         edges = saved(level.where("a <> b").distinct(), "edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
@@ -52,10 +74,11 @@ def matching_pairs(
     ``values`` has ``node`` and ``columns``. Members are grouped around b in
     blocks, each with its own copy of b's value, and stream past it, so
     memory holds two values at a time and a b with very many partners is
-    spread over tasks.
+    spread over tasks. Both ``pairs`` and ``values`` must be stored tables.
     """
+    n = pairs.count()
     blocks = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocked = pairs.join(blocks, "b").select("a", "b", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block"))
+    blocked = pairs.join(F.broadcast(blocks) if n <= BROADCAST_ROWS else blocks, "b").select("a", "b", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block"))
     centres = blocked.select(F.col("b").alias("node"), "b", "block", F.lit(False).alias("member")).distinct()
     wanted = saved(centres.union(blocked.select(F.col("a"), "b", "block", F.lit(True))), "members")
     rows = (
@@ -81,13 +104,18 @@ def matching_pairs(
 
 
 def similar_groups(
-    keys: DataFrame, signs: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]
+    keys: DataFrame,
+    signs: DataFrame,
+    possible: Callable[[Column, Column], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Group nodes that share a key and are similar: (node, component), for nodes with a confirmed link.
 
     ``keys`` has (key, node) and ``signs`` (node, sign), a small summary of each node.
     ``possible`` rules out pairs by their signs, as they are found; ``confirm`` takes the
-    other candidate pairs (a, b) and returns those that are similar.
+    other candidate pairs (a, b) and returns those that are similar. ``known`` has pairs (a, b) that
+    belong together in any case.
 
     Each node is first compared with one other: the smallest node of the keys
     it shares most often. That joins most groups, however large, at one pair
@@ -108,7 +136,8 @@ def similar_groups(
         .groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b"))
     )
     compared = saved(nearest, "pairs")
-    links = saved(confirm(compared), "links")
+    links = confirm(compared)
+    links = saved(links.union(known) if known else links, "links")
     size, share = shared.count(), 0.0
     while True:
         components = saved(connected_components(links), "components")
@@ -135,4 +164,5 @@ def similar_groups(
         )
         fresh = saved(fresh, "pairs")
         compared = compared.union(fresh)
-        links = links.union(saved(confirm(fresh), "links"))
+        # What is connected already stays so through one link per node.
+        links = saved(components.select("node", "component").union(confirm(fresh)).toDF("a", "b"), "links")

@@ -47,32 +47,36 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 @lru_cache(1)
 def _donor_order() -> np.ndarray:
-    """For each bucket, the place of every bucket in its own fixed random order of donors."""
+    """For each bucket, all buckets in a fixed random order of its own."""
     random = np.random.default_rng(20)
     return np.array([random.permutation(BUCKETS) for _ in range(BUCKETS)], np.uint16)
 
 
 def filled_registers(codes: np.ndarray) -> np.ndarray:
     """Empty buckets take the code of the first filled bucket in their donor order, so that documents with few
-    shingles agree in as many codes as their similarity says."""
-    filled, empty = np.flatnonzero(codes != EMPTY), np.flatnonzero(codes == EMPTY)
-    if len(empty):
-        codes = codes.copy()
-        codes[empty] = codes[filled[_donor_order()[np.ix_(empty, filled)].argmin(axis=1)]]
-    return codes
+    shingles agree in as many codes as their similarity says. One row per document, each with a filled bucket."""
+    filled = codes.copy()
+    row, bucket = np.nonzero(codes == EMPTY)
+    for turn in range(BUCKETS):
+        if not len(row):
+            break
+        found = codes[row, _donor_order()[bucket, turn]]
+        filled[row, bucket] = found
+        row, bucket = row[found == EMPTY], bucket[found == EMPTY]
+    return filled
 
 
 def band_keys(codes: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of filled registers."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in codes.reshape(BANDS, BAND_WIDTH).T:
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    """One 64-bit key per band of filled registers, for each row."""
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(codes), 1))
+    for k in range(BAND_WIDTH):
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + codes.reshape(-1, BANDS, BAND_WIDTH)[:, :, k])
     return keys.view(np.int64)
 
 
 def low_bits(codes: np.ndarray) -> np.ndarray:
-    """The last bit of each filled register, in four 64-bit numbers. Of unequal codes half agree in it."""
-    return np.packbits(np.append(codes & 1, np.zeros(-BUCKETS % 64, np.uint16)).astype(np.uint8)).view(np.int64)
+    """The last bit of each filled register, in four 64-bit numbers per row. Of unequal codes half agree in it."""
+    return np.packbits(np.pad(codes & 1, ((0, 0), (0, -BUCKETS % 64))).astype(np.uint8), axis=1).view(np.int64)
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
@@ -141,18 +145,29 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     classed = saved(
         signatures.select("node", "n", "content").join(classes, "content", "left").select("node", "n", "first"), "classed"
     )
-    firsts = classes.select(F.col("first").alias("node")).distinct()
-    signs = signatures.where("content IS NOT NULL").join(firsts, "node", "left_semi").select("node", "n", "registers", "parities")
+    firsts = saved(classes.select(F.col("first").alias("node")).distinct(), "first_documents")
+    signs = saved(
+        signatures.where("content IS NOT NULL").join(broadcast_if_small(firsts), "node", "left_semi").select("node", "n", "registers", "parities"), "signs"
+    )
+    # Texts that share an id are one document, so their classes belong together.
+    repeated = broadcast_if_small(saved(classed.groupBy("node").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated_ids"))
+    same_document = classed.join(repeated, "node").where("first <> a").select("a", F.col("first").alias("b"))
+    classed = classed.join(repeated, "node", "left").select("node", "n", F.coalesce("a", "first").alias("first"))
+
+    def registers_of(batch: pa.RecordBatch) -> np.ndarray:
+        codes = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16)
+        return filled_registers(codes.reshape(-1, BUCKETS))
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [band_keys(filled_registers(np.frombuffer(x, np.uint16))) for x in batch.column(1).to_pylist()]
-            if keys:
-                nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(nodes)], ["key", "node"])
+            keys = band_keys(registers_of(batch)).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], ["key", "node"])
 
-    def summed_up(node: int, n: int, odd: list[int], codes: bytes) -> Iterator[tuple]:
-        yield node, [n, *low_bits(filled_registers(np.frombuffer(codes, np.uint16))).tolist(), *odd]
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = batch.column("parities").flatten().to_numpy().reshape(batch.num_rows, -1)
+            values = np.hstack([batch.column("n").to_numpy()[:, None], low_bits(registers_of(batch)), odd])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(list(values), pa.list_(pa.int64()))], ["node", "sign"])
 
     def differing(x: Column, y: Column, first: int, end: int) -> Column:
         return reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(first, end)))
@@ -171,13 +186,13 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         )
 
     keys = signs.select("node", "registers").mapInArrow(banded, "key long, node long")
-    summaries = saved(for_each_text(signs, ["node", "n", "parities"], "registers", "node long, sign array<long>", summed_up), "summaries")
+    summaries = saved(signs.mapInArrow(summed_up, "node long, sign array<long>"), "summaries")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = saved(matching_pairs(pairs, signs, ["n", "registers"], lambda *x: x, _may_match), "likely_pairs")
         return matching_pairs(likely, narrow, ["text"], lambda x: shingle_hashes(x and x.encode()), _do_match)
 
-    components = similar_groups(keys, summaries, may_be_near, confirmed).withColumnRenamed("node", "first")
+    components = similar_groups(keys, summaries, may_be_near, confirmed, same_document).withColumnRenamed("node", "first")
     component = F.when(F.col("node").isNotNull(), F.coalesce("component", "first", "node"))
     return classed.join(components, "first", "left").select(
         F.col("node").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"),

@@ -66,6 +66,13 @@ def _roots(n, links):
     return [find(x) for x in range(n)]
 
 
+def test_texts_that_share_an_id_are_one_document(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven twelve", "alone among all of these texts")
+    rows = [(1, a), (2, b), (3, a), (3, b), (4, c), (5, b), (5, None)]
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 1, False)}
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     sets = []
     for text in texts:
