@@ -1,41 +1,43 @@
 """Fuzzy duplicate lines across documents.
 
 Lines are normalised (case, punctuation and spacing), so that most repeats
-become equal. The others are found by runs of words. Few edits leave long runs
-untouched, so alike lines share a known number of short runs. Each line leaves out
-one less than that of its most common runs and still meets every line that it is
-like; no pair is missed. Lines that meet are compared by small summaries, and their edit
+become equal. The others are found by pairs of neighbouring words. Few edits leave most
+pairs untouched, so alike lines share a known number of them. Each line leaves out
+one less than that of its most common pairs and still meets every line that it is
+like; none is missed. Lines that meet are compared by small summaries, and their edit
 similarity decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_breadth.llm.grouping import matching_pairs, similar_groups
-from market_breadth.llm.tables import broadcast_if_small, saved
+from market_breadth.llm.tables import BROADCAST_ROWS, broadcast_if_small, saved
 from market_breadth.llm.words import for_each_text, mixed, word_hashes
 
-#: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced.
-PERCENT = 75
-#: Shorter lines are alike only if they are equal.
-LEAST_WORDS = 5
+#: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced, and their numbers are equal.
+PERCENT = 90
+#: No shorter line can be like a different one: a single edit is more than the rest of the longer line allows.
+LEAST_WORDS = 9
 #: Lines with fewer letters and digits, such as short headings or brackets, stay in a text however often they repeat.
 LEAST_CHARS = 10
 #: Bits of a line's summary.
 PARITY_BITS = 256
-#: Documents up to which the places of lines are sent to every task.
-BROADCAST_DOCUMENTS = 100_000
+#: Words whose pairs a task works out at once, and different lines that it remembers.
+WORDS_AT_ONCE, LINES_KNOWN = 200_000, 200_000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+_DIGITS = frozenset(b"0123456789")
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
@@ -45,60 +47,43 @@ def normalised_lines(text: bytes | None) -> list[list[bytes]]:
     return [words or line.split() for words, line in zip(lines, text.split(b"\n"))]
 
 
-def shared_runs(words: int, width: int) -> int:
-    """Runs of ``width`` words that two alike lines share at least, the longer one having ``words`` words.
+def _edits(words: np.ndarray) -> np.ndarray:
+    """Edits that a line of so many words allows at most."""
+    return (100 - PERCENT) * words // 100
 
-    Each edit takes at most one word and ends a run, so the words that stay form at most one run more than there are edits.
-    """
-    edits = (100 - PERCENT) * words // 100
-    return words - edits - (edits + 1) * (width - 1)
 
+def shared_pairs(words: np.ndarray) -> np.ndarray:
+    """Neighbouring words that a line of so many words shares with every line that it is like, at least.
 
-@lru_cache(1 << 16)
-def run_widths(words: int) -> dict[int, int]:
-    """The widths of the runs by which a line of so many words is found, and how many of its most common runs each may leave out."""
-    widths: dict[int, int] = {}
-    # The partner may be longer. The number of shared runs grows from each hundred words to the next.
-    for longer in range(words, min(100 * words // PERCENT, words + 100) + 1):
-        width = -(-PERCENT // (100 - PERCENT))
-        while shared_runs(longer, width) < 1:
-            width -= 1
-        widths[width] = min(widths.get(width, longer), shared_runs(longer, width) - 1)
-    return widths
+    Each edit takes at most one word and parts one pair. The other line may be longer and then allow more edits.
+    """
+    longest = 100 * words // PERCENT
+    # The number falls where the longer line allows one more edit, so the least lies there or at the ends.
+    more = np.minimum(longest, -(-(100 * (_edits(words) + 1)) // (100 - PERCENT)))
+    return np.minimum.reduce([n - 1 - 2 * _edits(n) for n in (words, more, longest)])
 
 
-def run_keys(lines: list[list[bytes]], hashes: np.ndarray) -> list[np.ndarray]:
-    """For each line (none empty), the hashes of the runs by which it is found; ``hashes`` has those of all words in order.
+def pair_keys(lines: list[list[bytes]], hashes: np.ndarray) -> list[np.ndarray]:
+    """For each line (of two words or more), the hashes of the pairs by which it is found; ``hashes`` has those of all words in order.
 
-    Runs of few bytes count as common. A run that repeats in a line counts each time, as a run of its own.
+    Pairs of few bytes count as common. A pair that repeats in a line counts each time, as a pair of its own.
     """
     sizes = np.fromiter((len(word) for line in lines for word in line), np.uint64, len(hashes))
     lengths = np.array([len(line) for line in lines])
     owner = np.repeat(np.arange(len(lines)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(hashes))
-    rules = [run_widths(n) for n in lengths.tolist()]
-    owners, keys = [], []
-    for width in sorted({width for rule in rules for width in rule}):
-        skipped = np.array([rule.get(width, -1) for rule in rules])
-        at = np.flatnonzero((left >= width) & (skipped[owner] >= 0))
-        run, size = np.full(len(at), width, np.uint64), np.zeros(len(at), np.uint64)
-        for k in range(width):
-            run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
-            size += sizes[at + k]
-        # The size takes the first bits of the hash, so that one sort puts common runs first.
-        run = np.minimum(size, np.uint64(255)) << np.uint64(56) | run >> np.uint64(8)
-        order = np.argsort(run)
-        order = order[np.argsort(owner[at][order], kind="stable")]
-        run, line = run[order], owner[at][order]
-        place = np.arange(len(run))
-        again = np.append(False, (run[1:] == run[:-1]) & (line[1:] == line[:-1]))[: len(run)]
-        times = place - np.maximum.accumulate(np.where(again, 0, place)) if len(run) else place
-        chosen = place - np.searchsorted(line, line) >= skipped[line]
-        owners.append(line[chosen])
-        keys.append(mixed(run + times.astype(np.uint64))[chosen])
-    owners, keys = np.concatenate(owners), np.concatenate(keys).view(np.int64)
-    order = np.argsort(owners, kind="stable")
-    return np.split(keys[order], np.searchsorted(owners[order], np.arange(1, len(lines))))
+    at = np.flatnonzero(owner[1:] == owner[:-1])
+    pair = mixed(mixed(hashes[at]) * np.uint64(0x9E3779B97F4A7C15) + hashes[at + 1])
+    # The size takes the first bits of the hash, so that sorting puts common pairs first.
+    pair = np.minimum(sizes[at] + sizes[at + 1], np.uint64(255)) << np.uint64(56) | pair >> np.uint64(8)
+    line = owner[at]
+    order = np.lexsort((pair, line))
+    pair, line = pair[order], line[order]
+    place = np.arange(len(pair))
+    again = np.append(False, (pair[1:] == pair[:-1]) & (line[1:] == line[:-1]))[: len(pair)]
+    times = place - np.maximum.accumulate(np.where(again, 0, place)) if len(pair) else place
+    chosen = place - np.searchsorted(line, line) >= shared_pairs(lengths)[line] - 1
+    keys, line = mixed(pair + times.astype(np.uint64))[chosen].view(np.int64), line[chosen]
+    return np.split(keys, np.searchsorted(line, np.arange(1, len(lines))))
 
 
 def parities(lines: list[list[bytes]], hashes: np.ndarray) -> np.ndarray:
@@ -112,8 +97,8 @@ def parities(lines: list[list[bytes]], hashes: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(lines), -1)
 
 
-def word_edits(a: list[str], b: list[str]) -> int:
-    """Words to insert, delete or replace to turn one line into the other.
+def word_edits(a: list[str], b: list[str], most: int | None = None) -> int:
+    """Words to insert, delete or replace to turn one line into the other; a larger number than ``most`` may be too small.
 
     After equal ends are cut off, a column of the edit table is held as the
     bits of two integers: where it rises and where it falls.
@@ -129,92 +114,119 @@ def word_edits(a: list[str], b: list[str]) -> int:
         places[word] = places.get(word, 0) | 1 << k
     full, last = (1 << len(a)) - 1, 1 << len(a) - 1
     rise, fall, edits = full, 0, len(a)
-    for word in b:
+    for left, word in zip(range(len(b) - 1, -1, -1), b):
         same = places.get(word, 0)
         level = (((same & rise) + rise) ^ rise) | same
         up, down = fall | full & ~(level | rise), rise & level
         edits += bool(up & last) - bool(down & last)
+        if most is not None and edits - left > most:
+            return edits - left
         up, down = (up << 1 | 1) & full, down << 1 & full
         rise, fall = down | full & ~(same | fall | up), up & (same | fall)
     return edits
 
 
-def _alike(a: list[str], b: list[str]) -> bool:
-    return 100 * word_edits(a, b) <= (100 - PERCENT) * max(len(a), len(b))
+def _numbers(words: list) -> list:
+    """The words with an ASCII digit."""
+    return [word for word in words if not _DIGITS.isdisjoint(word if isinstance(word, bytes) else word.encode())]
+
+
+def alike(a: list[str], b: list[str]) -> bool:
+    """Whether two different lines say the same in almost the same words."""
+    most = (100 - PERCENT) * max(len(a), len(b)) // 100
+    return _numbers(a) == _numbers(b) and word_edits(a, b, most) <= most
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_chars: int = 0) -> DataFrame:
     """One row per line that repeats an earlier one: id, line_no (from 0), and first_id and first_line_no of the one that stays.
 
-    Of each connected group of alike lines the first stays, in order of id and line number.
-    Lines of fewer than LEAST_WORDS words are alike only if they are equal. Lines with fewer than ``least_chars``
-    characters besides ASCII punctuation and white space belong to no group.
+    Of each connected group of alike lines the first stays, in order of id and line number. Lines with different numbers
+    are never alike. Lines of fewer than LEAST_WORDS words are alike only if they are equal. Lines with fewer than ``least_chars``
+    characters besides ASCII punctuation and white space belong to no group. Lines are told apart by 64-bit hashes of
+    their normalised words: among a billion different lines, the chance that any two share one is about 3%.
 
     Null and empty texts and lines of white space have no repeats. Rows without an id are ignored. Rows that repeat an id count as
-    one document: equal lines at the same place are one line. Other columns are ignored.
+    one document: equal lines at the same place are one line. An empty table gives no rows. Other columns are ignored.
     """
 
     def counted(words: list[bytes]) -> bool:
         return not least_chars or len(b"".join(words).translate(None, _PUNCTUATION).decode("utf-8", "replace")) >= least_chars
 
-    def digested(doc: int, body: bytes | None) -> Iterator[tuple]:
-        for k, words in enumerate(normalised_lines(body)):
-            if words and counted(words):
-                yield doc, k, xxhash.xxh3_128_digest(b" ".join(words)), len(words)
-
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every line; the first of equal ones that a task meets also with its summary and keys."""
+        known: set[int] = set()
+        held: list[tuple[int, int, int]] = []
+        fresh: list[tuple[int, list[bytes]]] = []
+        waiting = 0
+
+        def packed() -> pa.RecordBatch:
+            signs, keys = [None] * len(held), [None] * len(held)
+            if fresh:
+                places, lines = zip(*fresh)
+                hashes = word_hashes([word for line in lines for word in line])
+                for place, words, odd, found in zip(places, lines, parities(lines, hashes), pair_keys(lines, hashes)):
+                    numbers = xxhash.xxh3_64_intdigest(b" ".join(_numbers(words))) >> 1
+                    signs[place], keys[place] = [len(words), numbers, *odd.tolist()], found
+            columns = [*(zip(*held) if held else ([], [], [])), signs, keys]
+            held.clear(), fresh.clear()
+            return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, schema)], schema=schema)
+
+        for batch in batches:
+            for doc, body in zip(*(c.to_pylist() for c in batch.columns)):
+                for k, words in enumerate(normalised_lines(body)):
+                    if words and counted(words):
+                        node = xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
+                        if len(words) >= LEAST_WORDS and node not in known:
+                            known.add(node)
+                            fresh.append((len(held), words))
+                            waiting += len(words)
+                        held.append((doc, k, node))
+                        if waiting > WORDS_AT_ONCE or len(held) > WORDS_AT_ONCE:
+                            yield packed()
+                            waiting = 0
+                            if len(known) > LINES_KNOWN:
+                                known.clear()
+        yield packed()
+
+    schema = pa.schema([("doc", pa.int64()), ("line", pa.int32()), ("node", pa.int64()), ("sign", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
     narrow = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
-    lines = saved(for_each_text(narrow, ["doc"], "text", "doc long, line int, content binary, words int", digested), "lines")
-    # Equal lines are one class, compared through its first line alone.
-    classes = saved(
-        lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.max("words").alias("words"), F.count("*").alias("n"))
-        .select(F.monotonically_increasing_id().alias("node"), "content", "first.*", "words", "n"),
-        "line_classes",
-    )
-
-    def located(chosen: DataFrame) -> DataFrame:
-        """The texts that hold the first lines of the chosen classes, each with the places of these lines."""
-        places = saved(chosen.groupBy("doc").agg(F.collect_list(F.struct("line", "node")).alias("places")), "line_places")
-        return narrow.join(broadcast_if_small(places, BROADCAST_DOCUMENTS), "doc")
-
-    def picked(places: list[dict], body: bytes | None) -> list[tuple[int, list[bytes]]]:
-        lines = normalised_lines(body)
-        return [(place["node"], lines[place["line"]]) for place in places if place["line"] < len(lines) and lines[place["line"]]]
-
-    def summed_up(places: list[dict], body: bytes | None) -> Iterator[tuple]:
-        if found := picked(places, body):
-            nodes, lines = zip(*found)
-            hashes = word_hashes([word for line in lines for word in line])
-            for node, words, odd, keys in zip(nodes, lines, parities(lines, hashes).tolist(), run_keys(lines, hashes)):
-                yield node, [len(words), *odd], keys.tolist()
-
-    runs = saved(
-        for_each_text(located(classes.where(F.col("words") >= LEAST_WORDS)), ["places"], "text", "node long, sign array<long>, keys array<long>", summed_up),
-        "line_runs",
+    lines = saved(
+        narrow.select("doc", F.col("text").cast("binary")).mapInArrow(digested, "doc long, line int, node long, sign array<long>, keys array<long>"), "lines"
     )
 
     def close(x: Column, y: Column) -> Column:
-        """Lengths and parities allow the similarity."""
-        differing = reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(1, 1 + PARITY_BITS // 64)))
-        return 100 * (differing + F.abs(x[0] - y[0])) <= 2 * (100 - PERCENT) * F.greatest(x[0], y[0])
+        """Lengths, numbers and parities allow the similarity."""
+        differing = reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(2, 2 + PARITY_BITS // 64)))
+        return (x[1] == y[1]) & (100 * (differing + F.abs(x[0] - y[0])) <= 2 * (100 - PERCENT) * F.greatest(x[0], y[0]))
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "line_nodes")
+        first = lines.join(broadcast_if_small(nodes), "node").groupBy("node").agg(F.min(F.struct("doc", "line")).alias("at"))
+        places = saved(first.groupBy("at.doc").agg(F.collect_list(F.struct("at.line", "node")).alias("places")), "line_places")
+        few = (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_ROWS
 
         def spelled(places: list[dict], body: bytes | None) -> Iterator[tuple]:
-            for node, words in picked(places, body):
-                yield node, b" ".join(words).decode("utf-8", "replace")
-
-        texts = saved(for_each_text(located(classes.join(nodes, "node")), ["places"], "text", "node long, words string", spelled), "line_texts")
-        return matching_pairs(pairs, texts, ["words"], str.split, _alike)
-
-    keys = runs.select(F.explode("keys").alias("key"), "node")
-    groups = saved(similar_groups(keys, runs.select("node", "sign"), close, alike), "line_groups")
-    grouped = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # The first line of a group is not always in the class with the smallest number.
-    firsts = grouped.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("n").alias("n")).where("n > 1")
-    repeated = saved(grouped.join(firsts.drop("n"), "component").select("content", "first"), "repeated_classes")
+            found = normalised_lines(body)
+            for place in places:
+                # Another text with the same id may lack the line, or have another one there.
+                if place["line"] < len(found) and xxhash.xxh3_64_intdigest(words := b" ".join(found[place["line"]])) - (1 << 63) == place["node"]:
+                    yield place["node"], words.decode("utf-8", "replace")
+
+        chosen = narrow.join(F.broadcast(places) if few else places, "doc")
+        texts = saved(for_each_text(chosen, ["places"], "text", "node long, words string", spelled), "line_texts")
+        return matching_pairs(pairs, texts, ["words"], str.split, alike)
+
+    runs = lines.where("keys IS NOT NULL")
+    signs = runs.groupBy("node").agg(F.first("sign").alias("sign"))
+    groups = saved(similar_groups(runs.select(F.explode("keys").alias("key"), "node"), signs, close, confirmed), "line_groups")
+    grouped = lines.select("doc", "line", "node").join(broadcast_if_small(groups), "node", "left").select(
+        "doc", "line", F.coalesce("component", "node").alias("component")
+    )
+    # Of a component with a single line there is nothing to report.
+    firsts = grouped.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.max(F.struct("doc", "line")).alias("last"))
+    firsts = saved(firsts.where("first <> last").drop("last"), "first_lines")
     return (
-        lines.join(repeated, "content")
+        grouped.join(broadcast_if_small(firsts), "component")
         .where("doc <> first.doc OR line <> first.line").select(
             F.col("doc").alias(id), F.col("line").alias("line_no"), F.col("first.doc").alias(f"first_{id}"), F.col("first.line").alias("first_line_no")
         ).distinct()

@@ -16,7 +16,7 @@ from market_breadth.llm.decontamination import benchmark_overlaps, without_bench
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
 from market_breadth.llm.license_wordings import WORDINGS
-from market_breadth.llm.line_dedup import repeated_lines, without_repeated_lines, word_edits
+from market_breadth.llm.line_dedup import LEAST_WORDS, repeated_lines, shared_pairs, without_repeated_lines, word_edits
 from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
 from market_breadth.llm.personal_data import added_spans, base_spans, passes_luhn, passes_mod_97, personal_data
@@ -134,7 +134,7 @@ def test_line_groups_equal_all_pairs(spark):
     lines = []
     for n in [*range(5, 41), 80, 200]:
         lines.append([word() for _ in range(n)])
-        for changes in (1, n // 10, n // 4, n // 4, n // 4 + 1):
+        for changes in (1, n // 20, n // 10, n // 10, n // 10 + 1):
             line = list(lines[-1] if changes == 1 else lines[-1 - random.randrange(2)])
             for k in random.sample(range(len(line)), changes):
                 line[k] = word()
@@ -142,7 +142,7 @@ def test_line_groups_equal_all_pairs(spark):
                 line.insert(random.randrange(len(line)), line.pop())
             lines.append(line)
     random.shuffle(lines)
-    alike = lambda a, b: 4 * word_edits(a, b) <= max(len(a), len(b))
+    alike = lambda a, b: 10 * word_edits(a, b) <= max(len(a), len(b))
     roots = _roots(len(lines), [(a, b) for a in range(len(lines)) for b in range(a) if alike(lines[a], lines[b])])
     docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
     assert {(r.doc_id, r.first_doc_id) for r in repeated_lines(docs).collect()} == {(k, root) for k, root in enumerate(roots) if k != root}
@@ -153,6 +153,23 @@ def test_lines_with_other_numbers_are_other_lines(spark):
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 2, 1, 0)]
 
 
+def test_lines_that_state_other_facts_stay(spark):
+    rows = [
+        "Revenue rose 5 percent last year", "Revenue rose 7 percent last year",
+        "The patient is allergic to penicillin today", "The patient is not allergic to penicillin today",
+        "In the last year the revenue of the whole group rose by 5 percent", "In the last year the revenue of the whole group rose by 7 percent",
+    ]
+    docs = spark.createDataFrame([(k, row, "clash", 1) for k, row in enumerate(rows)], "doc_id long, text string, line string, node long")
+    assert not repeated_lines(docs).collect() and not repeated_lines(docs.limit(0)).collect()
+    assert without_repeated_lines(docs).count() == len(rows)
+
+
+def test_shared_pairs_hold_for_every_partner():
+    n = np.arange(LEAST_WORDS, 3_000)
+    plain = [min(m - 1 - 2 * (m // 10) for m in range(k, 10 * k // 9 + 1)) for k in n.tolist()]
+    assert shared_pairs(n).tolist() == plain and min(plain) > 0
+
+
 def test_short_lines_and_lines_without_spaces_repeat(spark):
     text = "Share this article\n这是一个没有空格的重复句子\n}\nIntro\n \n"
     docs = spark.createDataFrame([(1, text), (2, text + "more")], "doc_id long, text string")
@@ -170,6 +187,7 @@ def test_word_edits_equal_the_edit_table():
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         assert word_edits(a, b) == row[-1]
+        assert all((word_edits(a, b, most) <= most) == (row[-1] <= most) for most in range(5))
 
 
 def test_benchmark_passages_are_found_with_changed_words(spark):
