@@ -31,7 +31,9 @@ BINS = 32
 #: Words from which the dealing tree is made; it decides the cells' sizes, not the result.
 SAMPLE = 50_000
 #: Words in a cell, words in a leaf of its tree, and letters held at once as a matrix.
-CELL, LEAF, CELL_LETTERS = 8_000, 32, 1 << 21
+CELL, LEAF, CELL_LETTERS = 8_000, 128, 1 << 21
+#: Larger letter counts are compared as this one.
+MOST_COUNTED = 255
 #: Different words that a task counts before it hands them on.
 COUNTED = 200_000
 
@@ -82,22 +84,24 @@ def grown(points: np.ndarray, most: int, leaf: Callable[[np.ndarray], object], r
     return bin, cut, grown(points, most, leaf, rows[below]), grown(points, most, leaf, rows[~below])
 
 
-def within(tree: tuple, points: np.ndarray, distance: int) -> Iterator[tuple[object, np.ndarray]]:
-    """Each leaf with the rows of ``points`` whose summed difference to its box is at most ``distance``."""
-    stack = [(tree, np.arange(len(points)), np.zeros(len(points), np.int32), {})]
+def within(tree: tuple, points: np.ndarray, added: int, removed: int) -> Iterator[tuple[object, np.ndarray]]:
+    """Each leaf with the rows of ``points`` that reach its box with so many letters added and removed at most."""
+    none = np.zeros(len(points), np.int32)
+    stack = [(tree, np.arange(len(points)), none, none, {})]
     while stack:
-        tree, rows, spent, box = stack.pop()
+        tree, rows, plus, minus, box = stack.pop()
         if len(tree) == 1:
             yield tree[0], rows
             continue
         bin, cut, *sides = tree
         low, high = box.get(bin, (-1, 1 << 30))
         values = points[rows, bin]
-        outside = lambda a, b: np.maximum(np.maximum(a - values, values - b), 0)
-        for side, span in zip(sides, ((low, cut), (cut + 1, high))):
-            now = spent - outside(low, high) + outside(*span)
-            if (near := now <= distance).any():
-                stack.append((side, rows[near], now[near], {**box, bin: span}))
+        for side, (a, b) in zip(sides, ((low, cut), (cut + 1, high))):
+            more = plus + np.maximum(a - values, 0) - np.maximum(low - values, 0)
+            less = minus + np.maximum(values - b, 0) - np.maximum(values - high, 0)
+            near = np.flatnonzero((more <= added) & (less <= removed))
+            if len(near):
+                stack.append((side, rows[near], more[near], less[near], {**box, bin: (a, b)}))
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,13 +116,17 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def near_pairs(tree: tuple, members: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``asked`` and of ``members`` (code points, with the tree over their letter counts) that are one edit apart."""
-    distance = 2 if asked.shape[1] == members.shape[1] else 1
+    same = asked.shape[1] == members.shape[1]
     points = letter_counts(asked)
+    # One edit changes at most two counts, by one each. For such changes the squared distance is the summed one, and
+    # a matrix product gives it. Up to MOST_COUNTED all its terms are exact as floats.
+    p, m = (np.minimum(x, MOST_COUNTED).astype(np.float32) for x in (points, counts))
+    p_square, m_square = (p**2).sum(axis=1), (m**2).sum(axis=1)
     found = []
-    for leaf, rows in within(tree, points, distance):
-        for part in np.array_split(rows, -(-len(rows) * len(leaf) // 50_000)):
-            apart = np.abs(points[part, None, :] - counts[None, leaf, :]).sum(axis=2)
-            a, b = np.nonzero(apart <= distance)
+    for leaf, rows in within(tree, points, 1, int(same)):
+        for part in np.array_split(rows, -(-len(rows) * len(leaf) // 1_000_000)):
+            apart = p_square[part, None] + m_square[leaf] - 2 * (p[part] @ m[leaf].T)
+            a, b = np.nonzero(apart <= 1 + same)
             a, b = part[a], leaf[b]
             step = max(1, CELL_LETTERS // members.shape[1])
             for at in range(0, len(a), step):
@@ -176,8 +184,8 @@ def _dealt(words: DataFrame) -> DataFrame:
             found, n = np.array(batch.column(0).to_pylist(), object), batch.column(1).to_numpy()
             for length, own in _by_length(found):
                 points = letter_counts(_letters(found[own].tolist(), length))
-                for target, distance, searching in ((length, 0, False), (length, 2, True), (length + 1, 1, True)):
-                    for (first, cells), rows in within(trees.get(target, single), points, distance):
+                for target, added, removed, searching in ((length, 0, 0, False), (length, 1, 1, True), (length + 1, 1, 0, True)):
+                    for (first, cells), rows in within(trees.get(target, single), points, added, removed):
                         rows = own[rows]
                         share = np.fromiter((zlib.crc32(w.encode()) % cells for w in found[rows]), np.int64, len(rows))
                         for cell in range(cells):
