@@ -1,18 +1,21 @@
 """Fuzzy duplicate lines across documents.
 
 Lines are normalised (case, punctuation and spacing), so that most repeats
-become equal. The others are found by pairs of neighbouring words. Few edits leave most
-pairs untouched, so alike lines share a known number of them. Each line leaves out
-one less than that of its most common pairs and still meets every line that it is
+become equal. The others are found by runs of neighbouring words. Few edits leave most
+runs untouched, so alike lines share a known number of them. Each line leaves out
+one less than that of its most common runs and still meets every line that it is
 like; none is missed. Lines that meet are compared by small summaries, and their edit
 similarity decides.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from market_breadth.llm.grouping import matching_pairs, similar_groups
 from market_breadth.llm.tables import BROADCAST_ROWS, broadcast_if_small, saved
-from market_breadth.llm.words import for_each_text, mixed, word_hashes
+from market_breadth.llm.words import for_each_text, mixed
 
 #: Lines are alike if this share of the longer one's words stays when words are inserted, deleted or replaced, and their numbers are equal.
 PERCENT = 90
@@ -30,21 +33,47 @@ PERCENT = 90
 LEAST_WORDS = 9
 #: Lines with fewer letters and digits, such as short headings or brackets, stay in a text however often they repeat.
 LEAST_CHARS = 10
+#: Neighbouring words in a run. Longer runs are rarely shared by chance, but each edit parts more of them.
+RUN_WORDS = 3
 #: Bits of a line's summary.
 PARITY_BITS = 256
-#: Words whose pairs a task works out at once, and different lines that it remembers.
+#: Words whose runs a task works out at once, and different lines that it remembers.
 WORDS_AT_ONCE, LINES_KNOWN = 200_000, 200_000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_DIGITS = frozenset(b"0123456789")
+_DIGIT = re.compile("[0-9]")
+_ASCII_DIGIT = re.compile(b"[0-9]")
+#: A random number for each byte, from which words get their hashes.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) << np.uint64(32))
 
 
-def normalised_lines(text: bytes | None) -> list[list[bytes]]:
-    """The words of each line, with A-Z in lower case and no ASCII punctuation; a line of punctuation alone keeps it."""
+def normalised_lines(text: bytes | None) -> list[bytes]:
+    """Each line's words with a space between, A-Z in lower case and no ASCII punctuation; a line of punctuation alone keeps it."""
     text = text or b""
-    lines = [line.split() for line in text.translate(_LOWER, _PUNCTUATION).split(b"\n")]
-    return [words or line.split() for words, line in zip(lines, text.split(b"\n"))]
+    lines = zip(text.translate(_LOWER, _PUNCTUATION).split(b"\n"), text.split(b"\n"))
+    return [b" ".join(plain.split() or line.split()) for plain, line in lines]
+
+
+class Words(NamedTuple):
+    """The words of several lines in order: their hashes, bytes and lines, and how many each line has."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+    owner: np.ndarray
+    lengths: np.ndarray
+
+    @staticmethod
+    def of(lines: list[bytes]) -> Words:
+        data = np.frombuffer(b" ".join(lines) + b" ", np.uint8)
+        ends = np.flatnonzero(data == ord(" "))
+        starts = np.append(0, ends[:-1] + 1)
+        spans = ends + 1 - starts
+        powers = np.multiply.accumulate(np.full(spans.max(), 0x9E3779B97F4A7C15, np.uint64))
+        place = np.arange(len(data)) - np.repeat(starts, spans)
+        lengths = np.array([line.count(b" ") + 1 for line in lines])
+        hashes = mixed(np.add.reduceat(_BYTES[data] * powers[place], starts))
+        return Words(hashes, (spans - 1).astype(np.uint64), np.repeat(np.arange(len(lines)), lengths), lengths)
 
 
 def _edits(words: np.ndarray) -> np.ndarray:
@@ -52,49 +81,51 @@ def _edits(words: np.ndarray) -> np.ndarray:
     return (100 - PERCENT) * words // 100
 
 
-def shared_pairs(words: np.ndarray) -> np.ndarray:
-    """Neighbouring words that a line of so many words shares with every line that it is like, at least.
+def shared_runs(words: np.ndarray) -> np.ndarray:
+    """Runs that a line of so many words shares with every line that it is like, at least.
 
-    Each edit takes at most one word and parts one pair. The other line may be longer and then allow more edits.
+    Each edit parts at most RUN_WORDS runs of the longer line, which may allow more edits than this one.
     """
     longest = 100 * words // PERCENT
     # The number falls where the longer line allows one more edit, so the least lies there or at the ends.
     more = np.minimum(longest, -(-(100 * (_edits(words) + 1)) // (100 - PERCENT)))
-    return np.minimum.reduce([n - 1 - 2 * _edits(n) for n in (words, more, longest)])
+    return np.minimum.reduce([n - RUN_WORDS + 1 - RUN_WORDS * _edits(n) for n in (words, more, longest)])
 
 
-def pair_keys(lines: list[list[bytes]], hashes: np.ndarray) -> list[np.ndarray]:
-    """For each line (of two words or more), the hashes of the pairs by which it is found; ``hashes`` has those of all words in order.
+def run_keys(words: Words, numbers: np.ndarray) -> list[np.ndarray]:
+    """For each line (of LEAST_WORDS or more), the hashes of the runs by which it is found.
 
-    Pairs of few bytes count as common. A pair that repeats in a line counts each time, as a pair of its own.
+    ``numbers`` has a hash of each line's numbers, which alike lines share. Runs of few bytes count as common. A run that
+    repeats in a line counts each time, as a run of its own.
     """
-    sizes = np.fromiter((len(word) for line in lines for word in line), np.uint64, len(hashes))
-    lengths = np.array([len(line) for line in lines])
-    owner = np.repeat(np.arange(len(lines)), lengths)
-    at = np.flatnonzero(owner[1:] == owner[:-1])
-    pair = mixed(mixed(hashes[at]) * np.uint64(0x9E3779B97F4A7C15) + hashes[at + 1])
-    # The size takes the first bits of the hash, so that sorting puts common pairs first.
-    pair = np.minimum(sizes[at] + sizes[at + 1], np.uint64(255)) << np.uint64(56) | pair >> np.uint64(8)
-    line = owner[at]
-    order = np.lexsort((pair, line))
-    pair, line = pair[order], line[order]
-    place = np.arange(len(pair))
-    again = np.append(False, (pair[1:] == pair[:-1]) & (line[1:] == line[:-1]))[: len(pair)]
-    times = place - np.maximum.accumulate(np.where(again, 0, place)) if len(pair) else place
-    chosen = place - np.searchsorted(line, line) >= shared_pairs(lengths)[line] - 1
-    keys, line = mixed(pair + times.astype(np.uint64))[chosen].view(np.int64), line[chosen]
-    return np.split(keys, np.searchsorted(line, np.arange(1, len(lines))))
-
-
-def parities(lines: list[list[bytes]], hashes: np.ndarray) -> np.ndarray:
+    at = np.flatnonzero(words.owner[RUN_WORDS - 1 :] == words.owner[: 1 - RUN_WORDS])
+    line = words.owner[at]
+    run, size = numbers[line], np.zeros(len(at), np.uint64)
+    for k in range(RUN_WORDS):
+        run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + words.hashes[at + k])
+        size += words.sizes[at + k]
+    # The size takes the first bits of the hash, so that sorting puts common runs first.
+    run = np.minimum(size, np.uint64(255)) << np.uint64(56) | run >> np.uint64(8)
+    bits = len(words.lengths).bit_length()
+    order = np.argsort(line.astype(np.uint64) << np.uint64(64 - bits) | run >> np.uint64(bits))
+    run, line = run[order], line[order]
+    place = np.arange(len(run))
+    again = np.append(False, (run[1:] == run[:-1]) & (line[1:] == line[:-1]))
+    times = place - np.maximum.accumulate(np.where(again, 0, place))
+    firsts = np.searchsorted(line, np.arange(len(words.lengths)))
+    chosen = place >= (firsts + shared_runs(words.lengths) - 1)[line]
+    keys, line = mixed(run[chosen] + times[chosen].astype(np.uint64)).view(np.int64), line[chosen]
+    return np.split(keys, np.searchsorted(line, np.arange(1, len(words.lengths))))
+
+
+def parities(words: Words) -> np.ndarray:
     """For each line, whether an odd number of its words falls on each of PARITY_BITS places, in 64-bit numbers.
 
     Each inserted or deleted word changes one place, each replaced one at most two.
     """
-    places = mixed(hashes) % np.uint64(PARITY_BITS)
-    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
-    counts = np.bincount(owner * PARITY_BITS + places.astype(np.int64), minlength=len(lines) * PARITY_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(lines), -1)
+    places = (words.hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    counts = np.bincount(words.owner * PARITY_BITS + places, minlength=len(words.lengths) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(len(words.lengths), -1)
 
 
 def word_edits(a: list[str], b: list[str], most: int | None = None) -> int:
@@ -126,9 +157,14 @@ def word_edits(a: list[str], b: list[str], most: int | None = None) -> int:
     return edits
 
 
-def _numbers(words: list) -> list:
+def _numbers(words: list[str]) -> list[str]:
     """The words with an ASCII digit."""
-    return [word for word in words if not _DIGITS.isdisjoint(word if isinstance(word, bytes) else word.encode())]
+    return [word for word in words if _DIGIT.search(word)]
+
+
+def _numbers_hash(line: bytes) -> int:
+    numbers = [word for word in line.split() if _ASCII_DIGIT.search(word)] if _ASCII_DIGIT.search(line) else []
+    return xxhash.xxh3_64_intdigest(b" ".join(numbers))
 
 
 def alike(a: list[str], b: list[str]) -> bool:
@@ -137,6 +173,23 @@ def alike(a: list[str], b: list[str]) -> bool:
     return _numbers(a) == _numbers(b) and word_edits(a, b, most) <= most
 
 
+def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, node) in order, each different one whose key has more than one node."""
+    held, shared = np.empty((2, 0), np.int64), False
+    for batch in itertools.chain(batches, [None]):
+        # The last row waits for the next batch, which may go on with its key.
+        rows = held if batch is None else np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        if not rows.size:
+            continue
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
+        same = rows[0, 1:] == rows[0, :-1]
+        wanted = np.append(shared, same) | np.append(same, False)
+        held, shared = rows[:, -1:], bool(wanted[-1])
+        if batch is not None:
+            rows, wanted = rows[:, :-1], wanted[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(column[wanted]) for column in rows], ["key", "node"])
+
+
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_chars: int = 0) -> DataFrame:
     """One row per line that repeats an earlier one: id, line_no (from 0), and first_id and first_line_no of the one that stays.
 
@@ -149,37 +202,36 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     one document: equal lines at the same place are one line. An empty table gives no rows. Other columns are ignored.
     """
 
-    def counted(words: list[bytes]) -> bool:
-        return not least_chars or len(b"".join(words).translate(None, _PUNCTUATION).decode("utf-8", "replace")) >= least_chars
+    def counted(line: bytes) -> bool:
+        return not least_chars or len(line.translate(None, _PUNCTUATION + b" ").decode("utf-8", "replace")) >= least_chars
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every line; the first of equal ones that a task meets also with its summary and keys."""
         known: set[int] = set()
         held: list[tuple[int, int, int]] = []
-        fresh: list[tuple[int, list[bytes]]] = []
+        fresh: list[tuple[int, bytes]] = []
         waiting = 0
 
         def packed() -> pa.RecordBatch:
             signs, keys = [None] * len(held), [None] * len(held)
             if fresh:
                 places, lines = zip(*fresh)
-                hashes = word_hashes([word for line in lines for word in line])
-                for place, words, odd, found in zip(places, lines, parities(lines, hashes), pair_keys(lines, hashes)):
-                    numbers = xxhash.xxh3_64_intdigest(b" ".join(_numbers(words))) >> 1
-                    signs[place], keys[place] = [len(words), numbers, *odd.tolist()], found
+                words, numbers = Words.of(lines), np.array([_numbers_hash(line) for line in lines], np.uint64)
+                for place, length, same, odd, found in zip(places, words.lengths, numbers, parities(words), run_keys(words, numbers)):
+                    signs[place], keys[place] = [int(length), int(same) >> 1, *odd.tolist()], found
             columns = [*(zip(*held) if held else ([], [], [])), signs, keys]
             held.clear(), fresh.clear()
             return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, schema)], schema=schema)
 
         for batch in batches:
             for doc, body in zip(*(c.to_pylist() for c in batch.columns)):
-                for k, words in enumerate(normalised_lines(body)):
-                    if words and counted(words):
-                        node = xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
-                        if len(words) >= LEAST_WORDS and node not in known:
+                for k, line in enumerate(normalised_lines(body)):
+                    if line and counted(line):
+                        node = xxhash.xxh3_64_intdigest(line) - (1 << 63)
+                        if node not in known and (length := line.count(b" ") + 1) >= LEAST_WORDS:
                             known.add(node)
-                            fresh.append((len(held), words))
-                            waiting += len(words)
+                            fresh.append((len(held), line))
+                            waiting += length
                         held.append((doc, k, node))
                         if waiting > WORDS_AT_ONCE or len(held) > WORDS_AT_ONCE:
                             yield packed()
@@ -209,16 +261,20 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
             found = normalised_lines(body)
             for place in places:
                 # Another text with the same id may lack the line, or have another one there.
-                if place["line"] < len(found) and xxhash.xxh3_64_intdigest(words := b" ".join(found[place["line"]])) - (1 << 63) == place["node"]:
-                    yield place["node"], words.decode("utf-8", "replace")
+                if place["line"] < len(found) and xxhash.xxh3_64_intdigest(line := found[place["line"]]) - (1 << 63) == place["node"]:
+                    yield place["node"], line.decode("utf-8", "replace")
 
         chosen = narrow.join(F.broadcast(places) if few else places, "doc")
         texts = saved(for_each_text(chosen, ["places"], "text", "node long, words string", spelled), "line_texts")
         return matching_pairs(pairs, texts, ["words"], str.split, alike)
 
-    runs = lines.where("keys IS NOT NULL")
-    signs = runs.groupBy("node").agg(F.first("sign").alias("sign"))
-    groups = saved(similar_groups(runs.select(F.explode("keys").alias("key"), "node"), signs, close, confirmed), "line_groups")
+    # Most runs occur in one line only. They go first, in one shuffle, so that little is left to group.
+    runs = lines.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "node")
+    met = runs.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_met_again, "key long, node long")
+    met = saved(met, "shared_runs")
+    signs = lines.where("sign IS NOT NULL").join(broadcast_if_small(saved(met.select("node").distinct(), "met_lines")), "node", "left_semi")
+    signs = saved(signs.groupBy("node").agg(F.first("sign").alias("sign")), "line_signs")
+    groups = saved(similar_groups(met, signs, close, confirmed), "line_groups")
     grouped = lines.select("doc", "line", "node").join(broadcast_if_small(groups), "node", "left").select(
         "doc", "line", F.coalesce("component", "node").alias("component")
     )

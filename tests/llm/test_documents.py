@@ -16,7 +16,7 @@ from market_breadth.llm.decontamination import benchmark_overlaps, without_bench
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
 from market_breadth.llm.license_wordings import WORDINGS
-from market_breadth.llm.line_dedup import LEAST_WORDS, repeated_lines, shared_pairs, without_repeated_lines, word_edits
+from market_breadth.llm.line_dedup import LEAST_WORDS, RUN_WORDS, repeated_lines, shared_runs, without_repeated_lines, word_edits
 from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
 from market_breadth.llm.personal_data import added_spans, base_spans, passes_luhn, passes_mod_97, personal_data
@@ -164,10 +164,10 @@ def test_lines_that_state_other_facts_stay(spark):
     assert without_repeated_lines(docs).count() == len(rows)
 
 
-def test_shared_pairs_hold_for_every_partner():
+def test_shared_runs_hold_for_every_partner():
     n = np.arange(LEAST_WORDS, 3_000)
-    plain = [min(m - 1 - 2 * (m // 10) for m in range(k, 10 * k // 9 + 1)) for k in n.tolist()]
-    assert shared_pairs(n).tolist() == plain and min(plain) > 0
+    plain = [min(m + 1 - RUN_WORDS * (m // 10 + 1) for m in range(k, 10 * k // 9 + 1)) for k in n.tolist()]
+    assert shared_runs(n).tolist() == plain and min(plain) > 0
 
 
 def test_short_lines_and_lines_without_spaces_repeat(spark):
