@@ -36,7 +36,7 @@ LEAST_CHARS = 10
 #: Neighbouring words in a run. Longer runs are rarely shared by chance, but each edit parts more of them.
 RUN_WORDS = 3
 #: Bits of a line's summary.
-PARITY_BITS = 256
+PARITY_BITS = 64
 #: Words whose runs a task works out at once, and different lines that it remembers.
 WORDS_AT_ONCE, LINES_KNOWN = 200_000, 200_000
 
@@ -217,8 +217,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
             if fresh:
                 places, lines = zip(*fresh)
                 words, numbers = Words.of(lines), np.array([_numbers_hash(line) for line in lines], np.uint64)
-                for place, length, same, odd, found in zip(places, words.lengths, numbers, parities(words), run_keys(words, numbers)):
-                    signs[place], keys[place] = [int(length), int(same) >> 1, *odd.tolist()], found
+                for place, length, odd, found in zip(places, words.lengths.tolist(), parities(words), run_keys(words, numbers)):
+                    signs[place], keys[place] = [length, *odd.tolist()], found
             columns = [*(zip(*held) if held else ([], [], [])), signs, keys]
             held.clear(), fresh.clear()
             return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, schema)], schema=schema)
@@ -247,9 +247,9 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     )
 
     def close(x: Column, y: Column) -> Column:
-        """Lengths, numbers and parities allow the similarity."""
-        differing = reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(2, 2 + PARITY_BITS // 64)))
-        return (x[1] == y[1]) & (100 * (differing + F.abs(x[0] - y[0])) <= 2 * (100 - PERCENT) * F.greatest(x[0], y[0]))
+        """Lengths and parities allow the similarity; keys are only shared by lines with equal numbers."""
+        differing = reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(1, 1 + PARITY_BITS // 64)))
+        return 100 * (differing + F.abs(x[0] - y[0])) <= 2 * (100 - PERCENT) * F.greatest(x[0], y[0])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "line_nodes")
