@@ -1,7 +1,8 @@
 """A small gated recurrent language model, trained and applied inside Spark tasks with numpy.
 
 The output is factored: a softmax over word classes, then one over the words of the class. Words beyond the model's
-vocabulary form the last class; within it, their counts in the whole corpus decide. Documents run through the network side
+vocabulary form the last class; within it, their counts in the whole corpus decide. As context they still
+differ: each has one of many input vectors by its hash. Documents run through the network side
 by side in lanes. Training cuts gradients at window ends, but the state is carried on, so each document is read as a whole.
 """
 
@@ -25,6 +26,9 @@ END = word_hashes([b""])[0]
 #: Word classes and words in each; the last class is for all other words.
 CLASSES, CLASS_WORDS = 32, 64
 VOCABULARY = (CLASSES - 1) * CLASS_WORDS
+#: Input vectors that words beyond the vocabulary share, and the input that starts a document.
+OTHER_INPUTS = 2_048
+START = VOCABULARY + OTHER_INPUTS
 #: Most frequent words whose counts every task holds; counts of the others are joined.
 FREQUENT = 1 << 16
 HIDDEN, LANES, STEPS, RATE = 16, 256, 32, 0.05
@@ -64,14 +68,16 @@ class Lexicon(NamedTuple):
         return np.where(self.hashes[at] == tokens, at, -1)
 
     def vocabulary(self, tokens: np.ndarray) -> np.ndarray:
+        """The network's input for each token; from VOCABULARY up it stands for other words."""
         at = self.find(tokens)
-        return np.where(at < 0, VOCABULARY, self.places[at] if len(self.places) else VOCABULARY)
+        place = np.where(at < 0, VOCABULARY, self.places[at] if len(self.places) else VOCABULARY)
+        return np.where(place < VOCABULARY, place, VOCABULARY + (tokens % np.uint64(OTHER_INPUTS)).astype(np.int64)).astype(np.int32)
 
 
 def first_weights() -> list[np.ndarray]:
     """Gate inputs per previous word (the last row starts a document), recurrent gates, class outputs, word outputs."""
     random = np.random.default_rng(9)
-    shapes = (VOCABULARY + 2, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN + 1, CLASSES), (CLASSES - 1, HIDDEN + 1, CLASS_WORDS)
+    shapes = (START + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN + 1, CLASSES), (CLASSES - 1, HIDDEN + 1, CLASS_WORDS)
     return [(random.standard_normal(shape) * 0.1).astype(np.float32) for shape in shapes]
 
 
@@ -107,29 +113,33 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def run_network(weights: list[np.ndarray], docs: list[np.ndarray], learn: bool) -> np.ndarray:
-    """The natural log-likelihood of each document's vocabulary places, words of the last class counted as that class alone.
+    """The natural log-likelihood of each document, given as the network's inputs, with words of the last class counted as that class alone.
 
-    With ``learn``, ``weights`` are updated after each window.
+    With ``learn``, ``weights`` are updated after each window. Tokens lie lane after lane in flat arrays, from which each
+    window takes its part, so memory grows with the tokens however unequal the documents are.
     """
     inputs, recurrent, to_class, to_word = weights
     seen = [np.full_like(w, 1e-3) for w in weights] if learn else []
     lengths = np.array([len(d) for d in docs])
     lane, first = _in_lanes(lengths)
-    total = int((first + lengths).max(initial=0))
-    token = np.full((total, lane.max(initial=0) + 1), -1, np.int32)
-    before, owner = token.copy(), token.copy()
-    for k, doc in enumerate(docs):
-        rows = slice(first[k], first[k] + lengths[k])
-        token[rows, lane[k]], owner[rows, lane[k]] = doc, k
-        before[first[k], lane[k]] = VOCABULARY + 1
-        before[first[k] + 1 : first[k] + lengths[k], lane[k]] = doc[:-1]
+    order = np.lexsort((first, lane))
+    token = np.concatenate([docs[k] for k in order])
+    owner = np.repeat(order.astype(np.int32), lengths[order])
+    before = np.append(np.int32(START), token[:-1])
+    before[np.cumsum(lengths[order])[:-1]] = START
+    lane_tokens = np.bincount(lane, lengths).astype(np.int64)
+    lane_starts = np.cumsum(lane_tokens) - lane_tokens
     score = np.zeros(len(docs))
-    state = np.zeros((token.shape[1], HIDDEN), np.float32)
-    for at in range(0, total, STEPS):
-        width = int((token[at] >= 0).sum())  # lanes end in order
-        target, previous, doc = (x[at : at + STEPS, :width] for x in (token, before, owner))
+    state = np.zeros((len(lane_tokens), HIDDEN), np.float32)
+    for at in range(0, int(lane_tokens[0]), STEPS):
+        width = int((lane_tokens > at).sum())  # lanes end in order
+        step = np.arange(at, min(at + STEPS, lane_tokens[0]))[:, None]
+        # Past its end a lane has no target; what it reads there changes nothing.
+        spots = np.minimum(lane_starts[:width] + step, len(token) - 1)
+        target = np.where(step < lane_tokens[:width], np.minimum(token[spots], VOCABULARY), -1)
+        previous, doc = before[spots], owner[spots]
         steps, h = len(target), state[:width]
-        kept = (previous != VOCABULARY + 1).astype(np.float32)[..., None]
+        kept = (previous != START).astype(np.float32)[..., None]
         gates = inputs[previous]
         states = np.empty((steps + 1, width, HIDDEN), np.float32)
         states[0] = h
@@ -159,7 +169,7 @@ def run_network(weights: list[np.ndarray], docs: list[np.ndarray], learn: bool)
         if learn:
             error = np.exp(classes)
             error[chosen, kind] -= 1
-            slopes = [np.zeros_like(w) for w in weights]
+            slopes = [None, *(np.zeros_like(w) for w in weights[1:])]
             slopes[2] = hidden.T @ error
             back = error @ to_class.T
         for k in range(CLASSES - 1):
@@ -192,11 +202,12 @@ def run_network(weights: list[np.ndarray], docs: list[np.ndarray], learn: bool)
         flat = previous.ravel()
         by_word = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.diff(flat[by_word], prepend=-2))
-        slopes[0][flat[by_word][starts]] = np.add.reduceat(gate_slopes.reshape(-1, 3 * HIDDEN)[by_word], starts, axis=0)
-        for weight, slope, squares in zip(weights, slopes, seen):
+        slopes[0] = np.add.reduceat(gate_slopes.reshape(-1, 3 * HIDDEN)[by_word], starts, axis=0)
+        # Of the inputs, only those that were read change.
+        for weight, slope, squares, rows in zip(weights, slopes, seen, (flat[by_word][starts], ..., ..., ...)):
             slope /= len(real) ** 0.5
-            squares += slope * slope
-            weight -= RATE * slope / np.sqrt(squares)
+            squares[rows] += slope * slope
+            weight[rows] -= RATE * slope / np.sqrt(squares[rows])
     return score
 
 
@@ -251,19 +262,30 @@ def document_log_likelihoods(docs: DataFrame, id: str = "doc_id", text: str = "t
     counts = saved(texts.mapInArrow(count, counted).groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.col("word") != int(END.view(np.int64)), F.desc("n"), "word").limit(FREQUENT)
-    lexicon = Lexicon.of([tuple(r) for r in top.collect()])
+    # Stored first, as otherwise every partition would send its own most frequent words to the driver.
+    lexicon = Lexicon.of([tuple(r) for r in saved(top, "frequent_words").collect()])
     in_vocabulary = lexicon.places < VOCABULARY
     other_tokens = train_tokens - int(lexicon.counts[in_vocabulary].sum())
     other_words = distinct - int(in_vocabulary.sum())
     held_lexicon = spark.sparkContext.broadcast(lexicon)
 
     taught = F.crc32(F.coalesce(F.col("doc").cast("string"), F.lit("None")).cast("binary")) % FOLDS != HELD_OUT
-    sample = texts.where(taught).orderBy(F.xxhash64("doc"), "doc").limit(FIRST_DOCUMENTS).select("text").collect()
+    by_hash = F.xxhash64("doc"), F.col("doc")
     start = first_weights()
     _set_to_counts(start, lexicon, other_tokens)
-    if sample:
-        run_network(start, [lexicon.vocabulary(np.append(word_hashes(lowered_words(r.text)), END)) for r in sample], True)
-    held_start = spark.sparkContext.broadcast(_packed(start))
+    untrained = spark.sparkContext.broadcast(_packed(start))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _unpacked(untrained.value)
+        for chunk in _chunks(batches):
+            run_network(weights, [held_lexicon.value.vocabulary(words) for _, words in chunk], True)
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(weights)], pa.binary())], ["weights"])
+
+    # The ids are chosen first, so that no other texts are moved.
+    ids = saved(texts.where(taught).select("doc").orderBy(*by_hash).limit(FIRST_DOCUMENTS), "first_ids")
+    chosen = texts.join(F.broadcast(ids), "doc", "left_semi").orderBy(*by_hash).limit(FIRST_DOCUMENTS)
+    fitted = saved(chosen.mapInArrow(begin, "weights binary"), "first_weights").first()
+    held_start = spark.sparkContext.broadcast(fitted.weights if fitted else untrained.value)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -286,7 +308,7 @@ def document_log_likelihoods(docs: DataFrame, id: str = "doc_id", text: str = "t
     while models.count() > 1:
         models = saved(models.groupBy(F.floor(F.col("part") / AVERAGED)).applyInArrow(averaged, model), "models")
     final = models.first()
-    held_weights = spark.sparkContext.broadcast(final.weights if final else _packed(start))
+    held_weights = spark.sparkContext.broadcast(final.weights if final else held_start.value)
 
     scored = spark.createDataFrame(
         [], f"doc {key}, row long, held_out boolean, n_tokens long, n_known long, n_other long, base double, other double, network double, words array<long>"
@@ -305,9 +327,9 @@ def document_log_likelihoods(docs: DataFrame, id: str = "doc_id", text: str = "t
                 places = [words.vocabulary(tokens) for _, tokens in chunk]
                 for (doc, tokens), at, place, network in zip(chunk, found, places, run_network(weights, places, False)):
                     known = at[at >= 0]
-                    outside = at[(at >= 0) & (place == VOCABULARY)]
+                    outside = at[(at >= 0) & (place >= VOCABULARY)]
                     yield (
-                        doc, row, not in_training(doc), len(tokens), len(known), int((place == VOCABULARY).sum()),
+                        doc, row, not in_training(doc), len(tokens), len(known), int((place >= VOCABULARY).sum()),
                         float(logs[known].sum()), float(logs[outside].sum()), float(network) / np.log(10), tokens[at < 0].view(np.int64),
                     )
                     row += 1

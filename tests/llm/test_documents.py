@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -12,6 +13,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from market_breadth.llm import gated_lm
 from market_breadth.llm.decontamination import benchmark_overlaps, without_benchmark_passages
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
@@ -302,6 +304,37 @@ def test_language_model_learns_order_and_counts_exactly(spark):
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
 
 
+def test_network_scores_equal_a_plain_step_by_step_network():
+    random = np.random.default_rng(4)
+    weights = [w * 5 for w in gated_lm.first_weights()]
+    docs = [random.integers(0, gated_lm.START, n).astype(np.int32) for n in [2_000, *random.integers(1, 90, 300)]]
+    inputs, recurrent, to_class, to_word = (w.astype(float) for w in weights)
+    log_softmax = lambda x: x - np.log(np.exp(x).sum())
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    size, found = gated_lm.HIDDEN, gated_lm.run_network(weights, docs, False)
+    for doc, score in zip(docs, found):
+        state, plain, before = np.zeros(size), 0.0, gated_lm.START
+        for token in doc:
+            gate, again = inputs[before], state @ recurrent
+            reset, update = np.split(sigmoid(gate[: 2 * size] + again[: 2 * size]), 2)
+            state = (1 - update) * np.tanh(gate[2 * size :] + reset * again[2 * size :]) + update * state
+            kind, word = divmod(min(token, gated_lm.VOCABULARY), gated_lm.CLASS_WORDS)
+            plain += log_softmax(np.append(state, 1) @ to_class)[kind]
+            if token < gated_lm.VOCABULARY:
+                plain += log_softmax(np.append(state, 1) @ to_word[kind])[word]
+            before = token
+        assert score == pytest.approx(plain, rel=1e-4)
+
+
+def test_memory_of_the_network_grows_with_the_tokens_alone():
+    docs = [np.zeros(n, np.int32) for n in [20_000, *[3] * 255]]
+    tracemalloc.start()
+    gated_lm.run_network(gated_lm.first_weights(), docs, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15_000_000
+
+
 def test_parities_never_differ_in_more_places_than_the_shingles_do():
     numbers = np.random.default_rng(3)
     for size in (1, 40, 700, 9000):
