@@ -12,13 +12,14 @@ from math import log10
 
 import numpy as np
 import pytest
+import xxhash
 
 from market_breadth.llm import gated_lm
 from market_breadth.llm.decontamination import benchmark_overlaps, without_benchmark_passages
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
 from market_breadth.llm.license_wordings import WORDINGS
-from market_breadth.llm.line_dedup import LEAST_WORDS, RUN_WORDS, repeated_lines, shared_runs, without_repeated_lines, word_edits
+from market_breadth.llm.line_dedup import LEAST_WORDS, RUN_WORDS, Words, common_runs, repeated_lines, run_keys, shared_runs, without_repeated_lines, word_edits
 from market_breadth.llm.near_dedup import near_duplicate_groups, parities, without_near_duplicates
 from market_breadth.llm.packing import END_ID, WINDOW, byte_tokenizer, fill_windows, packed_pieces
 from market_breadth.llm.personal_data import added_spans, base_spans, passes_luhn, passes_mod_97, personal_data
@@ -172,6 +173,20 @@ def test_shared_runs_hold_for_every_partner():
     assert shared_runs(n).tolist() == plain and min(plain) > 0
 
 
+def test_lines_that_quote_the_same_phrase_do_not_meet(spark):
+    random.seed(8)
+    words = lambda n: ["".join(random.choices("abcdefgh", k=4)) for _ in range(n)]
+    phrase = ["extraordinarily", "characteristic", "misunderstandings"] * 2
+    lines = [" ".join(words(10) + phrase + words(10)) for _ in range(50)]
+    lines.append(lines[0].replace(lines[0].split()[3], "other"))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    encoded = [line.encode() for line in lines]
+    no_numbers = np.full(len(lines), xxhash.xxh3_64_intdigest(b""), np.uint64)
+    keys = [set(k.tolist()) for k in run_keys(Words.of(encoded), no_numbers, common_runs(docs))]
+    assert [(a, b) for b in range(len(keys)) for a in range(b) if keys[a] & keys[b]] == [(0, 50)]
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(50, 0, 0, 0)]
+
+
 def test_short_lines_and_lines_without_spaces_repeat(spark):
     text = "Share this article\n这是一个没有空格的重复句子\n}\nIntro\n \n"
     docs = spark.createDataFrame([(1, text), (2, text + "more")], "doc_id long, text string")
