@@ -60,8 +60,9 @@ def plain_double_text(x: Column) -> Column:
     are cast back, and the first length at which one reads back as the same
     double wins, the nearer neighbour first. Every digit string that reads
     back lies in one interval around the double that also holds the cast's
-    digits, so the shortest one is always one of those neighbours. Meant for
-    report rows; it runs interpreted, not in generated code.
+    digits, so the shortest one is always one of those neighbours. That search runs
+    interpreted. Most numbers go without it: no two decimals of up to 15 digits
+    read as the same double, so one that short is the shortest already.
     """
     e_form, p_form = r"^(\d)\.(\d+)E(-?\d+)$", r"^(\d+)\.(\d+)$"
 
@@ -89,7 +90,16 @@ def plain_double_text(x: Column) -> Column:
 
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     special = F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (x == 0)
-    return F.when(special, x.cast("string")).otherwise(F.concat(sign, _let(F.abs(x), render)))
+    text = x.cast("string")
+    # In this range the cast has no exponent; 16 characters hold a point and at most 15 digits.
+    short = F.abs(x).between(1e-3, 9_999_999.0) & (F.length(text) <= 16) & ~text.endswith("0")
+    whole = (F.abs(x) < 1e15) & (x == F.floor(x))
+    return (
+        F.when(special, text)
+        .when(whole, F.concat(x.cast("long").cast("string"), F.lit(".0")))
+        .when(short, text)
+        .otherwise(F.concat(sign, _let(F.abs(x), render)))
+    )
 
 
 def tuple_line(*cols: Column) -> Column:

@@ -5,6 +5,7 @@ import math
 import re
 from fractions import Fraction
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ HARD_DOUBLES = [
 ]
 
 
+def test_plain_double_text_of_short_and_whole_numbers(spark):
+    """Also the bounds between numbers whose cast is kept and those that are searched."""
+    values = [0.001, 0.00099, 0.1, 26.1, -26.1, 9999998.5, 9999999.5, 10000000.25, 12345678.0, -93300.0, 1e15, 999999999999999.0, 0.1 + 0.2, 123456.789012345, 2.0**53]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", plain_double_text(F.col("x")).alias("t")).collect()
+    assert all(float(r.t) == r.x and "E" not in r.t for r in rows)
+    assert [r.t for r in rows] == [np.format_float_positional(r.x, unique=True, trim="0") for r in rows]
+
+
 def test_plain_double_text_on_known_hard_values(spark):
     _check_plain(spark, HARD_DOUBLES)
 
