@@ -30,19 +30,34 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _totals_over_time(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A symbol's counts before and after each new arrival; the state holds the latest."""
+    """A symbol's counts before and after each new arrival; the state holds the latest.
+
+    Plain numbers, as most symbols have few rows here and pandas would take longer to group them than to read them.
+    """
     up, known, total = state.get if state.exists else (0, False, 0)
-    arrivals = pd.concat(parts).groupby("arrived_at").agg({"up_count": lambda x: x.sum(min_count=1), "total_count": "sum"}).sort_index()
-    rows = []
-    for arrived_at, more, n in arrivals.itertuples():
+    arrivals: dict[pd.Timestamp, tuple[int | None, int]] = {}
+    for part in parts:
+        for arrived_at, more, n in zip(part["arrived_at"], part["up_count"], part["total_count"]):
+            ups, rows = arrivals.get(arrived_at, (None, 0))
+            arrivals[arrived_at] = (ups if pd.isna(more) else (ups or 0) + int(more), rows + int(n))
+    changes = []
+    for arrived_at, (more, n) in sorted(arrivals.items()):
         before = (up if known else None, total)
-        if pd.notna(more):
-            up, known = up + int(more), True
-        total += int(n)
-        rows.append((key[0], arrived_at, *before, up if known else None, total))
+        if more is not None:
+            up, known = up + more, True
+        total += n
+        changes.append((arrived_at, *before, up if known else None, total))
     state.update((up, known, total))
-    yield pd.DataFrame(rows, columns=["stock_symbol", "arrived_at", "old_up", "old_total", "new_up", "new_total"]).astype(
-        {"old_up": "Int64", "new_up": "Int64"}
+    at, old_up, old_total, new_up, new_total = zip(*changes)
+    yield pd.DataFrame(
+        {
+            "stock_symbol": [key[0]] * len(at),
+            "arrived_at": at,
+            "old_up": pd.array(old_up, "Int64"),
+            "old_total": old_total,
+            "new_up": pd.array(new_up, "Int64"),
+            "new_total": new_total,
+        }
     )
 
 

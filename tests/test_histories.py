@@ -3,7 +3,9 @@
 import datetime
 import os
 import random
+import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from market_breadth import streaming
@@ -21,6 +23,7 @@ from market_breadth.plans import jobs
 from market_breadth.plans.table_jobs import clean_price_files
 from market_breadth.sinks import price_file_lines, write_lines
 from market_breadth.sources import ingest_price_lines, read_price_files
+from market_breadth.streaming.alerts import _totals_over_time
 from tests.helpers import lines_df, multiset
 
 
@@ -138,3 +141,32 @@ def test_alerts_survive_a_stop_between_write_and_commit(spark, scratch_dir):
         os.remove(f"{commits}/{name}")
     assert _caught_up(spark, scratch_dir) == found
     assert spark.read.parquet(f"{scratch_dir}/alerts").count() == len(found)
+
+
+def test_alerts_count_a_symbol_without_grouping_in_pandas():
+    """A market has many symbols with few rows each, so the time that each one takes counts."""
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    day = pd.Timestamp
+    part = pd.DataFrame({"arrived_at": [day("2009-02-03"), day("2009-02-02"), day("2009-02-02")], "up_count": [2.0, None, 1.0], "total_count": [3, 2, 1]})
+
+    def seconds(work):
+        def once():
+            start = time.process_time()
+            for _ in range(30):
+                work()
+            return time.process_time() - start
+
+        return min(once() for _ in range(5))
+
+    state = State()
+    (found,) = _totals_over_time(("AA",), iter([part]), state)
+    assert state.get == (3, True, 6)
+    assert found.drop(columns=["stock_symbol", "arrived_at"]).fillna(-1).values.tolist() == [[-1, 0, 1, 3], [1, 3, 3, 6]]
+    grouped = seconds(lambda: part.groupby("arrived_at").agg({"up_count": lambda x: x.sum(min_count=1), "total_count": "sum"}))
+    assert seconds(lambda: list(_totals_over_time(("AA",), iter([part]), State()))) < grouped
