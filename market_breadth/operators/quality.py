@@ -33,20 +33,24 @@ def price_file_audit(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_price_keys(rows: DataFrame) -> DataFrame:
+def repeated_price_keys(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Symbol-dates with two or more rows: how many rows, from how many files, with how many closes.
 
     ``close_values`` counts distinct closes with null and NaN as one value
-    each (Spark groups all NaNs together; nulls are added back explicitly).
-    The distinct counts are planned as one expand-and-aggregate pass with a
-    partial aggregate before the exchange, so a symbol-date repeated across
-    many files is reduced on the map side.
+    each. Rows are dealt by symbol and date once, into ``partitions`` parts (default: the
+    session's shuffle partitions); a number that grows with the table keeps a task's memory
+    the same. Each part then counts its different file names and closes as groups of their own.
     """
-    close = F.col("stock_price_close")
-    counted = rows.groupBy("stock_symbol", "date").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("file_name").alias("file_count"),
-        (F.count_distinct(close) + F.max(close.isNull()).cast("long")).alias("close_values"),
+    keys = ("stock_symbol", "date")
+    narrow = rows.select(*keys, "file_name", "stock_price_close")
+    dealt = narrow.repartition(partitions, *keys) if partitions else narrow.repartition(*keys)
+    file = F.struct(F.lit(True).alias("is_file"), "file_name", F.lit(None).cast("double").alias("close"))
+    close = F.struct(F.lit(False).alias("is_file"), F.lit(None).cast("string").alias("file_name"), F.col("stock_price_close").alias("close"))
+    values = dealt.select(*keys, F.inline(F.array(file, close))).groupBy(*keys, "is_file", "file_name", "close").agg(F.count(F.lit(1)).alias("n"))
+    counted = values.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_file"), F.col("n"))).alias("row_count"),
+        F.count_if("is_file").alias("file_count"),
+        F.count_if(~F.col("is_file")).alias("close_values"),
     )
     return counted.where(F.col("row_count") >= 2)
 

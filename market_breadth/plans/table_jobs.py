@@ -24,6 +24,8 @@ from market_breadth.sinks import text as sinks
 
 YEAR = 2009
 INGEST_COLUMNS = ("file_name", "line_no", *ROW_COLUMNS)
+#: Lines that a task groups in memory, about.
+LINES_PER_TASK = 500_000
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -430,7 +432,8 @@ def monthly_symbol_class_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_price_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Symbol-dates with two or more rows: rows, files and distinct closes among them."""
-    return ops.repeated_price_keys(_rows(spark, tables, None))
+    partitions = max(spark.sparkContext.defaultParallelism, -(-_lines(spark, tables).count() // LINES_PER_TASK))
+    return ops.repeated_price_keys(_rows(spark, tables, None), partitions)
 
 
 def daily_symbol_coverage(spark: SparkSession, tables: str) -> DataFrame:

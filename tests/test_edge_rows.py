@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from market_breadth.operators import flag_rows, symbol_up_counts
+from market_breadth.operators import flag_rows, repeated_price_keys, symbol_up_counts
 from market_breadth.plans.pipelines import strict_price_rows
 from market_breadth.sources import ingest_price_lines, parse_price_lines, price_line_rejects, scan_price_files
 from tests.helpers import lines_df
@@ -124,3 +124,13 @@ def test_nan_is_not_up_and_null_flag_counts_in_total(spark):
     only_null = lines_df(spark, {"drops/g.csv": ["EX,B,2009-01-05,x,12,9,11,100,11"]})
     assert _counts(ingest_price_lines(only_null, 2009)) == [("B", None, 1)]
     assert ingest_price_lines(lines, 2009).where(F.col("stock_price_open").isNull()).count() == 1
+
+
+def test_repeated_keys_are_counted_in_as_many_parts_as_asked(spark):
+    files = {
+        "a": ["EX,AA,2009-01-02,1,1,1,0.0,1,1", "EX,AA,2009-01-02,1,1,1,-0.0,1,1", "EX,BB,2009-01-02,1,1,1,NaN,1,1", "EX,,2009-01-02,1,1,1,x,1,1"],
+        "b": ["EX,BB,2009-01-02,1,1,1,NaN,1,1", "EX,BB,2009-01-02,1,1,1,x,1,1", "EX,,2009-01-02,1,1,1,3,1,1", "EX,CC,2009-01-02,1,1,1,3,1,1"],
+    }
+    found = repeated_price_keys(ingest_price_lines(lines_df(spark, files)), partitions=19)
+    assert found.rdd.getNumPartitions() == 19
+    assert {(r.stock_symbol, r.row_count, r.file_count, r.close_values) for r in found.collect()} == {("AA", 2, 1, 1), ("BB", 3, 2, 2), (None, 2, 2, 2)}
