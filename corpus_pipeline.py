@@ -3,12 +3,13 @@
 Each stage works on all that its predecessor kept and takes (spark, documents,
 folder of tables). ``run`` writes each stage's result as Parquet under
 ``spark.checkpoint.dir`` and reads it again, so that a lost executor costs one
-stage's tasks at most.
+stage's tasks at most. What a stage stored on the way is removed once its result is written.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from market_breadth.llm.line_dedup import without_repeated_lines
 from market_breadth.llm.near_dedup import without_near_duplicates
 from market_breadth.llm.packing import byte_tokenizer, packed_pieces
 from market_breadth.llm.quality_ledger import passing_documents
-from market_breadth.llm.tables import saved
+from market_breadth.llm.tables import saved_alone
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,5 +60,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents`` in ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "_"))
+        docs = saved_alone(partial(stage, spark, docs, folder), name.replace(" ", "_"))
     return docs

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from market_breadth.llm.tables import saved, saved_alone
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer's vocabulary")
@@ -36,3 +37,17 @@ def test_each_document_meets_its_fate(spark, scratch_dir):
     packed = corpus_pipeline.run(spark, scratch_dir)
     pieces = packed.groupBy("doc_id").agg(F.sum("length").alias("tokens"), F.max("doc_tokens").alias("all")).collect()
     assert {r.doc_id for r in pieces} == set(left) and all(r.tokens == r.all for r in pieces)
+
+
+def test_a_step_keeps_only_its_result_on_disk(spark):
+    made = []
+
+    def step():
+        made.append(saved(spark.range(9), "half_way"))
+        return made[0].where("id > 5")
+
+    other = saved(spark.range(3), "other")
+    result = saved_alone(step, "result")
+    stored = lambda df: [os.path.exists(f.removeprefix("file:")) for f in df.inputFiles()]
+    assert [r.id for r in result.orderBy("id").collect()] == [6, 7, 8]
+    assert all(stored(result)) and all(stored(other)) and not any(stored(made[0]))
