@@ -11,10 +11,11 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from market_breadth.llm import gated_lm
+from market_breadth.llm import gated_lm, line_dedup
 from market_breadth.llm.decontamination import benchmark_overlaps, without_benchmark_passages
 from market_breadth.llm.gated_lm import document_log_likelihoods, in_training
 from market_breadth.llm.license_scan import license_notices
@@ -350,6 +351,16 @@ def test_memory_of_the_network_grows_with_the_tokens_alone():
     assert peak < 15_000_000
 
 
+def test_only_runs_of_several_lines_are_left(monkeypatch):
+    monkeypatch.setattr(line_dedup, "RUNS_AT_ONCE", 4)
+    runs = {1: [5, -7, 9], 2: [5, 11, -7], 3: [13], 4: [-7, 15]}
+    lines = [(node, np.array(keys, np.int64).tobytes()) for node, keys in [*runs.items(), (3, runs[3])]]
+    packed = line_dedup._dealt(3)([pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*lines)], ["node", "keys"])])
+    batches = pa.Table.from_batches(packed).sort_by("part").to_batches(max_chunksize=1)
+    found = [(r["key"], r["node"]) for batch in line_dedup._met_again(batches) for r in batch.to_pylist()]
+    assert sorted(found) == [(-7, 1), (-7, 2), (-7, 4), (5, 1), (5, 2)]
+
+
 def test_parities_never_differ_in_more_places_than_the_shingles_do():
     numbers = np.random.default_rng(3)
     for size in (1, 40, 700, 9000):
