@@ -361,6 +361,19 @@ def test_only_runs_of_several_lines_are_left(monkeypatch):
     assert sorted(found) == [(-7, 1), (-7, 2), (-7, 4), (5, 1), (5, 2)]
 
 
+def test_texts_stay_in_place_where_few_lines_go(spark):
+    docs = spark.createDataFrame([(1, "a line that repeats"), (2, "a line that repeats\nand one more")], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = without_repeated_lines(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: r.text for r in left.collect()} == {1: "a line that repeats", 2: "and one more"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_parities_never_differ_in_more_places_than_the_shingles_do():
     numbers = np.random.default_rng(3)
     for size in (1, 40, 700, 9000):
