@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from market_breadth.functions.text import WHITE_SPACE
-
 # yyyy-MM-dd with optional surrounding white space. The pattern fixes the
 # digit counts; try_to_date then rejects days that do not exist (2009-02-30).
 ISO_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
@@ -17,8 +15,12 @@ ISO_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\s*$"
 
 # The third comma-separated field of a line when it is yyyy-MM-dd with
-# optional white space around it; the match stops at the third field.
-LINE_DATE_PATTERN = r"^[^,]*,[^,]*,\s*(\d{4}-\d{2}-\d{2})\s*(?:,|$)"
+# optional white space around it; the match stops at the third field. Year 0,
+# which no calendar has, is left out here, so that the match is needed only once.
+LINE_DATE_PATTERN = r"^[^,]*,[^,]*,\s*((?!0000)\d{4}-\d{2}-\d{2})\s*(?:,|$)"
+
+# Text that is cast to a number; the cast rejects malformed ones such as `1.2.3` or `-`.
+DECIMAL_SIGNS_PATTERN = r"^\s*(?:[0-9.+-]+|NaN)\s*$"
 
 # A decimal integer, as written by a counting job.
 COUNT_PATTERN = r"^[+-]?\d+$"
@@ -44,20 +46,18 @@ def parse_line_date(line: Column) -> Column:
     Reads it straight from the line, without splitting, so that filters on
     the date stay cheap.
     """
-    return real_day(F.regexp_extract(line, LINE_DATE_PATTERN, 1).try_cast("date"))
+    return F.regexp_extract(line, LINE_DATE_PATTERN, 1).try_cast("date")
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number or NaN as a double, else null.
 
     Equivalent to matching :data:`DECIMAL_PATTERN` and casting, but cheaper:
-    once white space is trimmed, text made only of digits, signs and points
-    is cast (the cast rejects malformed ones such as `1.2.3` or `-`), so
-    exponents, `Infinity` and Java's `1d` suffix never get through.
+    only text made of digits, signs and points is cast, so exponents,
+    `Infinity` and Java's `1d` suffix never get through. The cast itself
+    ignores white space around the number.
     """
-    t = F.trim(text, F.lit(WHITE_SPACE))
-    plain = F.translate(t, "0123456789+-.", "") == F.lit("")
-    return F.when(plain, t.try_cast("double")).when(t == F.lit("NaN"), F.lit(float("nan")))
+    return F.when(text.rlike(DECIMAL_SIGNS_PATTERN), text.try_cast("double"))
 
 
 def parse_count(text: Column) -> Column:

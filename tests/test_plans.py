@@ -33,3 +33,9 @@ def test_upsert_reduces_before_the_exchange(spark, data_root):
     plan = _plan(latest_price_rows(ingest_price_lines(lines)))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_typed_rows_match_each_date_twice_at_most(spark, data_root):
+    rows = ingest_price_lines(read_price_lines_table(spark, f"{data_root}/sf0.001/price_lines.parquet"))
+    # Once to leave out undated lines and once for the date itself.
+    assert _plan(rows).count("regexp_extract(") == 2
