yearly_highs_and_lows: merge only the adjusted close

Symptom: yearly_highs_and_lows shuffles about three times what it reads (184 MB for 0.06 GB of price lines).
Evidence: 136 MB of it come from merging repeated deliveries, which carries all six prices of a row, though only the adjusted close is read afterwards. Spark cannot leave the others out, because they are part of the value whose maximum is taken.
Fix: latest_price_rows takes the columns to keep, all six by default, and the job names the one it reads. Which row wins does not change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 974 s, shuffle 2.18 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 4440 -> 4493 s, shuffle 13.27 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 58 -> 67 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 851 -> 913 s, shuffle 2.18 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ VALUES = NUMERIC_FIELDS
 ORIGIN = ("file_name", "line_no", "arrived_at")
 
 
-def latest_price_rows(rows: DataFrame) -> DataFrame:
+def latest_price_rows(rows: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """Keep, per key, the row that arrived last (ties: greatest file_name, then line_no).
 
     Written as ``max`` over a struct that leads with the precedence columns.
@@ -22,10 +24,13 @@ def latest_price_rows(rows: DataFrame) -> DataFrame:
     per key on the map side, so a key repeated across thousands of files
     (one busy symbol re-delivered many times) never lands whole in one task.
     Nulls in the key group together, as the merge requires.
+
+    ``values`` are the columns to keep besides key and origin. All of them
+    travel through the shuffle, used later or not, so name only those needed.
     """
-    winner = F.max(F.struct(*PRECEDENCE, *VALUES)).alias("w")
+    winner = F.max(F.struct(*PRECEDENCE, *values)).alias("w")
     merged = rows.groupBy(*KEY).agg(winner)
-    return merged.select(*KEY, *[F.col("w." + c).alias(c) for c in (*VALUES, *ORIGIN)])
+    return merged.select(*KEY, *[F.col("w." + c).alias(c) for c in (*values, *ORIGIN)])
 
 
 def merge_price_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:

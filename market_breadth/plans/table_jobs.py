@@ -10,6 +10,8 @@ back, so the result is what a later run would see.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from market_breadth import streaming
 from market_breadth.functions.bands import SYMBOL_BANDS
 from market_breadth.plans import jobs, pipelines
 from market_breadth.plans.pipelines import ROW_COLUMNS
+from market_breadth.schemas import NUMERIC_FIELDS
 from market_breadth.session import fresh_path
 from market_breadth.sinks import text as sinks
 
@@ -104,8 +107,8 @@ def upsert_price_rows(spark: SparkSession, tables: str) -> DataFrame:
     return streaming.read_current_price_rows(spark, path)
 
 
-def _current_prices(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.latest_price_rows(_rows(spark, tables, None))
+def _current_prices(spark: SparkSession, tables: str, values: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+    return ops.latest_price_rows(_rows(spark, tables, None), values)
 
 
 def clean_price_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,7 +195,7 @@ def longest_up_streaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_highs_and_lows(spark: SparkSession, tables: str) -> DataFrame:
     """Per date, how many symbols close at a new high or low of the past year."""
-    return ops.yearly_highs_and_lows(_current_prices(spark, tables))
+    return ops.yearly_highs_and_lows(_current_prices(spark, tables, ["stock_price_adj_close"]))
 
 
 def advance_decline_line(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from market_breadth.plans import pipelines
+from market_breadth.plans import pipelines, table_jobs
 from market_breadth.sources import ingest_price_lines, read_price_lines_table
 
 
@@ -39,3 +39,10 @@ def test_typed_rows_match_each_date_twice_at_most(spark, data_root):
     rows = ingest_price_lines(read_price_lines_table(spark, f"{data_root}/sf0.001/price_lines.parquet"))
     # Once to leave out undated lines and once for the date itself.
     assert _plan(rows).count("regexp_extract(") == 2
+
+
+def test_highs_and_lows_shuffle_only_the_adjusted_close(spark, data_root):
+    plan = _plan(table_jobs.yearly_highs_and_lows(spark, f"{data_root}/sf0.001"))
+    assert "stock_price_adj_close" in plan
+    for unused in ("stock_price_open", "stock_price_high", "stock_price_low", "stock_price_close", "stock_volume"):
+        assert unused not in plan

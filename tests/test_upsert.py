@@ -41,3 +41,16 @@ def test_merging_files_one_at_a_time_equals_merging_all(spark, data_root):
         current = batch if current is None else merge_price_rows(current, batch)
         current = current.checkpoint(eager=True)
     assert multiset(current.collect()) == multiset(at_once.collect())
+
+
+def test_fewer_columns_keep_the_same_rows(spark):
+    files = {
+        "a": ["EX,A,2009-01-02,1,2,1,2,5,7", "EX,A,2009-01-02,9,9,9,9,9,3", "EX,,2009-01-02,1,2,1,2,5,8", ",,2009-01-02,1,2,1,2,5,1"],
+        "b": ["EX,A,2009-01-02,0,0,0,0,0,x", "EX,,2009-01-02,0,0,0,0,0,NaN", "EX,B,2009-01-05,1,2,1,2,5,4"],
+    }
+    lines = lines_df(spark, files, {"a": T0, "b": T0 + datetime.timedelta(days=1)})
+    rows = ingest_price_lines(lines.unionAll(lines))
+    narrow = latest_price_rows(rows, ["stock_price_adj_close"])
+    assert narrow.columns == ["exchange", "stock_symbol", "date", "stock_price_adj_close", "file_name", "line_no", "arrived_at"]
+    assert narrow.count() == 4
+    assert multiset(narrow.collect()) == multiset(latest_price_rows(rows).select(narrow.columns).collect())
