prices_as_known_on: shuffle each price row once

Symptom: prices_as_known_on shuffles more than five times what it reads (323 MB for 0.06 GB of price lines).
Evidence: whole rows go through two shuffles, 150 MB to find each arrival's row and 173 MB to find the next arrival. Grouping before the first one saves next to nothing, because a price rarely comes twice in one arrival: 3,064,342 of 3,064,343 rows are left.
Fix: price_versions sorts the rows of a key once. The last row of each arrival is its version, and the row after it tells until when it held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 723 -> 709 s, shuffle 3.87 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 28 -> 41 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 3600 -> 2660 s, shuffle 23.34 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 794 -> 632 s, shuffle 3.87 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from market_breadth.operators.upsert import KEY, VALUES
+from market_breadth.operators.upsert import KEY, PRECEDENCE, VALUES
 
 SYMBOL = ("exchange", "stock_symbol")
 
@@ -21,12 +21,15 @@ def price_versions(rows: DataFrame) -> DataFrame:
 
     ``rows`` are price rows with file_name, line_no and arrived_at. Of rows that arrived together the one with
     the greatest file name, then line number counts. A later arrival starts a new version even if its prices are equal.
+    A key's rows are sorted once: the last row of each arrival is its version, and the row after that one ends it.
     """
-    winner = F.max(F.struct("file_name", "line_no", *VALUES)).alias("w")
-    arrivals = rows.groupBy(*KEY, F.col("arrived_at").alias("known_from")).agg(winner)
-    later = F.lead("known_from").over(Window.partitionBy(*KEY).orderBy("known_from"))
-    columns = [F.col(f"w.{c}").alias(c) for c in (*VALUES, "file_name", "line_no")]
-    return arrivals.select(*KEY, "known_from", later.alias("known_until"), *columns)
+    order = Window.partitionBy(*KEY).orderBy(*PRECEDENCE, *VALUES)
+    following = F.lead(F.struct("arrived_at")).over(order)
+    last_of_arrival = ~F.col("next").eqNullSafe(F.struct("arrived_at"))
+    return rows.withColumn("next", following).where(last_of_arrival).select(
+        *KEY, F.col("arrived_at").alias("known_from"), F.col("next.arrived_at").alias("known_until"),
+        *VALUES, "file_name", "line_no",
+    )
 
 
 def prices_known_at(versions: DataFrame, time: datetime.datetime | Column) -> DataFrame:

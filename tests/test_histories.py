@@ -51,6 +51,24 @@ def test_versions_give_the_table_at_any_time(spark):
         assert multiset(known.select(table.columns).collect()) == multiset(table.collect())
 
 
+def test_versions_of_repeated_and_incomplete_rows(spark):
+    arrivals = {name: datetime.datetime(2009, 1, k) for k, name in ((5, "a"), (5, "b"), (7, "c"), (3, "unknown"))}
+    prices = {
+        "a": [("AA", "2009-01-02", 1, 2), ("AA", "2009-01-02", 1, 3), ("", "2009-01-02", 1, 5)],
+        "b": [("AA", "2009-01-02", 1, 1), ("", "2009-01-02", 1, "x")],
+        "c": [("", "2009-01-02", 1, "NaN"), ("AA", "2009-01-05", 1, 6)],
+        "unknown": [("AA", "2009-01-02", 1, 8), ("AA", "2009-01-02", 1, 7)],
+    }
+    rows = _rows(spark, prices, arrivals)
+    arrived = F.when(F.col("file_name") != "unknown", F.col("arrived_at"))
+    versions = price_versions(rows.unionAll(rows).withColumn("arrived_at", arrived)).collect()
+    found = [(r.stock_symbol, r.date.day, r.known_from and r.known_from.day, r.known_until and r.known_until.day, str(r.stock_price_close), r.file_name, r.line_no) for r in versions]
+    assert sorted(found, key=str) == sorted([
+        ("AA", 2, None, 5, "7.0", "unknown", 2), ("AA", 2, 5, None, "1.0", "b", 1), ("AA", 5, 7, None, "6.0", "c", 2),
+        (None, 2, 5, 7, "None", "b", 2), (None, 2, 7, None, "nan", "c", 1),
+    ], key=str)
+
+
 def test_longest_streaks(spark):
     days = ["2008-12-29", "2008-12-30", "2008-12-31", "2009-01-05", "2009-01-06", "2009-01-07", "2010-03-01"]
     moves = {"over the year": "-uu+u--", "twice": "uu-uu--", "all": "uuuuuuu", "none": "-------", "unknown": "uuxuu--"}

@@ -46,3 +46,8 @@ def test_highs_and_lows_shuffle_only_the_adjusted_close(spark, data_root):
     assert "stock_price_adj_close" in plan
     for unused in ("stock_price_open", "stock_price_high", "stock_price_low", "stock_price_close", "stock_volume"):
         assert unused not in plan
+
+
+def test_price_versions_shuffle_rows_once(spark, data_root):
+    plan = _plan(table_jobs.prices_as_known_on(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1
