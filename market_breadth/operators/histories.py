longest_up_streaks: shuffle only dates and up flags

Symptom: longest_up_streaks shuffles more than three times what it reads (203 MB for 0.06 GB of price lines).
Evidence: merging repeated deliveries shuffles all six prices of a row (136 MB), though a streak needs only whether the day was up. The merged days then travel as lists of partial streaks with ten numbers for each day (67 MB), and once more by year (1 MB).
Fix: rows are flagged before the merge, which keeps only the flag. Runs are counted by window functions over each symbol's days, of which there is one per date, so the shuffle by year is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 542 s, shuffle 2.39 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2854 -> 2149 s, shuffle 15.36 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 661 -> 492 s, shuffle 2.39 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -38,48 +38,26 @@ def prices_known_at(versions: DataFrame, time: datetime.datetime | Column) -> Da
     return versions.where((F.col("known_from") <= at) & (F.col("known_until").isNull() | (F.col("known_until") > at)))
 
 
-def _joined_streaks(a: Column, b: Column) -> Column:
-    """The streaks of two successive stretches of dates, from those of each.
-
-    ``head`` and ``tail`` are the runs of up days that a stretch starts and ends with, ``best`` is its longest.
-    """
-    run = lambda days, first, last: F.struct(days.alias("days"), first.alias("first"), last.alias("last"))
-    tail, head = a["tail"], b["head"]
-    middle = run(
-        tail["days"] + head["days"],
-        F.when(tail["days"] > 0, tail["first"]).otherwise(head["first"]),
-        F.when(head["days"] > 0, head["last"]).otherwise(tail["last"]),
-    )
-    longest = F.greatest(a["best"]["days"], middle["days"], b["best"]["days"])
-    best = F.when(a["best"]["days"] == longest, a["best"]).when(middle["days"] == longest, middle).otherwise(b["best"])
-    return F.struct(
-        (a["n"] + b["n"]).alias("n"),
-        F.when(a["head"]["days"] == a["n"], middle).otherwise(a["head"]).alias("head"),
-        F.when(b["tail"]["days"] == b["n"], middle).otherwise(b["tail"]).alias("tail"),
-        best.alias("best"),
-    )
-
-
 def longest_up_streaks(flagged: DataFrame) -> DataFrame:
     """Each symbol's longest unbroken run of up days: up_days, first_date and last_date; of equally long ones the earliest.
 
-    ``flagged`` holds current prices with ``is_up``. A row that is not up, or of which that is unknown, ends a run; a
-    date without a row does not. Dates are summed up by year and the years by symbol, so no task gathers a whole history.
+    ``flagged`` holds current prices with ``is_up``, of which only that flag is read. A row that is not up, or of which
+    that is unknown, ends a run; a date without a row does not.
     """
-    up = F.coalesce(F.col("is_up"), F.lit(0)).cast("long")
-    day = F.when(up == 1, F.col("date"))
-    run = F.struct(up.alias("days"), day.alias("first"), day.alias("last"))
-    one = F.struct("date", F.struct(F.lit(1).cast("long").alias("n"), *(run.alias(k) for k in ("head", "tail", "best"))).alias("streaks"))
-    empty = F.struct(F.lit(0).cast("long").alias("days"), *(F.lit(None).cast("date").alias(k) for k in ("first", "last")))
-    nothing = F.struct(F.lit(0).cast("long").alias("n"), *(empty.alias(k) for k in ("head", "tail", "best")))
-
-    def joined(parts: Column) -> Column:
-        return F.aggregate(F.sort_array(F.collect_list(parts)), nothing, lambda a, b: _joined_streaks(a, b["streaks"]))
-
-    years = flagged.groupBy(*SYMBOL, F.year("date").alias("year")).agg(joined(one).alias("streaks"))
-    symbols = years.groupBy(*SYMBOL).agg(joined(F.struct("year", "streaks")).alias("streaks"))
-    best = F.col("streaks.best")
-    return symbols.select(*SYMBOL, best["days"].alias("up_days"), best["first"].alias("first_date"), best["last"].alias("last_date"))
+    order = Window.partitionBy(*SYMBOL).orderBy("date", "up")
+    up = F.coalesce(F.col("is_up") == 1, F.lit(False))
+    days = flagged.select(*SYMBOL, "date", up.alias("up")).select(
+        "*", F.row_number().over(order).cast("long").alias("number"), F.lag("up", 1, False).over(order).alias("up_before")
+    )
+    first = F.when(F.col("up") & ~F.col("up_before"), F.struct("date", "number"))
+    runs = days.withColumn("first", F.max(first).over(order)).withColumn("length", F.col("number") - F.col("first.number") + 1)
+    # The least of these is the longest run, then the earliest; a row that is not up stands for no run.
+    run = F.when(F.col("up"), F.struct((-F.col("length")).alias("order"), F.col("first.date").alias("first"), F.col("date").alias("last")))
+    best = runs.groupBy(*SYMBOL).agg(F.min(run).alias("best"))
+    return best.select(
+        *SYMBOL, F.coalesce(-F.col("best.order"), F.lit(0)).alias("up_days"),
+        F.col("best.first").alias("first_date"), F.col("best.last").alias("last_date"),
+    )
 
 
 def _with_close(prices: DataFrame) -> DataFrame:

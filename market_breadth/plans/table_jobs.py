@@ -108,7 +108,8 @@ def upsert_price_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _current_prices(spark: SparkSession, tables: str, values: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    return ops.latest_price_rows(_rows(spark, tables, None), values)
+    """One current row per exchange, symbol and date, with ``values`` of its prices and up flag."""
+    return ops.latest_price_rows(ops.flag_rows(_rows(spark, tables, None)), values)
 
 
 def clean_price_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,7 +191,7 @@ def up_share_by_symbol_and_day_class(spark: SparkSession, tables: str) -> DataFr
 
 def longest_up_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol's longest unbroken run of up days, to tell steady risers from scattered ones."""
-    return ops.longest_up_streaks(ops.flag_rows(_current_prices(spark, tables)))
+    return ops.longest_up_streaks(_current_prices(spark, tables, ["is_up"]))
 
 
 def yearly_highs_and_lows(spark: SparkSession, tables: str) -> DataFrame:

@@ -84,6 +84,25 @@ def test_longest_streaks(spark):
     }
 
 
+def test_longest_streaks_of_corrected_and_nameless_prices(spark):
+    dates = ["2009-01-02", "2009-01-05", "2009-01-06", "2009-01-07"]
+    arrivals = {"old": datetime.datetime(2009, 2, 1), "new": datetime.datetime(2009, 3, 1)}
+    prices = {
+        "old": [(name, d, 1, 2) for name in ("AA", "", "BB") for d in dates] + [("CC", dates[0], 1, "x")],
+        "new": [("AA", dates[1], 1, "x"), ("", dates[3], 2, 2), ("BB", dates[0], 1, "NaN"), ("BB", dates[2], 1, 3)],
+    }
+    rows = _rows(spark, prices, arrivals)
+    current = latest_price_rows(flag_rows(rows.unionAll(rows)), ["is_up"])
+    streaks = longest_up_streaks(current)
+    assert streaks.schema.simpleString() == "struct<exchange:string,stock_symbol:string,up_days:bigint,first_date:date,last_date:date>"
+    assert {r.stock_symbol: (r.up_days, r.first_date, r.last_date) for r in streaks.collect()} == {
+        "AA": (2, day(dates[2]), day(dates[3])), None: (3, day(dates[0]), day(dates[2])),
+        "BB": (3, day(dates[1]), day(dates[3])), "CC": (0, None, None),
+    }
+    assert multiset(longest_up_streaks(current.unionAll(current.where("is_up = 0"))).collect()) == multiset(streaks.collect())
+    assert longest_up_streaks(current.where("is_up > 1")).count() == 0
+
+
 def test_longest_streaks_equal_a_plain_count(spark):
     random.seed(4)
     start, expected, rows = day("2005-11-01"), {}, []

@@ -51,3 +51,11 @@ def test_highs_and_lows_shuffle_only_the_adjusted_close(spark, data_root):
 def test_price_versions_shuffle_rows_once(spark, data_root):
     plan = _plan(table_jobs.prices_as_known_on(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_longest_streaks_shuffle_dates_and_up_flags(spark, data_root):
+    plan = _plan(table_jobs.longest_up_streaks(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "collect_list" not in plan
+    for unused in ("stock_price_high", "stock_price_low", "stock_volume", "stock_price_adj_close"):
+        assert unused not in plan
